@@ -1,0 +1,99 @@
+"""Avro binary encoding as native Spark expressions.
+
+Producing framed values does not need a codec library: a long is a zigzag
+varint, a string is its byte length (a long) followed by UTF-8, and a union
+is its branch number (a long) followed by the branch's value. Each of these is
+built here from shifts, masks, ``hex``/``unhex`` and binary ``concat``, so
+encoding runs inside whole-stage code generation with no Python worker.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tributary.sources.registry import AvroField, RecordSchema
+
+MAX_VARINT_BYTES = 10
+
+
+def zigzag(n: Column) -> Column:
+    """The zigzag transform of a signed 64-bit value, as the bits of a long."""
+    n = n.cast("bigint")
+    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
+
+
+def varint_hex(unsigned_bits: Column) -> Column:
+    """Hex text of the base-128 varint of a long's bits read as unsigned."""
+    z = unsigned_bits
+    parts = []
+    for i in range(MAX_VARINT_BYTES):
+        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(F.lit(0x7F))
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
+        byte = F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group)
+        # Byte i is present when i == 0 or some bit at or above 7 * i is set.
+        present = F.lit(True) if i == 0 else (F.shiftrightunsigned(z, 7 * i) != 0)
+        parts.append(F.when(present, F.lpad(F.hex(byte), 2, "0")))
+    return F.concat_ws("", *parts)
+
+
+def long_bytes(n: Column) -> Column:
+    """Avro binary of a long."""
+    return F.unhex(varint_hex(zigzag(n)))
+
+
+def string_bytes(s: Column) -> Column:
+    """Avro binary of a string: zigzag length, then the UTF-8 bytes."""
+    raw = F.encode(s, "UTF-8")
+    return F.concat(long_bytes(F.octet_length(raw)), raw)
+
+
+def bytes_bytes(b: Column) -> Column:
+    return F.concat(long_bytes(F.octet_length(b)), b)
+
+
+def boolean_bytes(b: Column) -> Column:
+    return F.unhex(F.when(b, F.lit("01")).otherwise(F.lit("00")))
+
+
+_ENCODERS = {
+    "string": string_bytes,
+    "long": long_bytes,
+    "int": long_bytes,
+    "bytes": bytes_bytes,
+    "boolean": boolean_bytes,
+}
+
+
+def field_bytes(field: AvroField, value: Column) -> Column:
+    """Avro binary of one field's value; a NULL in a nullable union is its
+    null branch."""
+    encode = _ENCODERS.get(field.kind)
+    if encode is None:
+        raise ValueError(f"field {field.name!r}: no native encoder for {field.kind!r}")
+    if field.null_index is None:
+        return encode(value)
+    value_branch = 1 - field.null_index
+    return F.when(value.isNull(), long_bytes(F.lit(field.null_index)))\
+        .otherwise(F.concat(long_bytes(F.lit(value_branch)), encode(value)))
+
+
+def header_bytes(schema_id: int) -> Column:
+    """Magic byte 0x00 and the schema id as 4 big-endian bytes."""
+    if not 0 <= schema_id < 2 ** 32:
+        raise ValueError("schema id must fit in 4 unsigned bytes")
+    return F.unhex(F.lit(f"00{schema_id:08x}"))
+
+
+def record_bytes(schema: RecordSchema, values: dict[str, Column]) -> Column:
+    """Avro binary of a record: each field of ``schema`` in order, taken from
+    ``values`` by name."""
+    missing = [f.name for f in schema.fields if f.name not in values]
+    if missing:
+        raise ValueError(f"no value for fields {missing}")
+    return F.concat(*[field_bytes(f, values[f.name]) for f in schema.fields])
+
+
+def framed_value(schema_id: int, schema: RecordSchema, values: dict[str, Column]) -> Column:
+    """A framed message value: header, then the record body."""
+    return F.concat(header_bytes(schema_id), record_bytes(schema, values))

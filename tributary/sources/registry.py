@@ -141,6 +141,15 @@ class Registry:
                 return r
         raise KeyError(f"subject {subject!r} has no version {version}")
 
+    def record_schema(self, version: int | None = None,
+                      subject: str = DEFAULT_SUBJECT) -> RecordSchema:
+        """The parsed record schema of a subject's version (default: latest)."""
+        entry = self.latest(subject) if version is None else self.version(version, subject)
+        schema = parse_record_schema(entry.schema_json)
+        if schema is None:
+            raise ValueError(f"{subject} version {entry.version} is not a record schema")
+        return schema
+
     def schema_by_id(self, subject: str = DEFAULT_SUBJECT) -> dict[int, str]:
         """Schema text per id: the subject's own entry first, else the entry of
         the lowest subject and version that uses the id."""
@@ -154,6 +163,21 @@ class Registry:
         return {sid: parse_record_schema(text) for sid, text in self.schema_by_id(subject).items()}
 
 
+def checked_registry(registry: DataFrame) -> DataFrame:
+    """The registry table's usable entries, after checking that it is small.
+
+    Joins broadcast this table; the check makes that safe whatever is passed in.
+    """
+    entries = (registry
+               .where(F.col("subject").isNotNull() & F.col("schema_id").isNotNull())
+               .select("subject", "version", "schema_id", "schema_json")
+               .dropDuplicates(["subject", "version"]))
+    size = entries.limit(MAX_REGISTRY_ROWS + 1).count()
+    if size > MAX_REGISTRY_ROWS:
+        raise ValueError(f"registry has more than {MAX_REGISTRY_ROWS} rows; not broadcasting it")
+    return entries
+
+
 def load_registry(registry: DataFrame) -> Registry:
     """Collect the (small, fixed-size) registry table, refusing an oversized one."""
     entries = (registry
