@@ -188,3 +188,30 @@ def normalized_page_views(events: DataFrame) -> DataFrame:
     return (events.where(is_action(CLICK) & F.col("page").isNotNull())
             .groupBy(page_path(F.col("page")).alias("path"))
             .agg(F.count(F.lit(1)).alias("views")))
+
+
+SLIDING_WINDOW_CLICKS_SQL = """
+SELECT window_start AT TIME ZONE 'UTC' AS window_start,
+       (window_start + INTERVAL 10 MINUTE) AT TIME ZONE 'UTC' AS window_end,
+       count(*) AS clicks, count(DISTINCT "user") AS users
+FROM (SELECT "user", time_bucket(INTERVAL 5 MINUTE, event_time) - INTERVAL 5 MINUTE * k AS window_start
+      FROM click_history, (VALUES (0), (1)) AS shift(k)
+      WHERE action = 'click')
+GROUP BY window_start
+"""
+
+
+def sliding_window_clicks(events: DataFrame, length: str = "10 minutes",
+                          slide: str = "5 minutes") -> DataFrame:
+    """Clicks and distinct clicking users per sliding event-time window.
+
+    ``window`` with a slide assigns each row to every window holding it
+    (two here); windows are aligned to the epoch in UTC. Distinct users come
+    from ``(window, user)`` pairs deduplicated map-side.
+    """
+    clicks = events.where(is_action(CLICK)).select(F.window("event_time", length, slide).alias("w"), "user")
+    per_user = clicks.groupBy("w", "user").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_user.groupBy("w")
+            .agg(F.sum("_n").cast("bigint").alias("clicks"), F.count("user").alias("users"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "clicks", "users"))

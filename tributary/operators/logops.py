@@ -39,6 +39,50 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 # --------------------------------------------------------------- reports
 
+OFFSET_GAP_CHECK_SQL = """
+SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset,
+       max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS repeated
+FROM click_log GROUP BY topic, "partition"
+"""
+
+PARTITION_SKEW_REPORT_SQL = """
+SELECT topic, "partition", messages, keys, value_bytes,
+       messages / sum(messages) OVER (PARTITION BY topic) AS share
+FROM (SELECT topic, "partition", count(*) AS messages, count(DISTINCT key) AS keys,
+             sum(coalesce(octet_length(value), 0)) AS value_bytes
+      FROM click_log GROUP BY topic, "partition")
+"""
+
+THROUGHPUT_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', "timestamp" AT TIME ZONE 'UTC') AS minute, topic, "partition",
+       count(*) AS messages, sum(coalesce(octet_length(value), 0)) AS value_bytes
+FROM click_log GROUP BY 1, 2, 3
+"""
+
+CONSUMER_LAG_SQL = """
+WITH current AS (
+  SELECT group_id, topic, "partition", committed_offset, committed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                 ORDER BY committed_at DESC, committed_offset DESC) AS r
+    FROM consumer_commits) WHERE r = 1),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end_offset FROM click_log GROUP BY 1, 2)
+SELECT c.group_id, c.topic, c."partition", c.committed_offset,
+       c.committed_at AT TIME ZONE 'UTC' AS committed_at, e.log_end_offset,
+       e.log_end_offset - c.committed_offset AS lag
+FROM current c LEFT JOIN ends e ON c.topic = e.topic AND c."partition" = e."partition"
+"""
+
+OFFSET_REWINDS_SQL = """
+SELECT group_id, topic, "partition", committed_at AT TIME ZONE 'UTC' AS committed_at, committed_offset,
+       previous_offset, previous_offset - committed_offset AS moved_back
+FROM (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                            ORDER BY committed_at, committed_offset) AS previous_offset
+      FROM consumer_commits)
+WHERE committed_offset < previous_offset
+"""
+
 def offset_gap_check(log: DataFrame) -> DataFrame:
     """Per topic partition: messages, offset range, missing and repeated
     positions. Distinct offsets are counted from deduplicated pairs."""

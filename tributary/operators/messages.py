@@ -24,6 +24,33 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 
 # ------------------------------------------------------------------ frames
 
+SPLIT_FRAME_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN octet_length(value) >= 5 THEN CAST(('0x' || substr(hex(value), 1, 2)) AS INTEGER) END AS magic,
+       CASE WHEN octet_length(value) >= 5 THEN CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) END AS schema_id,
+       CASE WHEN octet_length(value) >= 5 THEN from_hex(substr(hex(value), 11)) END AS body
+FROM click_log
+"""
+
+UNKNOWN_SCHEMA_IDS_SQL = """
+SELECT schema_id, count(*) AS messages, min("timestamp") AT TIME ZONE 'UTC' AS first_seen,
+       max("timestamp") AT TIME ZONE 'UTC' AS last_seen
+FROM (SELECT CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) AS schema_id, "timestamp"
+      FROM click_log WHERE octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00')
+WHERE schema_id NOT IN (SELECT schema_id FROM schema_versions)
+GROUP BY schema_id
+"""
+
+SCHEMA_VERSION_MIX_SQL = """
+SELECT m.day, m.schema_id, v.version, m.messages
+FROM (SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day,
+             CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) AS schema_id, count(*) AS messages
+      FROM click_log WHERE octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+      GROUP BY 1, 2) m
+LEFT JOIN (SELECT schema_id, min(version) AS version FROM schema_versions
+           WHERE subject = 'clickstream-value' GROUP BY schema_id) v ON m.schema_id = v.schema_id
+"""
+
 def split_frame(log: DataFrame) -> DataFrame:
     """Magic byte, schema id and body of each value; NULL parts for a NULL or
     short value."""

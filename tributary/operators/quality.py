@@ -29,6 +29,16 @@ def pick_one_per_key(df: DataFrame, key: str, order: list[str], latest: bool = F
             .select(*df.columns))
 
 
+DEDUP_EVENTS_SQL = """
+SELECT event_id, "user", action, event_time AT TIME ZONE 'UTC' AS event_time, company, page,
+       ingested_at AT TIME ZONE 'UTC' AS ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, "user" NULLS FIRST,
+              action NULLS FIRST, event_time NULLS FIRST, company NULLS FIRST, page NULLS FIRST) AS r
+      FROM click_history)
+WHERE r = 1
+"""
+
+
 def dedup_events(events: DataFrame) -> DataFrame:
     """Keep, per event id, the first ingested copy (ties: least by the other
     columns in order)."""
@@ -68,6 +78,20 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- text rows
 
+EVENT_TIME_SQL = """
+SELECT event_id, "user", action, "timestamp", company, page,
+       CASE WHEN regexp_full_match("timestamp", '-?[0-9]+')
+                 AND TRY_CAST("timestamp" AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+            THEN make_timestamp(TRY_CAST("timestamp" AS BIGINT) * 1000) END AS event_time
+FROM click_events_text
+"""
+
+VALIDATE_TEXT_EVENTS_SQL = """
+SELECT event_id, "user", action, event_time, company, page
+FROM (""" + EVENT_TIME_SQL + """)
+WHERE event_id IS NOT NULL AND "user" IS NOT NULL AND action IS NOT NULL AND event_time IS NOT NULL
+"""
+
 def with_event_time_text(text_events: DataFrame, text_col: str = "timestamp") -> DataFrame:
     """All columns plus ``event_time`` parsed from epoch-millisecond text
     (NULL when the text is not a valid instant)."""

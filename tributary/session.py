@@ -57,7 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; streaming jobs and lineage cuts "
             "need a shared folder for their state")
-    return root.rstrip("/")
+    return str(root).rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
