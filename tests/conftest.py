@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from tributary.session import build_session
+from tributary.session import build_session, ship_package
 
 
 def data_dir(name: str) -> str:
@@ -26,6 +26,7 @@ def spark():
                             extra={"spark.checkpoint.dir": checkpoints,
                                    "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
+    ship_package(session)
     yield session
     session.stop()
 

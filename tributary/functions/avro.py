@@ -29,7 +29,8 @@ def varint_hex(unsigned_bits: Column) -> Column:
     parts = []
     for i in range(MAX_VARINT_BYTES):
         group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(F.lit(0x7F))
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
+        # Java shifts wrap at 64 bits, so the tenth byte never continues.
+        more = (F.shiftrightunsigned(z, 7 * (i + 1)) != 0) if i + 1 < MAX_VARINT_BYTES else F.lit(False)
         byte = F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group)
         # Byte i is present when i == 0 or some bit at or above 7 * i is set.
         present = F.lit(True) if i == 0 else (F.shiftrightunsigned(z, 7 * i) != 0)

@@ -74,3 +74,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors, once per Spark context.
+
+    Decoders and sketches run Python code inside tasks. When the package is
+    not installed on the executors (``--py-files`` or an environment image),
+    this zips it and adds it with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tributary_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tributary-pyfiles-"), "tributary.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    sc._tributary_shipped = True
