@@ -23,34 +23,79 @@ def zigzag(n: Column) -> Column:
     return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
 
 
-def varint_hex(unsigned_bits: Column) -> Column:
-    """Hex text of the base-128 varint of a long's bits read as unsigned."""
+def _groups(z: Column, first: int, count: int) -> Column:
+    """7-bit groups ``first .. first+count-1`` of ``z`` (least significant
+    first), one per byte of a long, big-endian from the top byte."""
+    packed = F.lit(0).cast("bigint")
+    for j in range(count):
+        group = F.shiftrightunsigned(z, 7 * (first + j)).bitwiseAND(F.lit(0x7F))
+        packed = packed.bitwiseOR(F.shiftleft(group, 8 * (7 - j)))
+    return packed
+
+
+def _mask(flagged: int) -> int:
+    """The 0x80 bits of the top ``flagged`` bytes of a long, as a signed value."""
+    bits = 0
+    for j in range(flagged):
+        bits |= 0x80 << (8 * (7 - j))
+    return bits - (1 << 64) if bits >= 1 << 63 else bits
+
+
+# Continuation masks for 0 to 8 flagged bytes.
+_MASKS = [_mask(j) for j in range(9)]
+
+
+def _continuations(flagged: Column) -> Column:
+    """The 0x80 bits of the first ``flagged`` bytes (0 to 8) of a long."""
+    masks = F.array(*[F.lit(m).cast("bigint") for m in _MASKS])
+    return F.element_at(masks, F.greatest(flagged, F.lit(0)) + 1)
+
+
+def _long_to_bytes(packed: Column) -> Column:
+    """The 8 big-endian bytes of a long (``hex`` prints its two's complement)."""
+    return F.unhex(F.lpad(F.hex(packed), 16, "0"))
+
+
+def varint_bytes(unsigned_bits: Column, max_bytes: int = MAX_VARINT_BYTES) -> Column:
+    """The base-128 varint of a long's bits read as unsigned.
+
+    The byte count ``k`` comes from the bit length (``bin`` prints the
+    unsigned bits). The 7-bit groups are spread into the bytes of a long, the
+    continuation bit is set on all but the last byte, and the long becomes
+    binary through its hex text; at most two longs are needed. Everything is
+    shifts and masks inside generated code. ``max_bytes`` bounds the values
+    the caller can pass (5 for lengths below 2^31), keeping the code small.
+    """
     z = unsigned_bits
-    parts = []
-    for i in range(MAX_VARINT_BYTES):
-        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(F.lit(0x7F))
-        # Java shifts wrap at 64 bits, so the tenth byte never continues.
-        more = (F.shiftrightunsigned(z, 7 * (i + 1)) != 0) if i + 1 < MAX_VARINT_BYTES else F.lit(False)
-        byte = F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        # Byte i is present when i == 0 or some bit at or above 7 * i is set.
-        present = F.lit(True) if i == 0 else (F.shiftrightunsigned(z, 7 * i) != 0)
-        parts.append(F.when(present, F.lpad(F.hex(byte), 2, "0")))
-    return F.concat_ws("", *parts)
+    k = F.floor((F.length(F.bin(z)) + F.lit(6)) / F.lit(7)).cast("int")
+    first = min(max_bytes, 8)
+    head_bits = _groups(z, 0, first).bitwiseOR(_continuations(F.least(k - 1, F.lit(first))))
+    head = _long_to_bytes(head_bits).substr(F.lit(1), F.least(k, F.lit(first)))
+    if max_bytes <= 8:
+        return head
+    tail_bits = _groups(z, 8, max_bytes - 8).bitwiseOR(_continuations(k - 9))
+    tail = _long_to_bytes(tail_bits).substr(F.lit(1), k - F.lit(8))
+    return F.when(k <= 8, head).otherwise(F.concat(head, tail))
 
 
 def long_bytes(n: Column) -> Column:
     """Avro binary of a long."""
-    return F.unhex(varint_hex(zigzag(n)))
+    return varint_bytes(zigzag(n))
+
+
+def length_bytes(n: Column) -> Column:
+    """Avro binary of a non-negative length below 2^31 (at most 5 bytes)."""
+    return varint_bytes(F.shiftleft(n.cast("bigint"), 1), max_bytes=5)
 
 
 def string_bytes(s: Column) -> Column:
     """Avro binary of a string: zigzag length, then the UTF-8 bytes."""
     raw = F.encode(s, "UTF-8")
-    return F.concat(long_bytes(F.octet_length(raw)), raw)
+    return F.concat(length_bytes(F.octet_length(raw)), raw)
 
 
 def bytes_bytes(b: Column) -> Column:
-    return F.concat(long_bytes(F.octet_length(b)), b)
+    return F.concat(length_bytes(F.octet_length(b)), b)
 
 
 def boolean_bytes(b: Column) -> Column:

@@ -174,6 +174,24 @@ _ARROW_TYPES = {
 }
 
 
+# ------------------------------------------------------------- parallelism
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all task slots before per-row Python work.
+
+    A large input already arrives in many splits and is left alone. An input
+    read as fewer splits than the cluster has slots (one small file, one row
+    group) is redistributed round-robin, so decoding uses every core. Streams
+    are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 # ----------------------------------------------------------- lenient decode
 
 def lenient_schema(schema: RecordSchema) -> T.StructType:
@@ -196,7 +214,7 @@ def decode_lenient_columns(messages: DataFrame, schema: RecordSchema,
     """
     keep = list(keep) if keep is not None else [c for c in messages.columns if c != value_col]
     _check_no_clash(keep, schema.names + ["decode_error"])
-    source = messages.select(*keep, value_col)
+    source = spread_for_cpu(messages.select(*keep, value_col))
     names = schema.names
     out_schema = T.StructType([source.schema[c] for c in keep]
                               + list(lenient_schema(schema).fields))
@@ -296,7 +314,7 @@ def decode_resolved(messages: DataFrame, registry: Registry, *,
         writers[sid] = (record_reader(writer), _resolution(writer, reader))
     keep = list(keep) if keep is not None else [c for c in messages.columns if c != value_col]
     _check_no_clash(keep, ["schema_id", "reason"] + reader.names)
-    source = messages.select(*keep, value_col)
+    source = spread_for_cpu(messages.select(*keep, value_col))
     fields = reader.fields
     out_fields = ([source.schema[c] for c in keep]
                   + [T.StructField("schema_id", T.LongType())]

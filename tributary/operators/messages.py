@@ -269,7 +269,8 @@ def encode_events(events: DataFrame, registry: Registry, version: int | None = N
     values = {c: F.col(c) for c in events.columns}
     if "timestamp" not in values and "event_time" in values:
         values["timestamp"] = epoch_millis("event_time")
-    return events.select("event_id", avro.framed_value(entry.schema_id, schema, values).alias("value"))
+    return dec.spread_for_cpu(events).select(
+        "event_id", avro.framed_value(entry.schema_id, schema, values).alias("value"))
 
 
 def reencode_to_latest(log: DataFrame, registry: Registry,
