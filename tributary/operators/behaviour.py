@@ -114,17 +114,28 @@ def next_page_model(transitions: DataFrame) -> DataFrame:
                     (F.col("moves") / F.col("support")).alias("probability"), "support"))
 
 
+# Rank vectors of at most this many pages are broadcast into the edge join;
+# larger ones are joined by shuffling on the page.
+MAX_BROADCAST_PAGES = 2_000_000
+
+
 def page_rank(spark: SparkSession, transitions: DataFrame, damping: float = 0.85,
-              tolerance: float = 1e-9, max_iterations: int = 500,
-              checkpoint_every: int = 10) -> DataFrame:
+              tolerance: float = 1e-9, max_iterations: int = 2000, block: int = 10) -> DataFrame:
     """PageRank on the page-transition graph, by distributed power iteration.
 
     Edge weights are moves over all moves leaving the source page. Rank that
-    sits on pages with no outgoing move is spread evenly. Each iteration is
-    one join of the edges with the current ranks and one aggregate by target
-    page; the L1 change and the next dangling mass come back to the driver as
-    two numbers. Lineage is cut with ``checkpoint()`` every few iterations.
-    The loop stops when the L1 change falls below ``tolerance``.
+    sits on pages with no outgoing move is spread evenly, like the teleport
+    step. With both spread uniformly, the PageRank vector is the normalised
+    solution of ``x = damping * W x + (1 - damping) / N``, which needs no
+    global sum inside an iteration, and a page nobody moves to keeps the
+    constant teleport value, so only pages with incoming moves are stored.
+
+    Each iteration joins the edges with the current values (broadcast when
+    the page count, which is counted first, is small enough) and sums by
+    target page: one shuffle. ``block`` iterations run as one chained plan,
+    the result is checkpointed to cut the lineage, and the L1 change between
+    the last two normalised iterates decides whether to go on; iteration
+    stops once it is below ``tolerance``.
     """
     from tributary.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
@@ -135,35 +146,41 @@ def page_rank(spark: SparkSession, transitions: DataFrame, damping: float = 0.85
              .checkpoint())
     nodes = (edges.select(F.col("src").alias("page"))
              .union(edges.select(F.col("dst").alias("page"))).distinct()
-             .join(out_w.select(F.col("from_page").alias("page"), F.lit(True).alias("has_out")),
-                   "page", "left")
-             .select("page", F.coalesce("has_out", F.lit(False)).alias("has_out"))
              .checkpoint())
     n = nodes.count()
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("page", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    base = (1.0 - damping) / n
-    for i in range(1, max_iterations + 1):
-        contrib = (edges.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("page"))
-                   .agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
-        new = (nodes.join(contrib, "page", "left")
-               .select("page", "has_out",
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n)))
-                       .alias("rank")))
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist()
-        stats = (new.join(ranks.select("page", F.col("rank").alias("_old")), "page")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                      F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"))
-                 .first())
-        ranks.unpersist()
-        ranks = new
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tolerance:
+    teleport = (1.0 - damping) / n
+    share = F.broadcast if n <= MAX_BROADCAST_PAGES else (lambda df: df)
+
+    def step(x: DataFrame) -> DataFrame:
+        values = x.select(F.col("page").alias("src"), "x")
+        return (edges.join(share(values), "src", "left")
+                .groupBy(F.col("dst").alias("page"))
+                .agg((F.lit(teleport) + F.lit(damping)
+                      * F.sum(F.col("w") * F.coalesce("x", F.lit(teleport)))).alias("x")))
+
+    x = step(nodes.select("page", F.lit(teleport).alias("x")))
+    done = 1
+    while True:
+        for _ in range(block - 1):
+            x = step(x)
+        prev = x.select("page", F.col("x").alias("prev"))
+        pair = (step(x).join(prev, "page", "full")
+                .select("page", F.coalesce("x", F.lit(teleport)).alias("x"),
+                        F.coalesce("prev", F.lit(teleport)).alias("prev"))
+                .checkpoint())
+        done += block
+        stored = pair.agg(F.sum("x").alias("s"), F.sum("prev").alias("p"), F.count(F.lit(1)).alias("k")).first()
+        rest = teleport * (n - stored["k"])
+        s_cur, s_prev = stored["s"] + rest, stored["p"] + rest
+        delta = pair.agg(F.sum(F.abs(F.col("x") / F.lit(s_cur) - F.col("prev") / F.lit(s_prev)))).first()[0]
+        delta += rest * abs(1.0 / s_cur - 1.0 / s_prev)
+        x = pair.select("page", "x")
+        if delta < tolerance or done >= max_iterations:
             break
-    return ranks.select("page", "rank")
+    ranked = nodes.join(x, "page", "left")
+    return ranked.select("page", (F.coalesce("x", F.lit(teleport)) / F.lit(s_cur)).alias("rank"))
 
 
 # --------------------------------------------------------------- segments
