@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.functions.timefn import MICROS_PER_HOUR, floor_micros, millis_to_instant, utc_minute
 from tributary.operators import decode as dec
@@ -188,20 +189,50 @@ def compact_by_key(log: DataFrame) -> DataFrame:
                     F.col("_m.timestampType").alias("timestampType")))
 
 
-def delete_tombstoned(log: DataFrame, registry: Registry, subject: str = DEFAULT_SUBJECT) -> DataFrame:
-    """Decoded events, minus those whose key was later sent with a NULL value
-    in the same topic partition."""
+DECODED_EVENT_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("event_id", T.StringType()),
+    T.StructField("user", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("company", T.StringType()),
+    T.StructField("page", T.StringType()),
+])
+
+
+def decoded_events(log: DataFrame, registry: Registry, subject: str = DEFAULT_SUBJECT) -> DataFrame:
+    """Decodable messages as typed events with their message id and key."""
     keep = ["topic", "partition", "offset", "key"]
     decoded = dec.decoded_only(dec.decode_resolved(log.select(*keep, "value"), registry, subject=subject,
                                                    keep=keep, on_error="mark"))
-    tombstones = (log.where(F.col("key").isNotNull() & F.col("value").isNull())
-                  .groupBy("topic", "partition", "key").agg(F.max("offset").alias("_deleted_at")))
     names = registry.record_schema(None, subject).names
     fields = [millis_to_instant("timestamp").alias("event_time") if n == "timestamp" else F.col(n)
               for n in names]
-    return (decoded.join(tombstones, ["topic", "partition", "key"], "left")
+    return decoded.select(*keep, *fields)
+
+
+def tombstones(log: DataFrame) -> DataFrame:
+    """Per topic partition and key, the highest offset sent with a NULL value."""
+    return (log.where(F.col("key").isNotNull() & F.col("value").isNull())
+            .groupBy("topic", "partition", "key").agg(F.max("offset").alias("_deleted_at")))
+
+
+def without_tombstoned(events: DataFrame, log: DataFrame) -> DataFrame:
+    """Events minus those whose key was sent with a NULL value at a higher
+    offset of the same topic partition; events published again after the
+    marker stay."""
+    return (events.join(tombstones(log), ["topic", "partition", "key"], "left")
             .where(F.col("_deleted_at").isNull() | (F.col("_deleted_at") < F.col("offset")))
-            .select("topic", "partition", "offset", *fields))
+            .drop("_deleted_at"))
+
+
+def delete_tombstoned_in_place(table, log: DataFrame) -> int:
+    """Apply the log's deletion markers to an events snapshot table as one
+    new version (a reader sees all rows before or none after)."""
+    return table.commit(without_tombstoned(table.read(), log), {"operation": "delete_tombstoned"})
 
 
 # --------------------------------------------------------- partitioning

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.functions import avro
 from tributary.functions.frames import body, framed_schema_id, magic_byte, schema_id
@@ -243,6 +244,17 @@ def route_messages(log: DataFrame, registry: Registry,
                                on_error="mark")
 
 
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
 def quarantine_rows(routed: DataFrame) -> DataFrame:
     """Messages with a reason other than a NULL value, envelope unchanged."""
     return (routed.where(F.col("reason").isNotNull() & (F.col("reason") != dec.NULL_VALUE))

@@ -36,9 +36,13 @@ def event_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_text_events(spark: SparkSession, root: str) -> DataFrame:
-    """Valid text rows, typed; the rejects are ``quality.rejected_text_events``
-    of the same classified frame."""
-    return quality.valid_text_events(quality.classify_text_events(tables.click_events_text(spark, root)))
+    """Type the text table: rejected rows, with the first failing column,
+    are written to a reject table; the valid rows are returned typed."""
+    from tributary.session import work_dir
+    run = work_dir(spark, "validate_text_events")
+    classified = quality.classify_text_events(tables.click_events_text(spark, root))
+    quality.rejected_text_events(classified).write.parquet(f"{run}/rejects")
+    return quality.valid_text_events(classified)
 
 
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:

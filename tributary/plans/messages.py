@@ -96,10 +96,20 @@ def decode_error_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine side of routing the whole log; the typed side is
-    ``msg.typed_rows`` of the same routed frame."""
-    log, _, registry = _inputs(spark, root)
-    return msg.quarantine_rows(msg.route_messages(log, registry))
+    """Stream the log through the router: typed rows go to the events table,
+    undecodable messages to the quarantine table, which is returned."""
+    from tributary.plans.streams import log_stream
+    from tributary.session import work_dir
+    from tributary.sources import lake
+    from tributary.streaming import jobs, runner
+    from tributary.streaming.runner import CATCH_UP
+    registry = load_registry(tables.schema_versions(spark, root))
+    run = work_dir(spark, "quarantine_bad_messages")
+    typed = lake.ChangelogTable(spark, f"{run}/events")
+    quarantine = lake.ChangelogTable(spark, f"{run}/quarantine")
+    runner.finish(jobs.run_router(log_stream(spark, root), registry, typed, quarantine,
+                                  f"{run}/checkpoint", mode=CATCH_UP))
+    return quarantine.read(msg.QUARANTINE_SCHEMA).drop("batch_id")
 
 
 def encode_messages(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
@@ -129,7 +139,15 @@ def decoded_lags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_tombstoned_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land the decoded events in a table, then delete in place, as one new
+    table version, those whose key was later sent with no value."""
     from tributary.operators import logops
+    from tributary.session import work_dir
+    from tributary.sources import lake
     log, _, registry = _inputs(spark, root)
-    return logops.delete_tombstoned(log, registry)
+    run = work_dir(spark, "delete_tombstoned_events")
+    table = lake.SnapshotTable(spark, f"{run}/events", logops.DECODED_EVENT_SCHEMA)
+    table.commit(logops.decoded_events(log, registry), {"operation": "load"})
+    logops.delete_tombstoned_in_place(table, log)
+    return table.read().drop("key")
 

@@ -46,9 +46,8 @@ def click_events(log: DataFrame, registry: Registry, *, on_error: str = "fail",
     NULL values (deletions) are skipped. Other undecodable values fail the
     query unless ``on_error="mark"``, which sets them aside.
     """
-    keep = ["topic", "partition", "offset"]
-    decoded = dec.decode_resolved(log.select(*keep, "value"), registry, subject=subject,
-                                  keep=keep, on_error=on_error)
+    decoded = dec.decode_resolved(log.select("value"), registry, subject=subject,
+                                  keep=[], on_error=on_error)
     return (dec.decoded_only(decoded)
             .withColumn("event_time", millis_to_instant("timestamp"))
             .withWatermark("event_time", WATERMARK_DELAY)
@@ -355,3 +354,26 @@ def run_console(spark: SparkSession, log_path: str, registry: Registry, scratch:
     checkpoint = lake.new_folder(scratch, "console-checkpoint-")
     stream = latest_log_stream(spark, log_path, checkpoint, glob=glob)
     return print_batches(text_events(stream, registry), checkpoint, mode=mode, record_to=record_to)
+
+
+# --------------------------------------------------------------- routing
+
+def run_router(log: DataFrame, registry: Registry, typed: lake.ChangelogTable,
+               quarantine: lake.ChangelogTable, checkpoint: str, *, mode: str = CONTINUOUS,
+               subject: str = DEFAULT_SUBJECT) -> StreamingQuery:
+    """Route every micro-batch: decodable messages to the typed events table,
+    undecodable ones (other than deletions) to the quarantine table with
+    their reason. A bad message never stops the stream; each batch is
+    decoded once and written to both tables under its batch id."""
+    routed = msg.route_messages(log, registry, subject)
+    names = registry.record_schema(None, subject).names
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            typed.write_batch(msg.typed_rows(batch, names), batch_id)
+            quarantine.write_batch(msg.quarantine_rows(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    return runner.for_each_batch(routed, write, checkpoint, mode=mode)
