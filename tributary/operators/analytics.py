@@ -28,6 +28,25 @@ def is_action(action: str) -> F.Column:
     return F.col("action") == F.lit(action)
 
 
+# ---------------------------------------------------------------- rows
+
+HISTORY_ROWS_SQL = """
+SELECT event_id, "user", action, event_time AT TIME ZONE 'UTC' AS event_time, company, page,
+       ingested_at AT TIME ZONE 'UTC' AS ingested_at
+FROM click_history
+"""
+
+CLICK_ROWS_SQL = """
+SELECT event_id, "user", action, event_time AT TIME ZONE 'UTC' AS event_time, company, page,
+       ingested_at AT TIME ZONE 'UTC' AS ingested_at
+FROM click_history WHERE action = 'click'
+"""
+
+PROJECT_RENAME_SQL = """
+SELECT event_id, "user", action, event_time AT TIME ZONE 'UTC' AS event_time, company FROM click_history
+"""
+
+
 # ---------------------------------------------------------------- counts
 
 PAGE_VIEWS_SQL = """

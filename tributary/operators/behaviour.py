@@ -19,6 +19,20 @@ TRANSITION_ORDER = ["event_time", "ingested_at", "event_id", "page"]
 
 # --------------------------------------------------------------- sessions
 
+SESSIONIZE_USERS_SQL = """
+WITH o AS (SELECT "user", event_time, action, page,
+                  lag(event_time) OVER (PARTITION BY "user" ORDER BY event_time) AS prev
+           FROM click_history),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY "user" ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid
+      FROM o)
+SELECT "user", min(event_time) AT TIME ZONE 'UTC' AS session_start,
+       max(event_time) AT TIME ZONE 'UTC' AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE action = 'click') AS clicks, count(DISTINCT page) AS pages
+FROM s GROUP BY "user", sid
+"""
+
+
 def sessionize_users(events: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """Sessions per user: a new one starts at a user's first row and wherever
     more than ``gap_minutes`` passed since the previous row."""
@@ -44,6 +58,22 @@ def sessionize_users(events: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
 
 # ----------------------------------------------------------------- funnel
 
+ACTION_FUNNEL_SQL = """
+WITH r AS (SELECT "user", CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, action, event_time
+           FROM click_history),
+f AS (SELECT "user", day, min(event_time) FILTER (WHERE action = 'view') AS first_view,
+             max(event_time) FILTER (WHERE action = 'submit') AS last_submit
+      FROM r GROUP BY 1, 2),
+c AS (SELECT r."user", r.day, min(r.event_time) AS first_click
+      FROM r JOIN f ON r."user" = f."user" AND r.day = f.day
+      WHERE r.action = 'click' AND r.event_time > f.first_view GROUP BY 1, 2)
+SELECT f.day, count(f.first_view) AS viewed, count(c.first_click) AS clicked,
+       count(*) FILTER (WHERE f.last_submit > c.first_click) AS submitted
+FROM f LEFT JOIN c ON f."user" = c."user" AND f.day = c.day
+GROUP BY f.day
+"""
+
+
 def action_funnel(events: DataFrame) -> DataFrame:
     """Per UTC day: users who viewed; who clicked after some view that day;
     who submitted after such a click. Actions are matched verbatim."""
@@ -64,6 +94,18 @@ def action_funnel(events: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ rates
 
+HIGH_RATE_USERS_SQL = """
+WITH m AS (SELECT "user", date_trunc('minute', event_time AT TIME ZONE 'UTC') AS minute, count(*) AS n
+           FROM click_history GROUP BY 1, 2),
+p AS (SELECT "user", max(n) AS peak_events, count(*) FILTER (WHERE n > 60) AS busy_minutes
+      FROM m GROUP BY 1)
+SELECT p."user", min(m.minute) AS peak_minute, p.peak_events, p.busy_minutes
+FROM p JOIN m ON p."user" = m."user" AND m.n = p.peak_events
+WHERE p.peak_events > 60
+GROUP BY p."user", p.peak_events, p.busy_minutes
+"""
+
+
 def high_rate_users(events: DataFrame, threshold: int = 60) -> DataFrame:
     """Users with a UTC minute of more than ``threshold`` events: the peak
     count, the earliest minute reaching it and the number of busy minutes."""
@@ -83,6 +125,15 @@ def high_rate_users(events: DataFrame, threshold: int = 60) -> DataFrame:
 
 # -------------------------------------------------------------- retention
 
+COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT "user", CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day FROM click_history),
+c AS (SELECT "user", min(day) AS cohort_day FROM a GROUP BY 1)
+SELECT c.cohort_day, CAST(a.day - c.cohort_day AS INTEGER) AS day_offset, count(*) AS users
+FROM a JOIN c USING ("user")
+GROUP BY 1, 2
+"""
+
+
 def cohort_retention(events: DataFrame) -> DataFrame:
     """Users of each first-day cohort active ``day_offset`` days later."""
     active = events.select("user", utc_day("event_time").alias("day")).distinct()
@@ -94,6 +145,25 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ page paths
 
+PAGE_TRANSITIONS_SQL = """
+SELECT prev_page AS from_page, page AS to_page, count(*) AS moves
+FROM (SELECT page, lag(page) OVER (PARTITION BY "user"
+                                   ORDER BY event_time, ingested_at, event_id, page NULLS FIRST) AS prev_page
+      FROM click_history)
+WHERE prev_page IS NOT NULL AND page IS NOT NULL
+GROUP BY 1, 2
+"""
+
+NEXT_PAGE_MODEL_SQL = """
+WITH t AS (""" + PAGE_TRANSITIONS_SQL + """),
+s AS (SELECT from_page, sum(moves) AS support FROM t GROUP BY 1),
+b AS (SELECT from_page, to_page, moves,
+             row_number() OVER (PARTITION BY from_page ORDER BY moves DESC, to_page) AS r FROM t)
+SELECT b.from_page, b.to_page AS next_page, b.moves / s.support AS probability, CAST(s.support AS BIGINT) AS support
+FROM b JOIN s USING (from_page) WHERE r = 1
+"""
+
+
 def page_transitions(events: DataFrame) -> DataFrame:
     """Moves between consecutive rows of a user where both pages are set."""
     rows = events.select(*TRANSITION_ORDER, "user")

@@ -118,6 +118,34 @@ def throughput_per_minute(log: DataFrame) -> DataFrame:
                  F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("value_bytes")))
 
 
+COMPACT_BY_KEY_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", "timestampType"
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS r
+      FROM click_log WHERE key IS NOT NULL)
+WHERE r = 1 AND value IS NOT NULL
+"""
+
+REPLAY_FROM_TIME_SQL = """
+SELECT l.key, l.value, l.topic, l."partition", l."offset", l."timestamp" AT TIME ZONE 'UTC' AS "timestamp",
+       l."timestampType"
+FROM click_log l
+JOIN (SELECT topic, "partition", min("offset") AS start FROM click_log
+      WHERE "timestamp" >= TIMESTAMPTZ '2026-03-10 00:00:00+00' GROUP BY 1, 2) s
+  ON l.topic = s.topic AND l."partition" = s."partition"
+WHERE l."offset" >= s.start
+"""
+
+RESUME_FROM_COMMITS_SQL = """
+WITH c AS (SELECT topic, "partition", committed_offset FROM (
+             SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                          ORDER BY committed_at DESC, committed_offset DESC) AS r
+             FROM consumer_commits WHERE group_id = 'clicks-ingest') WHERE r = 1)
+SELECT l.topic, l."partition", l."offset", l.key, l.value, l."timestamp" AT TIME ZONE 'UTC' AS "timestamp"
+FROM click_log l LEFT JOIN c ON l.topic = c.topic AND l."partition" = c."partition"
+WHERE c.committed_offset IS NULL OR l."offset" >= c.committed_offset
+"""
+
+
 # ------------------------------------------------------- consumer groups
 
 def current_positions(commits: DataFrame) -> DataFrame:

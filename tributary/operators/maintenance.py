@@ -27,6 +27,13 @@ PARTITIONED_HISTORY_SCHEMA = T.StructType(list(HISTORY_SCHEMA.fields)
                                           + [T.StructField("event_date", T.DateType())])
 
 
+WRITE_PARTITIONED_BY_DAY_SQL = """
+SELECT event_id, "user", action, event_time AT TIME ZONE 'UTC' AS event_time, company, page,
+       ingested_at AT TIME ZONE 'UTC' AS ingested_at, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM click_history
+"""
+
+
 def write_partitioned_by_day(events: DataFrame, path: str) -> None:
     """Write events into one ``event_date=`` folder per UTC day, replacing
     only the days present in ``events`` (dynamic partition overwrite).
@@ -66,6 +73,17 @@ def compact(table: lake.SnapshotTable, target_file_bytes: int = 128 * 1024 * 102
 
 # ------------------------------------------------------------------ merges
 
+MERGE_EVENTS_BY_ID_SQL = """
+SELECT event_id, "user", action, event_time AT TIME ZONE 'UTC' AS event_time, company, page,
+       ingested_at AT TIME ZONE 'UTC' AS ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at DESC, "user" DESC NULLS LAST,
+              action DESC NULLS LAST, event_time DESC NULLS LAST, company DESC NULLS LAST,
+              page DESC NULLS LAST) AS r
+      FROM click_history)
+WHERE r = 1
+"""
+
+
 def merge_latest_by_event(table: lake.SnapshotTable, batch: DataFrame, batch_name: str) -> bool:
     """Upsert ``batch`` into a table keyed by ``event_id``; the row with the
     greatest ``ingested_at`` (ties: greatest by the other columns) wins.
@@ -103,6 +121,14 @@ PROFILE_SCHEMA = T.StructType([
 ])
 
 
+USER_PROFILE_UPSERT_SQL = """
+SELECT "user", min(event_time) AT TIME ZONE 'UTC' AS first_seen, max(event_time) AT TIME ZONE 'UTC' AS last_seen,
+       count(*) AS events, count(*) FILTER (WHERE action = 'click') AS clicks,
+       arg_max(company, (ingested_at, event_time, company)) AS last_company
+FROM click_history GROUP BY "user"
+"""
+
+
 def day_activity(events: DataFrame) -> DataFrame:
     """One day's rows folded into profile rows (same columns as the profile)."""
     last = F.max(F.struct("ingested_at", "event_time", "company"))
@@ -168,6 +194,13 @@ class Bookmark:
         lake.create_text(self.spark, f"{self.folder}/{nxt:020d}.json", json.dumps({"bookmark": value}))
 
 
+INCREMENTAL_HISTORY_READ_SQL = """
+SELECT event_id, "user", action, event_time AT TIME ZONE 'UTC' AS event_time, company, page,
+       ingested_at AT TIME ZONE 'UTC' AS ingested_at
+FROM click_history WHERE ingested_at > TIMESTAMPTZ '2026-03-10 00:00:00+00'
+"""
+
+
 def incremental_read(events: DataFrame, bookmark: Bookmark, default: str, out_path: str) -> DataFrame:
     """Rows committed after the bookmark, written to ``out_path``; the
     bookmark advances to their greatest ``ingested_at`` only after the write."""

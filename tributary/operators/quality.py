@@ -126,6 +126,20 @@ def rejected_text_events(classified: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- lateness
 
+LATE_EVENT_REPORT_SQL = """
+WITH b AS (SELECT ingested_at, max(event_time) AS m FROM click_history GROUP BY 1),
+w AS (SELECT ingested_at,
+             max(m) OVER (ORDER BY ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 5 SECOND AS wm
+      FROM b)
+SELECT CAST(h.ingested_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE h.event_time < w.wm) AS late_rows,
+       max(epoch_us(w.wm) - epoch_us(h.event_time)) FILTER (WHERE h.event_time < w.wm) / 1e6
+         AS max_behind_seconds
+FROM click_history h JOIN w USING (ingested_at)
+GROUP BY 1
+"""
+
 def late_event_report(events: DataFrame, delay_seconds: float = 5.0) -> DataFrame:
     """Rows per ingestion day behind the watermark of earlier batches.
 
