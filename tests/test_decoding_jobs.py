@@ -171,3 +171,31 @@ def test_log_maintenance(spark, folder):
                if m["offset"] >= pos.get((m["topic"], m["partition"]), -1 << 62)]
     got = [(r.topic, r.partition, r.offset) for r in logs.resume_from_commits(spark, root).collect()]
     assert sorted(got) == sorted(resumed)
+
+
+def test_publish_and_encode_round_trip(spark, sf0001):
+    import zlib
+    root = sf0001
+    latest, writers = brute.registry(root)
+    history = {r["event_id"]: r for r in brute.load(root, "click_history")}
+    published = logs.publish_events(spark, root).collect()
+    assert len(published) == len(brute.load(root, "click_history"))
+    offsets = {}
+    for r in published:
+        key = bytes(r.key)
+        assert r.topic == "clickstream" and r.partition == zlib.crc32(key) % 3
+        rec = brute.read_record(bytes(r.value), 5, latest)
+        h = history[key.decode()]
+        assert bytes(r.value)[:5] == bytes([0, 0, 0, 0, 3])
+        assert (rec["event_id"], rec["user"], rec["action"], rec["company"], rec["page"]) == \
+            (h["event_id"], h["user"], h["action"], h["company"], h["page"])
+        offsets.setdefault(r.partition, []).append(r.offset)
+    for values in offsets.values():
+        assert len(values) == len(set(values))
+    for version in (1, 2, 3):
+        fields = brute.registry(root)[1][version]
+        for r in jobs.encode_messages(spark, root, version).collect():
+            value = bytes(r.value)
+            assert value[:5] == bytes([0]) + version.to_bytes(4, "big")
+            rec = brute.read_record(value, 5, fields)
+            assert rec["event_id"] == r.event_id and set(rec) == {f["name"] for f in fields}
