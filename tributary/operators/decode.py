@@ -24,15 +24,17 @@ unions with ``null``.
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.sources.registry import DEFAULT_SUBJECT, AvroField, RecordSchema, Registry
+from tributary.operators.avro_arrow import Frames, as_text, read_records
+from tributary.sources.registry import DEFAULT_SUBJECT, RecordSchema, Registry
 
 HEADER_BYTES = 5
 
@@ -46,123 +48,6 @@ DECODE_FAILED = "decode_failed"
 REASONS = (NULL_VALUE, SHORT_FRAME, BAD_MAGIC, UNKNOWN_SCHEMA, BAD_BODY)
 
 
-class BadBody(ValueError):
-    """The bytes are not a complete record of the schema."""
-
-
-# ----------------------------------------------------------------- reading
-
-_MASK64 = (1 << 64) - 1
-
-
-def _read_long(buf: bytes, pos: int, end: int) -> tuple[int, int]:
-    """Zigzag varint at ``pos``; at most 10 bytes."""
-    result = 0
-    shift = 0
-    while True:
-        if pos >= end:
-            raise BadBody("ran past the end")
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if b < 0x80:
-            break
-        shift += 7
-        if shift >= 70:
-            raise BadBody("varint longer than 10 bytes")
-    result &= _MASK64
-    value = (result >> 1) ^ -(result & 1)
-    return value, pos
-
-
-def _read_bytes(buf: bytes, pos: int, end: int) -> tuple[bytes, int]:
-    length, pos = _read_long(buf, pos, end)
-    if length < 0:
-        raise BadBody("negative length")
-    stop = pos + length
-    if stop > end:
-        raise BadBody("ran past the end")
-    return buf[pos:stop], stop
-
-
-def _read_string(buf: bytes, pos: int, end: int) -> tuple[str, int]:
-    raw, pos = _read_bytes(buf, pos, end)
-    try:
-        return raw.decode("utf-8"), pos
-    except UnicodeDecodeError as exc:
-        raise BadBody("invalid UTF-8") from exc
-
-
-def _read_boolean(buf: bytes, pos: int, end: int) -> tuple[bool, int]:
-    if pos >= end:
-        raise BadBody("ran past the end")
-    return buf[pos] != 0, pos + 1
-
-
-def _fixed_reader(fmt: str, size: int):
-    unpack = struct.Struct(fmt).unpack_from
-
-    def read(buf: bytes, pos: int, end: int):
-        if pos + size > end:
-            raise BadBody("ran past the end")
-        return unpack(buf, pos)[0], pos + size
-    return read
-
-
-_READERS = {
-    "string": _read_string,
-    "long": _read_long,
-    "int": _read_long,
-    "boolean": _read_boolean,
-    "float": _fixed_reader("<f", 4),
-    "double": _fixed_reader("<d", 8),
-    "bytes": _read_bytes,
-}
-
-
-def _field_reader(field: AvroField):
-    read = _READERS[field.kind]
-    if field.null_index is None:
-        return read
-    null_index = field.null_index
-
-    def read_union(buf: bytes, pos: int, end: int):
-        branch, pos = _read_long(buf, pos, end)
-        if branch not in (0, 1):
-            raise BadBody("bad union index")
-        if branch == null_index:
-            return None, pos
-        return read(buf, pos, end)
-    return read_union
-
-
-def record_reader(schema: RecordSchema):
-    """A function reading one record of ``schema`` from ``buf[pos:end]``.
-
-    Returns the field values in schema order. Trailing bytes after the last
-    field are left unread, as Avro readers do.
-    """
-    readers = [_field_reader(f) for f in schema.fields]
-
-    def read(buf: bytes, pos: int, end: int) -> list:
-        values = []
-        for r in readers:
-            v, pos = r(buf, pos, end)
-            values.append(v)
-        return values
-    return read
-
-
-def _as_text(value) -> str | None:
-    if value is None:
-        return None
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, bytes):
-        return value.decode("utf-8", errors="replace")
-    return str(value)
-
-
 _ARROW_TYPES = {
     "string": pa.string(),
     "long": pa.int64(),
@@ -218,34 +103,17 @@ def decode_lenient_columns(messages: DataFrame, schema: RecordSchema,
     names = schema.names
     out_schema = T.StructType([source.schema[c] for c in keep]
                               + list(lenient_schema(schema).fields))
-    read = record_reader(schema)
-    n_fields = len(names)
+    n_keep = len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(len(keep)).to_pylist()
-            cols: list[list] = [[] for _ in range(n_fields)]
-            errors: list = []
-            for v in values:
-                if v is None:
-                    row, err = None, NULL_VALUE
-                elif len(v) < HEADER_BYTES:
-                    row, err = None, DECODE_FAILED
-                else:
-                    try:
-                        row, err = read(v, HEADER_BYTES, len(v)), None
-                    except BadBody:
-                        row, err = None, DECODE_FAILED
-                if row is None:
-                    for c in cols:
-                        c.append(None)
-                else:
-                    for c, x in zip(cols, row):
-                        c.append(_as_text(x))
-                errors.append(err)
-            arrays = [batch.column(i) for i in range(len(keep))]
-            arrays += [pa.array(c, type=pa.string()) for c in cols]
-            arrays.append(pa.array(errors, type=pa.string()))
+            frames = Frames(batch.column(n_keep))
+            columns, ok = read_records(frames, schema, np.arange(batch.num_rows), HEADER_BYTES)
+            failed = pc.if_else(pa.array(frames.present), DECODE_FAILED, NULL_VALUE)
+            errors = pc.if_else(pa.array(ok), pa.scalar(None, pa.string()), failed)
+            arrays = [batch.column(i) for i in range(n_keep)]
+            arrays += [as_text(c) for c in columns]
+            arrays.append(errors)
             yield pa.RecordBatch.from_arrays(arrays, names=keep + names + ["decode_error"])
 
     return source.mapInArrow(run, out_schema)
@@ -311,7 +179,7 @@ def decode_resolved(messages: DataFrame, registry: Registry, *,
             continue
         if writer is None:
             continue
-        writers[sid] = (record_reader(writer), _resolution(writer, reader))
+        writers[sid] = (writer, _resolution(writer, reader))
     keep = list(keep) if keep is not None else [c for c in messages.columns if c != value_col]
     _check_no_clash(keep, ["schema_id", "reason"] + reader.names)
     source = spread_for_cpu(messages.select(*keep, value_col))
@@ -322,62 +190,58 @@ def decode_resolved(messages: DataFrame, registry: Registry, *,
                   + [T.StructField("reason", T.StringType())])
     out_schema = T.StructType(out_fields)
     arrow_types = [_ARROW_TYPES[f.kind] for f in fields]
-    n_fields = len(fields)
     fail = on_error == "fail"
+    known_ids = np.array(sorted(writers), dtype=np.int64)
+    n_keep = len(keep)
+    reason_names = np.array([None, NULL_VALUE, SHORT_FRAME, BAD_MAGIC, UNKNOWN_SCHEMA, BAD_BODY], dtype=object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(len(keep)).to_pylist()
-            cols: list[list] = [[] for _ in range(n_fields)]
-            ids: list = []
-            reasons: list = []
-            for v in values:
-                row = None
-                sid = None
-                if v is None:
-                    reason = NULL_VALUE
-                elif len(v) < HEADER_BYTES:
-                    reason = SHORT_FRAME
-                else:
-                    sid = int.from_bytes(v[1:HEADER_BYTES], "big")
-                    entry = writers.get(sid)
-                    if v[0] != 0:
-                        reason = BAD_MAGIC
-                    elif entry is None:
-                        reason = UNKNOWN_SCHEMA
+            n = batch.num_rows
+            frames = Frames(batch.column(n_keep))
+            framed = frames.present & (frames.lengths >= HEADER_BYTES)
+            ids = frames.header_ids()
+            magic = frames.byte_at(frames.starts)
+            code = np.zeros(n, dtype=np.int8)
+            code[~frames.present] = 1
+            code[frames.present & ~framed] = 2
+            code[framed & (magic != 0)] = 3
+            candidates = framed & (magic == 0)
+            known = np.isin(ids, known_ids)
+            code[candidates & ~known] = 4
+            pieces = []
+            for sid in np.unique(ids[candidates & known]):
+                rows = np.nonzero(candidates & (ids == sid))[0]
+                writer, plan = writers[int(sid)]
+                columns, ok = read_records(frames, writer, rows, HEADER_BYTES)
+                resolved = []
+                for (src, default), target in zip(plan, arrow_types):
+                    if src == "missing":
+                        ok = np.zeros(len(rows), dtype=bool)
+                        resolved.append(pa.nulls(len(rows), type=target))
+                    elif src is None:
+                        resolved.append(pa.array([default] * len(rows), type=target))
                     else:
-                        read, plan = entry
-                        try:
-                            decoded = read(v, HEADER_BYTES, len(v))
-                        except BadBody:
-                            reason = BAD_BODY
-                        else:
-                            reason = None
-                            row = []
-                            for src, default in plan:
-                                if src is None:
-                                    row.append(default)
-                                elif src == "missing":
-                                    reason = BAD_BODY
-                                    row = None
-                                    break
-                                else:
-                                    row.append(decoded[src])
-                if reason is not None and reason != NULL_VALUE and fail:
-                    raise ValueError(f"undecodable message ({reason}); "
-                                     "decode with on_error='mark' to set such values aside")
-                if row is None:
-                    for c in cols:
-                        c.append(None)
-                else:
-                    for c, x in zip(cols, row):
-                        c.append(x)
-                ids.append(sid)
-                reasons.append(reason)
-            arrays = [batch.column(i) for i in range(len(keep))]
-            arrays.append(pa.array(ids, type=pa.int64()))
-            arrays += [pa.array(c, type=t) for c, t in zip(cols, arrow_types)]
-            arrays.append(pa.array(reasons, type=pa.string()))
+                        resolved.append(columns[src].cast(target))
+                code[rows[~ok]] = 5
+                keep_rows = pa.array(ok)
+                resolved = [pc.if_else(keep_rows, c, pa.scalar(None, c.type)) for c in resolved]
+                pieces.append((rows, resolved))
+            if fail and np.isin(code, (2, 3, 4, 5)).any():
+                raise ValueError(f"undecodable message ({reason_names[code[np.isin(code, (2, 3, 4, 5))][0]]}); "
+                                 "decode with on_error='mark' to set such values aside")
+            placed = np.concatenate([r for r, _ in pieces]) if pieces else np.zeros(0, dtype=np.int64)
+            rest = np.setdiff1d(np.arange(n), placed, assume_unique=True)
+            order = np.concatenate([placed, rest]).astype(np.int64)
+            inverse = np.empty(n, dtype=np.int64)
+            inverse[order] = np.arange(n)
+            take = pa.array(inverse)
+            arrays = [batch.column(i) for i in range(n_keep)]
+            arrays.append(pa.array(ids, type=pa.int64(), mask=~framed))
+            for j, target in enumerate(arrow_types):
+                parts = [cols[j] for _, cols in pieces] + [pa.nulls(len(rest), type=target)]
+                arrays.append(pa.concat_arrays(parts).take(take))
+            arrays.append(pa.array(reason_names[code], type=pa.string()))
             yield pa.RecordBatch.from_arrays(arrays, names=out_names)
 
     out_names = [f.name for f in out_fields]
