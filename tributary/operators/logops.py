@@ -171,13 +171,20 @@ def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def offset_rewinds(commits: DataFrame) -> DataFrame:
-    """Commits that moved a group's position back, with the distance moved."""
-    order = Window.partitionBy("group_id", "topic", "partition").orderBy("committed_at", "committed_offset")
-    prev = commits.withColumn("previous_offset", F.lag("committed_offset").over(order))
-    return (prev.where(F.col("committed_offset") < F.col("previous_offset"))
+    """Commits that moved a group's position back, with the distance moved.
+
+    Each commit is compared with the previous commit of its group and topic
+    partition in (time, offset) order; the sequence is split into hourly
+    buckets so a long commit history never sits in one task.
+    """
+    from tributary.operators.sequences import with_previous
+    keyed = commits.withColumn("_key", F.struct("group_id", "topic", "partition"))
+    prev = with_previous(keyed, "_key", ["committed_at", "committed_offset"], ["committed_offset"],
+                         prefix="previous_")
+    return (prev.where(F.col("committed_offset") < F.col("previous_committed_offset"))
             .select("group_id", "topic", "partition", "committed_at", "committed_offset",
-                    "previous_offset",
-                    (F.col("previous_offset") - F.col("committed_offset")).alias("moved_back")))
+                    F.col("previous_committed_offset").alias("previous_offset"),
+                    (F.col("previous_committed_offset") - F.col("committed_offset")).alias("moved_back")))
 
 
 def resume_from_commits(log: DataFrame, commits: DataFrame, group: str = "clicks-ingest") -> DataFrame:

@@ -144,18 +144,25 @@ def late_event_report(events: DataFrame, delay_seconds: float = 5.0) -> DataFram
     """Rows per ingestion day behind the watermark of earlier batches.
 
     A batch is the set of rows sharing one ``ingested_at``. Its watermark is
-    the newest event time among all earlier batches minus the delay. The
-    running maximum is taken over one summary row per batch (the number of
-    commits, not of events), and the result is joined back to the rows on
-    ``ingested_at``.
+    the newest event time among all earlier batches minus the delay. Batches
+    are summarised to one row each; the running maximum is taken per
+    ingestion day (a window over that day's batches) and across days (a
+    window over one row per day), so no task holds more than a day of batch
+    summaries. The watermarks are joined back to the rows on ``ingested_at``.
     """
-    batches = events.groupBy("ingested_at").agg(F.max("event_time").alias("batch_max"))
-    before = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
+    batches = (events.groupBy("ingested_at").agg(F.max("event_time").alias("batch_max"))
+               .withColumn("_day", utc_day("ingested_at")))
+    earlier_today = (Window.partitionBy("_day").orderBy("ingested_at")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    within = batches.withColumn("_today", F.max("batch_max").over(earlier_today))
+    days = batches.groupBy("_day").agg(F.max("batch_max").alias("_day_max"))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    prior = days.select("_day", F.max("_day_max").over(earlier_days).alias("_before"))
     delay_micros = int(delay_seconds * 1_000_000)
-    marks = batches.select(
-        "ingested_at",
-        F.timestamp_micros(F.unix_micros(F.max("batch_max").over(before)) - F.lit(delay_micros))
-        .alias("watermark"))
+    newest = F.greatest("_today", "_before")
+    marks = (within.join(prior, "_day", "left")
+             .select("ingested_at",
+                     F.timestamp_micros(F.unix_micros(newest) - F.lit(delay_micros)).alias("watermark")))
     joined = events.select("ingested_at", "event_time").join(marks, "ingested_at", "left")
     behind = (F.unix_micros("watermark") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     late = F.col("event_time") < F.col("watermark")

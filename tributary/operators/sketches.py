@@ -95,13 +95,16 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     located = (wanted.join(hist, g, "inner")
                .where((F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
                .select(*g, "_name", "_b", (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_local")))
-    # ``located`` has one row per group and percent: small, so it is broadcast.
+    # ``located`` has one row per group and percent; it is broadcast once its
+    # row count is checked.
+    from tributary.operators.logops import broadcast_if_small
+    located = broadcast_if_small(located)
     buckets = located.select(*g, "_b").distinct()
-    in_buckets = rows.join(F.broadcast(buckets), g + ["_b"], "left_semi")
+    in_buckets = rows.join(buckets, g + ["_b"], "left_semi")
     values = in_buckets.groupBy(*g, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
     wv = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     values = values.withColumn("_vcum", F.sum("_vc").over(wv))
-    picked = (values.join(F.broadcast(located), g + ["_b"], "inner")
+    picked = (values.join(located, g + ["_b"], "inner")
               .where((F.col("_vcum") - F.col("_vc") < F.col("_local")) & (F.col("_local") <= F.col("_vcum")))
               .groupBy(*g).pivot("_name", list(percents)).agg(F.first("_v")))
     return picked

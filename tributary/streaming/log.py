@@ -77,9 +77,10 @@ def start_offsets(spark: SparkSession, path: str, record_at: str, glob: str | No
 def after_start(stream: DataFrame, starts: DataFrame) -> DataFrame:
     """Keep stream rows past their partition's recorded start.
 
-    The start table has one row per topic partition, so it is broadcast into
-    the stream-static join.
+    The start table has one row per topic partition; after its row count is
+    checked it is broadcast into the stream-static join.
     """
-    return (stream.join(F.broadcast(starts), ["topic", "partition"], "left")
+    from tributary.operators.logops import broadcast_if_small
+    return (stream.join(broadcast_if_small(starts), ["topic", "partition"], "left")
             .where(F.col("start_after").isNull() | (F.col("offset") > F.col("start_after")))
             .drop("start_after"))
