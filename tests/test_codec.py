@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions import avro
+from tributary.operators.avro_arrow import write_records
+from tributary.sources.registry import parse_record_schema
 from tributary.operators import decode as dec
 from tributary.operators import messages as msg
 from tributary.sources.registry import Registry, SubjectVersion
@@ -121,10 +122,11 @@ def test_encoder_matches_golden_bytes(spark):
     assert v3["e4"] == framed(3, G4)
 
 
-def test_varint_extremes(spark):
+def test_varint_extremes():
+    import pyarrow as pa
     values = [0, -1, 1, 63, -64, 64, 2 ** 31, -(2 ** 63), 2 ** 63 - 1]
-    df = spark.createDataFrame([(v,) for v in values], "n bigint")
-    got = [bytes(r.b) for r in df.select(avro.long_bytes(F.col("n")).alias("b")).collect()]
+    schema = parse_record_schema(schema_text([{"name": "n", "type": "long"}]))
+    got = [bytes(b) for b in write_records([pa.array(values, type=pa.int64())], schema).to_pylist()]
     for v, b in zip(values, got):
         z = (v << 1) ^ (v >> 63)
         z &= (1 << 64) - 1

@@ -188,3 +188,142 @@ def as_text(col: pa.Array) -> pa.Array:
     if pa.types.is_binary(col.type):
         return pc.cast(col, pa.string(), safe=False)
     return pc.cast(col, pa.string())
+
+
+# ----------------------------------------------------------------- writing
+
+def _zigzag_varints(values: np.ndarray):
+    """Byte counts and bytes (rows x 10) of the zigzag varints of int64 values."""
+    v = values.astype(np.int64)
+    z = ((v << 1) ^ (v >> 63)).view(np.uint64)
+    counts = np.ones(len(z), dtype=np.int64)
+    rest = z >> np.uint64(7)
+    while rest.any():
+        counts += rest != 0
+        rest >>= np.uint64(7)
+    width = int(counts.max()) if len(z) else 1
+    out = np.zeros((len(z), width), dtype=np.uint8)
+    for i in range(width):
+        group = ((z >> np.uint64(7 * i)) & np.uint64(0x7F)).astype(np.uint8)
+        out[:, i] = np.where(i < counts - 1, group | 0x80, group)
+    return counts, out
+
+
+def _text_parts(col: pa.Array):
+    """Offsets-free view of a string or binary column: row starts, lengths
+    and the data buffer."""
+    if isinstance(col, pa.ChunkedArray):
+        col = col.combine_chunks()
+    large = pa.types.is_large_string(col.type) or pa.types.is_large_binary(col.type)
+    n = len(col)
+    buffers = col.buffers()
+    offsets = np.frombuffer(buffers[1], dtype=np.int64 if large else np.int32,
+                            count=n + 1 + col.offset)[col.offset:].astype(np.int64)
+    data = np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] is not None else np.zeros(0, np.uint8)
+    return offsets[:-1], offsets[1:] - offsets[:-1], data
+
+
+class _Segments:
+    """Pieces of every output row, written in order into one buffer."""
+
+    def __init__(self, n: int):
+        self.n = n
+        self.parts = []
+        self.total = np.zeros(n, dtype=np.int64)
+
+    def constant(self, raw: bytes, rows: np.ndarray | None = None):
+        present = np.ones(self.n, dtype=bool) if rows is None else rows
+        self.parts.append(("const", np.frombuffer(raw, dtype=np.uint8), present))
+        self.total += present * len(raw)
+
+    def varint(self, values: np.ndarray, rows: np.ndarray):
+        counts, data = _zigzag_varints(np.where(rows, values, 0))
+        counts = np.where(rows, counts, 0)
+        self.parts.append(("varint", (counts, data), rows))
+        self.total += counts
+
+    def raw(self, starts, lengths, data, rows):
+        lengths = np.where(rows, lengths, 0)
+        self.parts.append(("raw", (starts, lengths, data), rows))
+        self.total += lengths
+
+    def build(self) -> pa.Array:
+        offsets = np.zeros(self.n + 1, dtype=np.int64)
+        np.cumsum(self.total, out=offsets[1:])
+        out = np.zeros(int(offsets[-1]), dtype=np.uint8)
+        cursor = offsets[:-1].copy()
+        for kind, payload, rows in self.parts:
+            if kind == "const":
+                for j, b in enumerate(payload):
+                    out[cursor[rows] + j] = b
+                cursor += rows * len(payload)
+            elif kind == "varint":
+                counts, data = payload
+                for i in range(data.shape[1]):
+                    m = i < counts
+                    if not m.any():
+                        break
+                    out[cursor[m] + i] = data[m, i]
+                cursor += counts
+            else:
+                starts, lengths, data = payload
+                total = int(lengths.sum())
+                if total:
+                    ends = np.cumsum(lengths)
+                    within = np.arange(total, dtype=np.int64) - np.repeat(ends - lengths, lengths)
+                    out[np.repeat(cursor, lengths) + within] = data[np.repeat(starts, lengths) + within]
+                cursor += lengths
+        return pa.Array.from_buffers(pa.large_binary(), self.n,
+                                     [None, pa.py_buffer(offsets), pa.py_buffer(out)]).cast(pa.binary())
+
+
+def write_records(columns: list[pa.Array], schema: RecordSchema, header: bytes = b"",
+                  active: np.ndarray | None = None) -> pa.Array:
+    """Avro binary of one record per row, fields of ``schema`` taken from
+    ``columns`` in order, each value prefixed by ``header``.
+
+    Only ``active`` rows are written (all by default); the others are NULL.
+    A NULL in a nullable union writes the null branch; a NULL anywhere else
+    is an error, as the record could not be read back.
+    """
+    n = len(columns[0]) if columns else 0
+    active = np.ones(n, dtype=bool) if active is None else np.asarray(active, dtype=bool)
+    seg = _Segments(n)
+    if header:
+        seg.constant(header, active)
+    for field, col in zip(schema.fields, columns):
+        present = ~np.asarray(col.is_null(), dtype=bool) & active
+        if field.null_index is None:
+            if (active & ~present).any():
+                raise ValueError(f"field {field.name!r} is NULL but not nullable")
+            value_rows = present
+        else:
+            branch = np.where(present, 1 - field.null_index, field.null_index)
+            seg.varint(branch, active)
+            value_rows = present
+        kind = field.kind
+        if kind in ("long", "int"):
+            seg.varint(np.asarray(col.fill_null(0).cast(pa.int64())), value_rows)
+        elif kind in ("string", "bytes"):
+            if kind == "bytes" and pa.types.is_string(col.type):
+                col = col.cast(pa.binary())
+            starts, lengths, data = _text_parts(col)
+            seg.varint(lengths, value_rows)
+            seg.raw(starts, lengths, data, value_rows)
+        elif kind == "boolean":
+            flags = np.asarray(col.fill_null(False), dtype=bool)
+            seg.parts.append(("raw", (np.where(flags, 1, 0).astype(np.int64), value_rows.astype(np.int64),
+                                      np.array([0, 1], dtype=np.uint8)), value_rows))
+            seg.total += value_rows
+        elif kind in ("float", "double"):
+            dtype = np.float32 if kind == "float" else np.float64
+            raw = np.asarray(col.fill_null(0).cast(pa.float32() if kind == "float" else pa.float64()),
+                             dtype=dtype).view(np.uint8)
+            size = 4 if kind == "float" else 8
+            seg.raw(np.arange(n, dtype=np.int64) * size, np.full(n, size), raw, value_rows)
+        else:
+            raise ValueError(f"unsupported Avro type {kind!r}")
+    out = seg.build()
+    if active.all():
+        return out
+    return pc.if_else(pa.array(active), out, pa.scalar(None, pa.binary()))

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.operators.avro_arrow import Frames, as_text, read_records
+from tributary.operators.avro_arrow import Frames, as_text, read_records, write_records
 from tributary.sources.registry import DEFAULT_SUBJECT, RecordSchema, Registry
 
 HEADER_BYTES = 5
@@ -257,3 +257,38 @@ def _check_no_clash(keep: list[str], produced: list[str]) -> None:
 def decoded_only(decoded: DataFrame) -> DataFrame:
     """Rows of ``decode_resolved`` that decoded (reason NULL)."""
     return decoded.where(F.col("reason").isNull())
+
+
+# ----------------------------------------------------------------- encoding
+
+def encode_frames(rows: DataFrame, schema: RecordSchema, schema_id: int, keep: list[str],
+                  out_col: str = "value", when_col: str | None = None) -> DataFrame:
+    """Frame each row as ``0x00``, the 4-byte schema id, then the Avro binary
+    record of ``schema`` built from the row's like-named columns.
+
+    One ``mapInArrow`` pass with no shuffle; values are written column at a
+    time. With ``when_col``, only rows where that boolean column is true are
+    encoded and the others get a NULL value.
+    """
+    names = schema.names
+    held = [f"_keep_{i}" for i in range(len(keep))]
+    flag = [F.col(when_col).alias("_when")] if when_col else []
+    source = spread_for_cpu(rows.select(*[F.col(k).alias(h) for k, h in zip(keep, held)],
+                                        *flag, *names))
+    header = bytes([0]) + int(schema_id).to_bytes(4, "big")
+    out_schema = T.StructType([T.StructField(k, rows.schema[k].dataType) for k in keep]
+                              + [T.StructField(out_col, T.BinaryType())])
+    n_keep = len(keep)
+    first = n_keep + (1 if when_col else 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            active = None
+            if when_col:
+                active = np.asarray(batch.column(n_keep).fill_null(False), dtype=bool)
+            columns = [batch.column(first + i) for i in range(len(names))]
+            value = write_records(columns, schema, header, active)
+            arrays = [batch.column(i) for i in range(n_keep)] + [value]
+            yield pa.RecordBatch.from_arrays(arrays, names=keep + [out_col])
+
+    return source.mapInArrow(run, out_schema)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions import avro
 from tributary.functions.frames import body, framed_schema_id, magic_byte, schema_id
 from tributary.functions.timefn import epoch_millis, millis_to_instant, utc_day
 from tributary.operators import decode as dec
@@ -270,7 +269,7 @@ def typed_rows(routed: DataFrame, field_names: list[str]) -> DataFrame:
 # ------------------------------------------------------------- encoding
 
 def encode_events(events: DataFrame, registry: Registry, version: int | None = None,
-                  subject: str = DEFAULT_SUBJECT) -> DataFrame:
+                  subject: str = DEFAULT_SUBJECT, keep: list[str] | None = None) -> DataFrame:
     """``(event_id, value)``: each event row framed under a registered version.
 
     ``timestamp`` is taken from ``event_time`` in epoch milliseconds; fields
@@ -278,11 +277,11 @@ def encode_events(events: DataFrame, registry: Registry, version: int | None = N
     """
     entry = registry.latest(subject) if version is None else registry.version(version, subject)
     schema = registry.record_schema(entry.version, subject)
-    values = {c: F.col(c) for c in events.columns}
-    if "timestamp" not in values and "event_time" in values:
-        values["timestamp"] = epoch_millis("event_time")
-    return dec.spread_for_cpu(events).select(
-        "event_id", avro.framed_value(entry.schema_id, schema, values).alias("value"))
+    rows = events
+    if "timestamp" not in events.columns and "event_time" in events.columns:
+        rows = events.withColumn("timestamp", epoch_millis("event_time"))
+    keep = ["event_id"] if keep is None else keep
+    return dec.encode_frames(rows, schema, entry.schema_id, keep)
 
 
 def reencode_to_latest(log: DataFrame, registry: Registry,
@@ -292,17 +291,14 @@ def reencode_to_latest(log: DataFrame, registry: Registry,
     latest = registry.latest(subject)
     schema = registry.record_schema(None, subject)
     envelope = log.select("key", F.col("value").alias("raw_value"), "value", "topic",
-                          "partition", "offset", "timestamp", "timestampType")
+                          "partition", "offset", F.col("timestamp").alias("timestamp_msg"), "timestampType")
     keep = ["key", "raw_value", "topic", "partition", "offset", "timestamp_msg", "timestampType"]
-    decoded = dec.decode_resolved(envelope.withColumnRenamed("timestamp", "timestamp_msg"),
-                                  registry, subject=subject, keep=keep, on_error="mark")
-    values = {f.name: F.col(f.name) for f in schema.fields}
-    rewritten = avro.framed_value(latest.schema_id, schema, values)
-    return decoded.select(
-        "key",
-        F.when(F.col("reason").isNull(), rewritten).otherwise(F.col("raw_value")).alias("value"),
-        "topic", "partition", "offset",
-        F.col("timestamp_msg").alias("timestamp"), "timestampType")
+    decoded = dec.decode_resolved(envelope, registry, subject=subject, keep=keep, on_error="mark")
+    flagged = decoded.withColumn("_decoded", F.col("reason").isNull())
+    rewritten = dec.encode_frames(flagged, schema, latest.schema_id, keep, out_col="_new", when_col="_decoded")
+    return rewritten.select(
+        "key", F.coalesce(F.col("_new"), F.col("raw_value")).alias("value"),
+        "topic", "partition", "offset", F.col("timestamp_msg").alias("timestamp"), "timestampType")
 
 
 # ------------------------------------------------------------- time helpers
