@@ -171,3 +171,16 @@ def test_stringify_and_map_columns(spark):
     decoded = msg.decode_evolved(df, reg)
     pairs = {(r.field, r.text) for r in msg.stringify_record(decoded, reg.record_schema().names).collect()}
     assert ("timestamp", "1704067203000") in pairs and ("page", "/home") in pairs
+
+
+def test_results_do_not_depend_on_batch_size(spark, odd):
+    from tributary.plans import messages as jobs
+    key = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = sorted(map(tuple, jobs.decode_bad_records(spark, odd).collect()), key=repr)
+    typed = sorted(map(tuple, jobs.decode_evolved(spark, odd).collect()), key=repr)
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+        assert sorted(map(tuple, jobs.decode_bad_records(spark, odd).collect()), key=repr) == want
+        assert sorted(map(tuple, jobs.decode_evolved(spark, odd).collect()), key=repr) == typed
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", key)
