@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.timefn import epoch_millis
+from tributary.operators import logops, sketches
 from tributary.operators import messages as msg
-from tributary.sources import tables
+from tributary.plans.streams import log_stream
+from tributary.session import work_dir
+from tributary.sources import lake, tables
 from tributary.sources.registry import Registry, load_registry
+from tributary.streaming import jobs, runner
+from tributary.streaming.runner import CATCH_UP
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Registry]:
@@ -98,11 +103,6 @@ def decode_error_report(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     """Stream the log through the router: typed rows go to the events table,
     undecodable messages to the quarantine table, which is returned."""
-    from tributary.plans.streams import log_stream
-    from tributary.session import work_dir
-    from tributary.sources import lake
-    from tributary.streaming import jobs, runner
-    from tributary.streaming.runner import CATCH_UP
     registry = load_registry(tables.schema_versions(spark, root))
     run = work_dir(spark, "quarantine_bad_messages")
     typed = lake.ChangelogTable(spark, f"{run}/events")
@@ -118,12 +118,10 @@ def encode_messages(spark: SparkSession, root: str, version: int | None = None)
 
 
 def event_lag_stats(spark: SparkSession, root: str) -> DataFrame:
-    from tributary.operators import sketches
     return sketches.exact_lag_stats(decoded_lags(spark, root))
 
 
 def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    from tributary.operators import sketches
     return sketches.approx_lag_quantiles(decoded_lags(spark, root))
 
 
@@ -141,9 +139,6 @@ def decoded_lags(spark: SparkSession, root: str) -> DataFrame:
 def delete_tombstoned_events(spark: SparkSession, root: str) -> DataFrame:
     """Land the decoded events in a table, then delete in place, as one new
     table version, those whose key was later sent with no value."""
-    from tributary.operators import logops
-    from tributary.session import work_dir
-    from tributary.sources import lake
     log, _, registry = _inputs(spark, root)
     run = work_dir(spark, "delete_tombstoned_events")
     table = lake.SnapshotTable(spark, f"{run}/events", logops.DECODED_EVENT_SCHEMA)

@@ -16,7 +16,6 @@ from tributary.sources import lake, tables
 from tributary.sources.registry import load_registry
 from tributary.sources.tables import ENVELOPE_SCHEMA
 from tributary.streaming import jobs, runner
-from tributary.streaming.log import read_log_stream
 from tributary.streaming.runner import CATCH_UP
 
 

@@ -30,7 +30,8 @@ from tributary.sources import lake
 from tributary.sources.registry import DEFAULT_SUBJECT, Registry
 from tributary.sources.tables import CLICK_TABLE_SCHEMA, ENVELOPE_SCHEMA
 from tributary.streaming import runner
-from tributary.streaming.runner import CATCH_UP, CONTINUOUS
+from tributary.streaming.log import after_start, read_log_stream, start_offsets
+from tributary.streaming.runner import CONTINUOUS
 
 WATERMARK_DELAY = "5 seconds"
 CLICK_COLUMNS = [f.name for f in CLICK_TABLE_SCHEMA.fields]
@@ -329,7 +330,6 @@ def latest_log_stream(spark: SparkSession, log_path: str, checkpoint: str, *, gl
     The start offsets are recorded beside ``checkpoint`` the first time and
     reused on every restart, never recomputed from the log's current end.
     """
-    from tributary.streaming.log import after_start, read_log_stream, start_offsets
     starts = start_offsets(spark, log_path, start_record(checkpoint), glob=glob)
     return after_start(read_log_stream(spark, log_path, glob=glob,
                                        max_files_per_trigger=max_files_per_trigger), starts)
