@@ -294,3 +294,22 @@ def test_text_validation_rejects(spark, odd):
     valid = quality.valid_text_events(classified).count()
     assert valid + len(rejects) == len(brute.load(odd, "click_events_text"))
     assert {r.reject_column for r in rejects} <= {"event_id", "user", "action", "timestamp"}
+
+
+def test_segments_and_anomalies(spark, sf001):
+    rows = brute.load(sf001, "click_history")
+    users = {r["user"] for r in rows}
+    seg = history.user_segments(spark, sf001).collect()
+    assert {r.user for r in seg} == users and len(seg) == len(users)
+    assert all(0 <= r.segment < 4 and r.distance >= 0 for r in seg)
+    per_user = Counter(r["user"] for r in rows)
+    assert all(r.events == per_user[r.user] for r in seg)
+    again = {r.user: r.segment for r in history.user_segments(spark, sf001).collect()}
+    assert again == {r.user: r.segment for r in seg}
+
+    hours = Counter(utc(r["event_time"]).replace(minute=0, second=0, microsecond=0) for r in rows)
+    flags = history.traffic_anomalies(spark, sf001).collect()
+    assert {naive(r.hour): r.events for r in flags} == {naive(h): n for h, n in hours.items()}
+    for r in flags:
+        assert r.hour_of_day == naive(r.hour).hour
+        assert r.is_anomaly == (abs(r.z_score) > 3.5)
