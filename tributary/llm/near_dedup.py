@@ -148,7 +148,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").toDF("u", "v")
 
 
-RARITY_BITS = 16
+RARITY_BITS = 18
 
 
 def _rare_shingles(texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
@@ -165,7 +165,7 @@ def _rare_shingles(texts: DataFrame, shingle: int, threshold: float) -> DataFram
         cell = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
 
-    # At most 2^16 counts, whatever the input: shingles are counted by the first bits of their hash.
+    # At most 2^18 counts, whatever the input: shingles are counted by the first bits of their hash.
     counts = (texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
               .toPandas())
     common = np.zeros(1 << RARITY_BITS, np.int64)
