@@ -75,8 +75,7 @@ def registry(root: str, subject: str = "clickstream-value"):
     parsed = {}
     for sid, text in writers.items():
         spec = json.loads(text)
-        if isinstance(spec, dict) and spec.get("type") == "record":
-            parsed[sid] = spec["fields"]
+        parsed[sid] = spec["fields"] if isinstance(spec, dict) and spec.get("type") == "record" else None
     return latest, parsed
 
 
@@ -96,7 +95,8 @@ def resolve(root: str):
         elif int.from_bytes(v[1:5], "big") not in writers:
             out[key] = ("unknown_schema", None)
         else:
-            rec = read_record(v, 5, writers[int.from_bytes(v[1:5], "big")])
+            fields = writers[int.from_bytes(v[1:5], "big")]
+            rec = None if fields is None else read_record(v, 5, fields)
             if rec is None:
                 out[key] = ("bad_body", None)
             else:

@@ -155,8 +155,8 @@ def test_decode_inverts_encode(spark, rows):
         F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
         F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
     decoded = dec.decode_resolved(encoded, reg, keep=["offset"])
-    got = sorted(tuple(r)[2:-1] for r in decoded.collect())
-    assert got == sorted(rows)
+    got = sorted((tuple(r)[2:-1] for r in decoded.collect()), key=repr)
+    assert got == sorted(rows, key=repr)
     lenient = dec.decode_lenient_columns(encoded, reg.record_schema(), keep=["offset"])
     assert lenient.where(F.col("decode_error").isNull()).count() == len(rows)
 
@@ -184,3 +184,27 @@ def test_results_do_not_depend_on_batch_size(spark, odd):
         assert sorted(map(tuple, jobs.decode_evolved(spark, odd).collect()), key=repr) == typed
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", key)
+
+
+def test_length_near_the_largest_integer_is_a_bad_body(spark):
+    reg = registry(latest=3)
+    huge = bytes([0, 0, 0, 0, 3]) + b"\xfe" + b"\xff" * 8 + b"\x01"  # a text length of 2^63 - 1
+    log = log_frame(spark, [huge])
+    assert dec.decode_resolved(log, reg, keep=[], on_error="mark").first().reason == "bad_body"
+    assert dec.decode_lenient_columns(log, reg.record_schema(), keep=[]).first().decode_error == "decode_failed"
+
+
+def test_schemas_that_are_no_flat_record_only_fail_their_own_messages(spark):
+    nested = schema_text([{"name": "tags", "type": {"type": "array", "items": "string"}}])
+    reg = Registry(registry(latest=3).rows + (SubjectVersion("other-value", 1, 4, '"string"'),
+                                              SubjectVersion("tags-value", 1, 5, nested)))
+    log = log_frame(spark, [framed(2, G1), framed(4, G1), framed(5, G1), framed(6, G1)])
+    got = {r.offset: r.reason for r in dec.decode_resolved(log, reg, keep=["offset"], on_error="mark").collect()}
+    assert got == {0: None, 1: "bad_body", 2: "bad_body", 3: "unknown_schema"}
+
+
+def test_typed_decoders_fail_on_bad_bodies_by_default(spark):
+    log = log_frame(spark, [framed(3, G1)[:-3]])
+    for decode in (msg.decode_typed, msg.decode_evolved):
+        with pytest.raises(Exception, match="undecodable message"):
+            decode(log, registry(latest=3)).collect()

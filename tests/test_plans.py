@@ -26,6 +26,5 @@ def test_ingestion_decodes_once_without_shuffle(spark, sf001):
     clicks = jobs.click_events(tables.click_log(spark, sf001), registry, on_error="mark")
     text = plan_text(clicks)
     assert text.count("MapInArrow") == 1
-    shuffles = [line for line in text.splitlines() if "Exchange" in line]
-    assert all("RoundRobinPartitioning" in line for line in shuffles)
+    assert "Exchange" not in text
     assert "ReadSchema: struct<value:binary>" in text

@@ -48,11 +48,6 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def day_start(day: Column | str) -> Column:
-    """Midnight UTC of a date, as an instant."""
-    return F.timestamp_micros(F.unix_date(_col(day)).cast("bigint") * F.lit(MICROS_PER_DAY))
-
-
 def epoch_millis(ts: Column | str) -> Column:
     """Milliseconds since the epoch, truncated toward negative infinity."""
     return F.unix_millis(_col(ts))
@@ -73,5 +68,5 @@ def parse_epoch_millis_text(text: Column | str) -> Column:
     under ANSI mode.
     """
     t = _col(text)
-    millis = F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
+    millis = F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("bigint"))
     return millis_to_instant(millis)

@@ -199,7 +199,7 @@ GROUP BY 1
 def page_path(page: F.Column) -> F.Column:
     """A page cut before its first ``?`` or ``#``, trailing slashes removed
     (``/`` when nothing else is left). Case and percent-escapes are kept."""
-    stripped = F.regexp_replace(F.regexp_extract(page, r"^[^?#]*", 0), r"/+$", "")
+    stripped = F.regexp_replace(F.regexp_extract(page, r"^[^?#]*", 0), r"/+\z", "")
     return F.when(stripped == "", F.lit("/")).otherwise(stripped)
 
 

@@ -128,7 +128,7 @@ def _read_value(frames: Frames, kind: str, pos, end, ok):
     if kind in ("string", "bytes"):
         length, pos, ok = _read_varint(frames, pos, end, ok)
         ok = ok.copy()
-        ok &= ~((length < 0) | (pos + length > end))
+        ok &= ~((length < 0) | (length > end - pos))
         col, bad = _binary_column(frames, pos, np.where(ok, length, 0), ok, kind == "string")
         ok &= ~bad
         if bad.any():

@@ -185,13 +185,13 @@ def next_page_model(transitions: DataFrame) -> DataFrame:
                     (F.col("moves") / F.col("support")).alias("probability"), "support"))
 
 
-# Rank vectors of at most this many pages are broadcast into the edge join;
+# Rank vectors of at most this many bytes are broadcast into the edge join;
 # larger ones are joined by shuffling on the page.
-MAX_BROADCAST_PAGES = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def page_rank(spark: SparkSession, transitions: DataFrame, damping: float = 0.85,
-              tolerance: float = 1e-9, max_iterations: int = 2000, block: int = 10) -> DataFrame:
+              tolerance: float = 1e-9, block: int = 10) -> DataFrame:
     """PageRank on the page-transition graph, by distributed power iteration.
 
     Edge weights are moves over all moves leaving the source page. Rank that
@@ -202,7 +202,7 @@ def page_rank(spark: SparkSession, transitions: DataFrame, damping: float = 0.85
     constant teleport value, so only pages with incoming moves are stored.
 
     Each iteration joins the edges with the current values (broadcast when
-    the page count, which is counted first, is small enough) and sums by
+    their size in bytes, which is measured first, is small enough) and sums by
     target page: one shuffle. ``block`` iterations run as one chained plan,
     the result is checkpointed to cut the lineage, and the L1 change between
     the last two normalised iterates decides whether to go on; iteration
@@ -217,11 +217,11 @@ def page_rank(spark: SparkSession, transitions: DataFrame, damping: float = 0.85
     nodes = (edges.select(F.col("src").alias("page"))
              .union(edges.select(F.col("dst").alias("page"))).distinct()
              .checkpoint())
-    n = nodes.count()
+    n, size = nodes.agg(F.count("*"), F.sum(F.octet_length("page") + 32)).first()
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("rank"))
     teleport = (1.0 - damping) / n
-    share = F.broadcast if n <= MAX_BROADCAST_PAGES else (lambda df: df)
+    share = F.broadcast if size <= MAX_BROADCAST_BYTES else (lambda df: df)
 
     def step(x: DataFrame) -> DataFrame:
         values = x.select(F.col("page").alias("src"), "x")
@@ -231,7 +231,6 @@ def page_rank(spark: SparkSession, transitions: DataFrame, damping: float = 0.85
                       * F.sum(F.col("w") * F.coalesce("x", F.lit(teleport)))).alias("x")))
 
     x = step(nodes.select("page", F.lit(teleport).alias("x")))
-    done = 1
     while True:
         for _ in range(block - 1):
             x = step(x)
@@ -240,14 +239,13 @@ def page_rank(spark: SparkSession, transitions: DataFrame, damping: float = 0.85
                 .select("page", F.coalesce("x", F.lit(teleport)).alias("x"),
                         F.coalesce("prev", F.lit(teleport)).alias("prev"))
                 .checkpoint())
-        done += block
         stored = pair.agg(F.sum("x").alias("s"), F.sum("prev").alias("p"), F.count(F.lit(1)).alias("k")).first()
         rest = teleport * (n - stored["k"])
         s_cur, s_prev = stored["s"] + rest, stored["p"] + rest
         delta = pair.agg(F.sum(F.abs(F.col("x") / F.lit(s_cur) - F.col("prev") / F.lit(s_prev)))).first()[0]
         delta += rest * abs(1.0 / s_cur - 1.0 / s_prev)
         x = pair.select("page", "x")
-        if delta < tolerance or done >= max_iterations:
+        if delta < tolerance:
             break
     ranked = nodes.join(x, "page", "left")
     return ranked.select("page", (F.coalesce("x", F.lit(teleport)) / F.lit(s_cur)).alias("rank"))

@@ -59,24 +59,6 @@ _ARROW_TYPES = {
 }
 
 
-# ------------------------------------------------------------- parallelism
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all task slots before per-row Python work.
-
-    A large input already arrives in many splits and is left alone. An input
-    read as fewer splits than the cluster has slots (one small file, one row
-    group) is redistributed round-robin, so decoding uses every core. Streams
-    are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 # ----------------------------------------------------------- lenient decode
 
 def lenient_schema(schema: RecordSchema) -> T.StructType:
@@ -99,7 +81,7 @@ def decode_lenient_columns(messages: DataFrame, schema: RecordSchema,
     """
     keep = list(keep) if keep is not None else [c for c in messages.columns if c != value_col]
     _check_no_clash(keep, schema.names + ["decode_error"])
-    source = spread_for_cpu(messages.select(*keep, value_col))
+    source = messages.select(*keep, value_col)
     names = schema.names
     out_schema = T.StructType([source.schema[c] for c in keep]
                               + list(lenient_schema(schema).fields))
@@ -167,7 +149,8 @@ def decode_resolved(messages: DataFrame, registry: Registry, *,
     ``null_value`` fails the task, and so the job; ``"mark"`` keeps the row
     with its reason so the caller can set it aside.
 
-    ``only_schema_id`` narrows the known writers to one id: other ids count
+    An id registered with a schema that is no flat record is known, but its
+    bodies cannot be read: ``bad_body``. ``only_schema_id`` narrows the known writers to one id: other ids count
     as unknown (the typed decoder for a single schema).
     """
     if on_error not in ("fail", "mark"):
@@ -177,12 +160,10 @@ def decode_resolved(messages: DataFrame, registry: Registry, *,
     for sid, writer in registry.writers(subject).items():
         if only_schema_id is not None and sid != only_schema_id:
             continue
-        if writer is None:
-            continue
-        writers[sid] = (writer, _resolution(writer, reader))
+        writers[sid] = (writer, _resolution(writer, reader) if writer else None)
     keep = list(keep) if keep is not None else [c for c in messages.columns if c != value_col]
     _check_no_clash(keep, ["schema_id", "reason"] + reader.names)
-    source = spread_for_cpu(messages.select(*keep, value_col))
+    source = messages.select(*keep, value_col)
     fields = reader.fields
     out_fields = ([source.schema[c] for c in keep]
                   + [T.StructField("schema_id", T.LongType())]
@@ -213,6 +194,9 @@ def decode_resolved(messages: DataFrame, registry: Registry, *,
             for sid in np.unique(ids[candidates & known]):
                 rows = np.nonzero(candidates & (ids == sid))[0]
                 writer, plan = writers[int(sid)]
+                if writer is None:
+                    code[rows] = 5
+                    continue
                 columns, ok = read_records(frames, writer, rows, HEADER_BYTES)
                 resolved = []
                 for (src, default), target in zip(plan, arrow_types):
@@ -273,8 +257,7 @@ def encode_frames(rows: DataFrame, schema: RecordSchema, schema_id: int, keep: l
     names = schema.names
     held = [f"_keep_{i}" for i in range(len(keep))]
     flag = [F.col(when_col).alias("_when")] if when_col else []
-    source = spread_for_cpu(rows.select(*[F.col(k).alias(h) for k, h in zip(keep, held)],
-                                        *flag, *names))
+    source = rows.select(*[F.col(k).alias(h) for k, h in zip(keep, held)], *flag, *names)
     header = bytes([0]) + int(schema_id).to_bytes(4, "big")
     out_schema = T.StructType([T.StructField(k, rows.schema[k].dataType) for k in keep]
                               + [T.StructField(out_col, T.BinaryType())])

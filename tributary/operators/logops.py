@@ -24,18 +24,19 @@ from tributary.sources.registry import DEFAULT_SUBJECT, Registry
 ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 TOPIC_PARTITION = ["topic", "partition"]
 
-# A per-partition summary beyond this many rows is not broadcast; the join
+# A per-partition summary beyond this many bytes is not broadcast; the join
 # then falls back to a shuffle join, which AQE may still convert or split.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its rows, as text, take at most ``max_bytes``.
 
-    The frame is persisted first, so counting it does not compute it twice.
+    The frame is persisted first, so measuring it does not compute it twice.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    if size <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -39,10 +39,10 @@ def write_partitioned_by_day(events: DataFrame, path: str) -> None:
     only the days present in ``events`` (dynamic partition overwrite).
 
     Rows are clustered by day before the write so each task writes few
-    folders, and each day's rows are spread over several tasks.
+    folders; Spark splits a large day over as many tasks as its bytes need.
     """
     (events.withColumn("event_date", utc_day("event_time"))
-     .repartition("event_date", F.pmod(F.xxhash64("event_id"), F.lit(8)))
+     .hint("rebalance", "event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
 

@@ -155,7 +155,7 @@ def map_to_columns(events: DataFrame, registry: Registry, map_col: str = "event"
 
 
 def decode_typed(log: DataFrame, registry: Registry, schema_id_value: int = 3,
-                 on_error: str = "mark", subject: str = DEFAULT_SUBJECT) -> DataFrame:
+                 on_error: str = "fail", subject: str = DEFAULT_SUBJECT) -> DataFrame:
     """Typed rows of the messages framed with one schema id.
 
     Messages with another id are filtered out in the JVM before any body is
@@ -174,7 +174,7 @@ def decode_typed(log: DataFrame, registry: Registry, schema_id_value: int = 3,
 
 
 def decode_evolved(log: DataFrame, registry: Registry, reader_version: int | None = None,
-                   on_error: str = "mark", subject: str = DEFAULT_SUBJECT,
+                   on_error: str = "fail", subject: str = DEFAULT_SUBJECT,
                    keep: list[str] | None = None) -> DataFrame:
     """Messages of any registered writer version in one reader shape.
 
@@ -299,11 +299,3 @@ def reencode_to_latest(log: DataFrame, registry: Registry,
     return rewritten.select(
         "key", F.coalesce(F.col("_new"), F.col("raw_value")).alias("value"),
         "topic", "partition", "offset", F.col("timestamp_msg").alias("timestamp"), "timestampType")
-
-
-# ------------------------------------------------------------- time helpers
-
-def with_event_time(decoded: DataFrame, millis_col: str = "timestamp",
-                    out_col: str = "event_time") -> DataFrame:
-    """Add the instant of a record's epoch-millisecond field (NULL out of range)."""
-    return decoded.withColumn(out_col, millis_to_instant(F.col(millis_col)))

@@ -53,12 +53,12 @@ def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str],
 def running_max(df: DataFrame, key: str, order: list[str], value: str, out: str,
                 bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Add ``out``: the greatest non-NULL ``value`` over the key's rows up to
-    and including this one in ``order``. ``df`` may already carry the
+    this one in ``order``, itself and rows tied with it included. ``df`` may already carry the
     bucket column from ``with_previous``."""
     time_col = order[0]
     b = df if BUCKET in df.columns else df.withColumn(BUCKET, floor_micros(time_col, bucket_micros))
     w = (Window.partitionBy(key, BUCKET).orderBy(*_order_exprs(order))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     within = b.withColumn("_in_max", F.max(value).over(w))
     per_bucket = b.groupBy(key, BUCKET).agg(F.max(value).alias("_bucket_max"))
     before = (Window.partitionBy(key).orderBy(BUCKET)

@@ -31,7 +31,7 @@ from tributary.operators.logops import broadcast_if_small
 
 # log2 of the HyperLogLog register count: 2^12 registers give a standard
 # error of about 1.6%, so estimates stay within 5% of the exact count.
-HLL_LG_K = 12
+HLL_LG_K = 14
 
 
 def approx_distinct_per_group(df: DataFrame, group_cols: list[str], value_col: str,

@@ -128,6 +128,7 @@ class SnapshotTable:
         self.spark = spark
         self.base = base.rstrip("/")
         self.schema = schema
+        self._based_on: int | None = None
 
     @property
     def log_dir(self) -> str:
@@ -143,14 +144,20 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         head = self.current()
+        self._based_on = -1 if head is None else head[0]
         if head is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(head[1]["data"])
 
     def commit(self, df: DataFrame, meta: dict | None = None, files: int | None = None) -> int:
-        """Write ``df`` as the next version and publish it. Returns its number."""
+        """Write ``df`` as the next version and publish it. Returns its number.
+
+        Refused if the table has moved on since this writer last read it.
+        """
         head = self.current()
         version = 0 if head is None else head[0] + 1
+        if self._based_on is not None and self._based_on != version - 1:
+            raise RuntimeError(f"{self.base} has version {version - 1}, but this change is based on {self._based_on}")
         folder = new_folder(self.base, f"v{version:06d}-")
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if files is not None:
@@ -159,6 +166,7 @@ class SnapshotTable:
         entry = dict(meta or {})
         entry["data"] = folder
         create_text(self.spark, f"{self.log_dir}/{version:020d}.json", json.dumps(entry))
+        self._based_on = version
         return version
 
     def history(self) -> list[dict]:

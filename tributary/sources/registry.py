@@ -159,8 +159,14 @@ class Registry:
         return {sid: r.schema_json for sid, r in chosen.items()}
 
     def writers(self, subject: str = DEFAULT_SUBJECT) -> dict[int, RecordSchema | None]:
-        """Parsed writer schema per id; ``None`` for ids whose schema is not a record."""
-        return {sid: parse_record_schema(text) for sid, text in self.schema_by_id(subject).items()}
+        """Parsed writer schema per id; ``None`` for ids whose schema is no flat record."""
+        parsed: dict[int, RecordSchema | None] = {}
+        for sid, text in self.schema_by_id(subject).items():
+            try:
+                parsed[sid] = parse_record_schema(text)
+            except (ValueError, KeyError):
+                parsed[sid] = None
+        return parsed
 
 
 def checked_registry(registry: DataFrame) -> DataFrame:

@@ -112,6 +112,9 @@ class ClickTable:
     def read(self) -> DataFrame:
         if not lake.path_exists(self.spark, f"{self.path}/_spark_metadata"):
             return self.spark.createDataFrame([], CLICK_TABLE_SCHEMA)
+        if self.name:
+            self.spark.catalog.refreshTable(self.name)  # the session may still list the files of an earlier read
+            return self.spark.table(self.name)
         return self.spark.read.schema(CLICK_TABLE_SCHEMA).parquet(self.path)
 
 

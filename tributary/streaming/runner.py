@@ -25,12 +25,15 @@ DEFAULT_INTERVAL = "10 seconds"
 def check_sink_checkpoint(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
     """Refuse a fresh checkpoint on a sink that already holds committed batches.
 
+    A checkpoint that has planned a batch but not committed it is not fresh:
+    that is a query stopped after it wrote its data, and it may go on.
+
     The file sink would treat the new query's early batch ids as already
     committed and skip their rows without an error.
     """
     sink_log = lake.list_names(spark, f"{sink_path}/_spark_metadata")
-    commits = lake.list_names(spark, f"{checkpoint}/commits")
-    if sink_log and not commits:
+    planned = lake.list_names(spark, f"{checkpoint}/offsets")
+    if sink_log and not planned:
         raise RuntimeError(
             f"{sink_path} already has committed micro-batches but {checkpoint} has no progress; "
             "use the checkpoint that wrote the table, or recreate table and checkpoint together")
