@@ -25,7 +25,7 @@ from tributary.llm.work import table
 LENGTHS = (1, 2, 3, 4)
 BUCKET_BITS = 16
 LANDMARKS = 128
-FIT_ROWS = 2_000
+FIT_ROWS = 500
 RIDGE = 1e-2
 SHARPNESS = 6.0
 FOLDS, HELD_OUT = 4, 2

@@ -24,7 +24,7 @@ from tributary.llm.work import saved, table
 
 GOOD, POOR, SILENT = 1, 0, 2
 SHAPES = 1024
-MAX_ROWS = 20_000
+MAX_ROWS = 5_000
 
 
 def labellers() -> dict[str, Column]:

@@ -7,8 +7,8 @@ pair. So an insult together with the name of a group can count for more than
 the two do apart, which additive weights cannot say.
 
 Fitting takes at most ``max_rows`` labelled documents, chosen by a hash of
-their id. Terms are kept as full 64-bit hashes. Two passes over the sample
-find the terms worth a weight; the fit itself is small and runs in numpy.
+their id. Terms are kept as full 64-bit hashes. Counts over the sample find the terms
+worth a weight; only those reach the driver, where numpy fits the model.
 Scoring reads every whole text once, without a shuffle.
 """
 
@@ -64,7 +64,7 @@ class TermIndex:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         found = np.minimum(np.searchsorted(self.sorted, hashes[near]), len(self.sorted) - 1)
         hit = self.sorted[found] == hashes[near]
-        keys = np.unique(rows[near][hit] * len(self.terms) + self.order[found[hit]])
+        keys = np.unique(rows[near[hit]] * len(self.terms) + self.order[found[hit]])
         return keys // len(self.terms), keys % len(self.terms)
 
 
@@ -141,8 +141,8 @@ def _common_terms(sample: DataFrame, least: int) -> np.ndarray:
     return top["term"].to_numpy(np.int64).view(np.uint64)
 
 
-def _sample_pairs(sample: DataFrame, index: TermIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (row, term) pairs of the whole sample, and its labels."""
+def _with_terms(sample: DataFrame, index: TermIndex) -> DataFrame:
+    """``key, label, terms``: positions of each text's known terms, as 16-bit integers."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,12 +154,45 @@ def _sample_pairs(sample: DataFrame, index: TermIndex) -> tuple[np.ndarray, np.n
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), pa.array(out, pa.binary())],
                                              ["key", "label", "terms"])
 
-    found = (sample.select("key", "label", "text").mapInArrow(find, "key long, label int, terms binary")
-             .toPandas().sort_values(["key", "terms"], kind="stable"))
+    return sample.select("key", "label", "text").mapInArrow(find, "key long, label int, terms binary")
+
+
+def _term_counts(sample: DataFrame, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """In how many texts each term occurs, and in how many labelled 1."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, n_terms), np.int64)
+        for batch in batches:
+            for label, terms in zip(batch.column("label").to_pylist(), batch.column("terms")):
+                seen[label, np.frombuffer(terms.as_buffer(), np.uint16)] += 1
+        at = np.flatnonzero(seen.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(x[at]) for x in seen)], ["term", "clean", "toxic"])
+
+    sums = (sample.select("label", "terms").mapInArrow(count, "term long, clean long, toxic long")
+            .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
+    seen, hits = np.zeros(n_terms), np.zeros(n_terms)
+    hits[sums["term"]] = sums["toxic"]
+    seen[sums["term"]] = sums["toxic"] + sums["clean"]
+    return seen, hits
+
+
+def _chosen_pairs(sample: DataFrame, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (row, term) pairs of the terms with a ``place``, and the labels of all rows."""
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for terms in batch.column("terms"):
+                found = place[np.frombuffer(terms.as_buffer(), np.uint16)]
+                out.append(found[found >= 0].astype(np.uint16).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), pa.array(out, pa.binary())],
+                                             ["key", "label", "terms"])
+
+    found = (sample.mapInArrow(narrow, "key long, label int, terms binary").toPandas()
+             .sort_values(["key", "terms"], kind="stable"))
     lists = [np.frombuffer(t, np.uint16) for t in found["terms"]]
-    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists]) if lists else np.zeros(0, np.int64)
-    terms = np.concatenate(lists).astype(np.int64) if lists else np.zeros(0, np.int64)
-    return rows, terms, found["label"].to_numpy(np.float32)
+    rows = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists]) if lists else np.zeros(0, np.int32)
+    return rows, np.concatenate([np.zeros(0, np.uint16), *lists]), found["label"].to_numpy(np.float32)
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> tuple[TermIndex, FactorizationMachine]:
@@ -174,18 +207,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> tuple[T
               .withColumn("key", F.xxhash64("doc_id")).orderBy("key").limit(max_rows))
     sample = saved(docs.select("doc_id", "text").join(chosen, "doc_id"), "toxicity-sample")
     candidates = _common_terms(sample, least=2)
-    rows, terms, y = _sample_pairs(sample, TermIndex(candidates))
-    n, toxic = max(len(y), 1), max(float(y.sum()), 1)
-    seen = np.bincount(terms, minlength=len(candidates))
-    hits = np.bincount(terms, y[rows] if len(rows) else None, len(candidates))
+    sample = saved(_with_terms(sample, TermIndex(candidates)), "toxicity-terms")
+    n, toxic = (max(int(x or 0), 1) for x in sample.agg(F.count("*"), F.sum("label")).first())
+    seen, hits = _term_counts(sample, len(candidates))
     expected = seen * toxic / n
     gain = (hits - expected) ** 2 / np.maximum(expected * (1 - seen / (n + 1)), 0.5)
     best = np.argsort(-gain, kind="stable")[:TERMS]
-    place = np.full(len(candidates), -1)
+    place = np.full(len(candidates), -1, np.int32)
     place[best] = np.arange(len(best))
-    keep = place[terms] >= 0 if len(terms) else np.zeros(0, bool)
-    model = fit_machine(rows[keep], place[terms[keep]], y, len(best))
-    return TermIndex(candidates[best]), model
+    return TermIndex(candidates[best]), fit_machine(*_chosen_pairs(sample, place), len(best))
 
 
 def score(docs: DataFrame, index: TermIndex, model: FactorizationMachine, column: str = "score") -> DataFrame:
