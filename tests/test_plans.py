@@ -3,7 +3,7 @@ ingestion adds no shuffle beyond spreading a single-split input."""
 
 from __future__ import annotations
 
-from tributary.plans import metrics
+from tributary.plans import logs, metrics
 from tributary.sources import tables
 from tributary.sources.registry import load_registry
 from tributary.streaming import jobs
@@ -28,3 +28,13 @@ def test_ingestion_decodes_once_without_shuffle(spark, sf001):
     assert text.count("MapInArrow") == 1
     assert "Exchange" not in text
     assert "ReadSchema: struct<value:binary>" in text
+
+
+def test_start_positions_are_pushed_to_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        for job in (logs.replay_from_time, logs.resume_from_commits):
+            text = plan_text(job(spark, sf001))
+            assert "GreaterThanOrEqual(offset" in text and "Join" not in text
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")

@@ -11,8 +11,11 @@ from tributary.functions.timefn import parse_epoch_millis_text
 from tributary.operators.analytics import page_path
 from tributary.operators.sequences import running_max
 from tributary.session import work_dir
+from tributary.sources import tables
 from tributary.sources.lake import SnapshotTable
+from tributary.sources.registry import load_registry
 from tributary.streaming import runner
+from tributary.streaming.log import append_events
 
 
 def test_text_patterns_end_at_the_end_of_the_text(spark):
@@ -56,3 +59,16 @@ def test_a_stale_writer_is_refused(spark):
     with pytest.raises(RuntimeError):
         other.commit(spark.range(3))
     assert one.read().count() == 2
+
+
+def test_publishing_twice_repeats_no_offset(spark, sf0001):
+    registry = load_registry(tables.schema_versions(spark, sf0001))
+    events = tables.click_history(spark, sf0001)
+    log = work_dir(spark, "publish-test")
+    append_events(events, registry, log)
+    first = spark.read.parquet(log).groupBy("partition").agg(F.max("offset").alias("end")).collect()
+    append_events(events, registry, log)
+    rows = spark.read.parquet(log)
+    assert rows.count() == 2 * events.count() == rows.select("partition", "offset").distinct().count()
+    for r in first:
+        assert rows.where((F.col("partition") == r["partition"]) & (F.col("offset") > r["end"])).count() > 0

@@ -4,12 +4,15 @@ A topic has few partitions, so anything keyed by ``(topic, partition)`` alone
 is a hot key by construction: a third of the log sits in each partition of
 a three-partition topic. Per-partition results are therefore always built
 from map-side partial aggregates, and per-partition positions (start offsets,
-committed positions) are joined back to the log as a broadcast, after their
-row count is checked, rather than by shuffling the log on the partition.
+committed positions) become a filter on the log, which its Parquet files can
+be pruned by, rather than a shuffle on the partition.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -151,6 +154,26 @@ WHERE c.committed_offset IS NULL OR l."offset" >= c.committed_offset
 
 # ------------------------------------------------------- consumer groups
 
+# Positions of more topic partitions than this are joined instead: a filter
+# with a term for each would take longer to plan than it saves.
+MAX_LITERAL_POSITIONS = 100
+
+
+def from_positions(log: DataFrame, positions: DataFrame, others: bool) -> DataFrame:
+    """Messages at or after the ``start`` of their topic partition; ``others``
+    keeps partitions without a position whole, else they are left out."""
+    positions = positions.select(*TOPIC_PARTITION, F.col("start").alias("_start")).where("_start is not null")
+    known = positions.limit(MAX_LITERAL_POSITIONS + 1).collect()
+    if len(known) > MAX_LITERAL_POSITIONS:
+        joined = log.join(broadcast_if_small(positions), TOPIC_PARTITION, "left" if others else "inner")
+        return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).select(*log.columns)
+    places = [(F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) for r in known]
+    keep = reduce(or_, [p & (F.col("offset") >= r["_start"]) for p, r in zip(places, known)], F.lit(False))
+    if others:
+        keep = keep | ~reduce(or_, places, F.lit(False)) | F.col("topic").isNull() | F.col("partition").isNull()
+    return log.where(keep)
+
+
 def current_positions(commits: DataFrame) -> DataFrame:
     """Each group's latest commit per topic partition (ties: higher offset)."""
     latest = F.max(F.struct("committed_at", "committed_offset"))
@@ -192,24 +215,18 @@ def offset_rewinds(commits: DataFrame) -> DataFrame:
 def resume_from_commits(log: DataFrame, commits: DataFrame, group: str = "clicks-ingest") -> DataFrame:
     """Messages at or after the group's current position in each partition;
     a partition the group never committed is read from its start."""
-    positions = broadcast_if_small(
-        current_positions(commits.where(F.col("group_id") == group))
-        .select(*TOPIC_PARTITION, F.col("committed_offset").alias("_from")))
-    return (log.join(positions, TOPIC_PARTITION, "left")
-            .where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from")))
-            .select("topic", "partition", "offset", "key", "value", "timestamp"))
+    positions = (current_positions(commits.where(F.col("group_id") == group))
+                 .withColumnRenamed("committed_offset", "start"))
+    return from_positions(log, positions, others=True).select(
+        "topic", "partition", "offset", "key", "value", "timestamp")
 
 
 def replay_from_time(log: DataFrame, start: str | F.Column) -> DataFrame:
     """Messages from each partition's first offset stamped at or after
     ``start``, later ones included whatever their timestamps."""
     t = F.lit(start).cast("timestamp") if isinstance(start, str) else start
-    starts = broadcast_if_small(
-        log.where(F.col("timestamp") >= t).groupBy(*TOPIC_PARTITION)
-        .agg(F.min("offset").alias("_from")))
-    return (log.join(starts, TOPIC_PARTITION, "inner")
-            .where(F.col("offset") >= F.col("_from"))
-            .select(*ENVELOPE))
+    starts = log.where(F.col("timestamp") >= t).groupBy(*TOPIC_PARTITION).agg(F.min("offset").alias("start"))
+    return from_positions(log, starts, others=False).select(*ENVELOPE)
 
 
 # ------------------------------------------------------------ compaction
@@ -308,17 +325,20 @@ def partition_by_key(events: DataFrame, partitions: int = 3, key_col: str = "use
 
 
 def publish_events(events: DataFrame, registry: Registry, topic: str = "clickstream",
-                   partitions: int = 3, subject: str = DEFAULT_SUBJECT) -> DataFrame:
+                   partitions: int = 3, subject: str = DEFAULT_SUBJECT,
+                   ends: dict[int, int] | None = None) -> DataFrame:
     """Envelope rows for publishing events: key = UTF-8 event id, value framed
     under the latest version, partition by key hash.
 
-    Offsets are ``monotonically_increasing_id()``: unique, and increasing in
-    the order each task writes its rows, with no shuffle to number them.
+    Offsets are ``monotonically_increasing_id()`` past ``ends``, the log's end
+    offset by partition: unique, and increasing in the order each task writes
+    its rows, with no shuffle to number them.
     """
+    first = F.array(*[F.lit((ends or {}).get(p, 0)).cast("bigint") for p in range(partitions)])
     encoded = encode_events(events, registry, None, subject)
     key = F.encode(F.col("event_id"), "UTF-8")
     return encoded.select(
         key.alias("key"), "value", F.lit(topic).alias("topic"),
         key_partition(key, partitions).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (first[key_partition(key, partitions)] + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"))

@@ -8,6 +8,7 @@ so a second run changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 
@@ -101,6 +102,12 @@ def merge_latest_by_event(table: lake.SnapshotTable, batch: DataFrame, batch_nam
     return True
 
 
+def on_day(column: str, day: dt.date) -> F.Column:
+    """Instants of one UTC day, as a range that the scan can prune by."""
+    first, after = (F.lit(f"{d} 00:00:00+00:00").cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
+    return (F.col(column) >= first) & (F.col(column) < after)
+
+
 def ingestion_days(events: DataFrame) -> list:
     """The distinct UTC days of ``ingested_at`` in order (one per batch to merge)."""
     return [r["day"] for r in events.select(utc_day("ingested_at").alias("day"))
@@ -163,7 +170,7 @@ def upsert_profile_day(profile: lake.SnapshotTable, events: DataFrame, day) -> b
     key = str(day)
     if key in done:
         return False
-    rows = events.where(utc_day("ingested_at") == F.lit(day))
+    rows = events.where(on_day("ingested_at", day))
     profile.commit(merge_profiles(profile.read(), day_activity(rows)),
                    {"operation": "profile_day", "days": sorted(done | {key})})
     return True

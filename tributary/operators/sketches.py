@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
+
 from tributary.operators.logops import broadcast_if_small
+from tributary.session import work_dir
 
 # ----------------------------------------------------------- distinct counts
 
-# log2 of the HyperLogLog register count: 2^12 registers give a standard
-# error of about 1.6%, so estimates stay within 5% of the exact count.
+# log2 of the HyperLogLog register count: 2^14 registers give a standard
+# error of about 0.8%, so estimates stay within 5% of the exact count.
 HLL_LG_K = 14
 
 
@@ -70,20 +72,22 @@ def approx_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                    percents: dict[str, int], bucket_bits: int = 20) -> DataFrame:
+                    percents: dict[str, int], bucket_bits: int = 20,
+                    count_col: str | None = None) -> DataFrame:
     """Exact lower quantiles per group: for each ``percent`` p, the least value
     L such that at least p% of the group's values are at most L.
 
     Two passes, neither of which gathers a group's rows in one task: counts
     per coarse bucket (``value >> bucket_bits``) give each target rank's
     bucket and its rank inside the bucket; then only rows in those buckets
-    are counted per exact value. Ranks use integer arithmetic.
+    are counted per exact value. Ranks use integer arithmetic. ``count_col``
+    says how many rows each row stands for.
     """
     g = list(group_cols)
     v = F.col(value_col).cast("bigint")
-    rows = df.select(*g, v.alias("_v")).where(F.col("_v").isNotNull())
+    rows = df.select(*g, v.alias("_v"), (F.col(count_col) if count_col else F.lit(1)).alias("_w")).where(F.col("_v").isNotNull())
     rows = rows.withColumn("_b", F.shiftright("_v", bucket_bits))
-    hist = rows.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    hist = rows.groupBy(*g, "_b").agg(F.sum("_w").alias("_c"))
     w = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumn("_cum", F.sum("_c").over(w))
     totals = hist.groupBy(*g).agg(F.sum("_c").alias("_n"))
@@ -102,7 +106,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     located = broadcast_if_small(located)
     buckets = located.select(*g, "_b").distinct()
     in_buckets = rows.join(buckets, g + ["_b"], "left_semi")
-    values = in_buckets.groupBy(*g, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+    values = in_buckets.groupBy(*g, "_b", "_v").agg(F.sum("_w").alias("_vc"))
     wv = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     values = values.withColumn("_vcum", F.sum("_vc").over(wv))
     picked = (values.join(located, g + ["_b"], "inner")
@@ -173,12 +177,20 @@ def heavy_hitters(df: DataFrame, key_col: str, support: float = 0.01,
 # ---------------------------------------------------------------- lag stats
 
 def exact_lag_stats(lags: DataFrame) -> DataFrame:
-    """Per topic partition: count, min, exact p50 and p99, max of ``lag_ms``."""
+    """Per topic partition: count, min, exact p50 and p99, max of ``lag_ms``.
+
+    Messages are decoded once: all figures come from a written table of how
+    often each lag occurs.
+    """
     g = ["topic", "partition"]
-    basic = lags.groupBy(*g).agg(F.count(F.lit(1)).alias("messages"),
+    spark, path = lags.sparkSession, work_dir(lags.sparkSession, "lag-counts")
+    lags = lags.groupBy(*g, "lag_ms").agg(F.count(F.lit(1)).alias("n"))
+    lags.write.parquet(path)
+    lags = spark.read.schema(lags.schema).parquet(path)
+    basic = lags.groupBy(*g).agg(F.sum("n").alias("messages"),
                                  F.min("lag_ms").alias("min_lag_ms"),
                                  F.max("lag_ms").alias("max_lag_ms"))
-    q = exact_quantiles(lags, g, "lag_ms", {"p50_lag_ms": 50, "p99_lag_ms": 99})
+    q = exact_quantiles(lags, g, "lag_ms", {"p50_lag_ms": 50, "p99_lag_ms": 99}, count_col="n")
     return (basic.join(q, g, "left")
             .select(*g, "messages", "min_lag_ms",
                     F.col("p50_lag_ms").cast("bigint"), F.col("p99_lag_ms").cast("bigint"),

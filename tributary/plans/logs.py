@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import logops
+from tributary.session import work_dir
 from tributary.sources import tables
 from tributary.sources.registry import load_registry
+from tributary.streaming.log import append_events
 
 # Default instant for re-reading the log.
 REPLAY_FROM = "2026-03-10 00:00:00+00:00"
@@ -53,5 +55,8 @@ def partition_by_key(spark: SparkSession, root: str, partitions: int = 3) -> Dat
 
 
 def publish_events(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the events table to a new log and read the log back."""
     registry = load_registry(tables.schema_versions(spark, root))
-    return logops.publish_events(tables.click_history(spark, root), registry)
+    log = f"{work_dir(spark, 'publish_events')}/log"
+    append_events(tables.click_history(spark, root), registry, log)
+    return spark.read.schema(tables.ENVELOPE_SCHEMA).parquet(log).drop("timestampType")

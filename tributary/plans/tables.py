@@ -8,9 +8,6 @@ session's ``spark.checkpoint.dir`` and returns a read of what it committed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tributary.functions.timefn import utc_day
 
 from tributary.operators import analytics, generate, maintenance
 from tributary.session import work_dir
@@ -40,7 +37,8 @@ def compact_small_files(spark: SparkSession, root: str, target_file_bytes: int =
     """Land the events table as many small commits, then compact it."""
     run = work_dir(spark, "compact_small_files")
     table = lake.SnapshotTable(spark, f"{run}/events", HISTORY_SCHEMA)
-    table.commit(tables.click_history(spark, root), {"operation": "load"}, files=64)
+    size = maintenance.folder_bytes(spark, tables.table_path(root, "click_history"))
+    table.commit(tables.click_history(spark, root), {"operation": "load"}, files=8 * (1 + size // target_file_bytes))
     maintenance.compact(table, target_file_bytes)
     return table.read()
 
@@ -52,7 +50,7 @@ def merge_events_by_id(spark: SparkSession, root: str) -> DataFrame:
     events = tables.click_history(spark, root)
     table = lake.SnapshotTable(spark, f"{run}/events_by_id", HISTORY_SCHEMA)
     for day in maintenance.ingestion_days(events):
-        batch = events.where(utc_day("ingested_at") == F.lit(day))
+        batch = events.where(maintenance.on_day("ingested_at", day))
         maintenance.merge_latest_by_event(table, batch, str(day))
     return table.read()
 

@@ -6,12 +6,10 @@ Delta) is installed:
 * **Append tables** - a folder written by a streaming file sink. Its
   ``_spark_metadata`` log lists the committed files, so batch reads by path
   never see a half-written micro-batch.
-* **Snapshot tables** (``SnapshotTable``) - each commit writes a complete new
-  version folder, then publishes it by creating the next numbered entry in
-  ``_log/``. Readers follow the newest entry, so they see the old version or
-  the new one, never a mix. Creating an entry fails if another writer took
-  the number first, which serialises concurrent commits. Merges, compaction
-  and profile upserts commit this way.
+* **Snapshot tables** (``SnapshotTable``) - catalog tables of which each commit
+  writes a complete new folder and then points the table there with
+  ``ALTER TABLE ... SET LOCATION``. Readers see the old rows or the new ones,
+  never a mix. Merges, compaction and profile upserts commit this way.
 * **Changelog tables** (``ChangelogTable``) - each streaming micro-batch
   writes its rows into its own ``batch_id=<n>`` partition with dynamic
   partition overwrite, so replaying a batch replaces exactly what the first
@@ -25,6 +23,7 @@ given; a full refresh starts a new version folder instead.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -122,25 +121,31 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
 # ------------------------------------------------------- snapshot tables
 
 class SnapshotTable:
-    """A table whose every commit publishes one complete version folder."""
+    """A catalog table whose every commit switches it to one complete new folder.
 
-    def __init__(self, spark: SparkSession, base: str, schema: T.StructType):
+    What a commit says about itself, such as the batches merged so far, is a
+    table property under the folder's name. It is set before the switch, so
+    both take effect in the same step. A writer is refused if the table has
+    moved since it read it; writers that may switch at the very same moment
+    need a table format with ``MERGE INTO``.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, schema: T.StructType, name: str | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
         self.schema = schema
+        self.name = name or f"snapshot_{hashlib.sha256(self.base.encode()).hexdigest()[:24]}"
         self._based_on: int | None = None
 
-    @property
-    def log_dir(self) -> str:
-        return f"{self.base}/_log"
-
     def current(self) -> tuple[int, dict] | None:
-        """The newest committed version number and its metadata."""
-        entries = [n for n in list_names(self.spark, self.log_dir) if n.endswith(".json")]
-        if not entries:
+        """The version number and details of the last commit."""
+        if not self.spark.catalog.tableExists(self.name):
             return None
-        last = entries[-1]
-        return int(last.split(".")[0]), json.loads(read_text(self.spark, f"{self.log_dir}/{last}"))
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").first()
+        folder = details["data_type"].rstrip("/").rsplit("/", 1)[-1]
+        entry = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where(F.col("key") == folder).first()
+        meta = json.loads(bytes.fromhex(entry["value"]))
+        return meta["version"], meta
 
     def read(self) -> DataFrame:
         head = self.current()
@@ -149,29 +154,34 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(head[1]["data"])
 
-    def commit(self, df: DataFrame, meta: dict | None = None, files: int | None = None) -> int:
-        """Write ``df`` as the next version and publish it. Returns its number.
-
-        Refused if the table has moved on since this writer last read it.
-        """
+    def _check_unmoved(self) -> int:
         head = self.current()
-        version = 0 if head is None else head[0] + 1
-        if self._based_on is not None and self._based_on != version - 1:
-            raise RuntimeError(f"{self.base} has version {version - 1}, but this change is based on {self._based_on}")
-        folder = new_folder(self.base, f"v{version:06d}-")
+        last = -1 if head is None else head[0]
+        if self._based_on not in (None, last):
+            raise RuntimeError(f"{self.name} has version {last}, but this change is based on {self._based_on}")
+        return last
+
+    def commit(self, df: DataFrame, meta: dict | None = None, files: int | None = None) -> int:
+        """Write ``df`` as the next version and switch to it. Returns its number."""
+        last = self._check_unmoved()
+        folder = new_folder(self.base, "data-")
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if files is not None:
             out = out.repartition(files)
         out.write.parquet(folder)
-        entry = dict(meta or {})
-        entry["data"] = folder
-        create_text(self.spark, f"{self.log_dir}/{version:020d}.json", json.dumps(entry))
-        self._based_on = version
-        return version
-
-    def history(self) -> list[dict]:
-        names = [n for n in list_names(self.spark, self.log_dir) if n.endswith(".json")]
-        return [json.loads(read_text(self.spark, f"{self.log_dir}/{n}")) for n in names]
+        # In hexadecimal digits, which need no quoting in SQL.
+        entry = json.dumps({**(meta or {}), "version": last + 1, "data": folder}).encode().hex()
+        details = f"('{folder.rsplit('/', 1)[-1]}' = '{entry}')"
+        if self._check_unmoved() != last:
+            raise RuntimeError(f"{self.name} was changed by another writer")
+        if last < 0:
+            self.spark.sql(f"CREATE TABLE {self.name} ({_ddl(self.schema)}) USING parquet LOCATION '{folder}' "
+                           f"TBLPROPERTIES {details}")
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {details}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
+        self._based_on = last + 1
+        return last + 1
 
 
 # ------------------------------------------------------ changelog tables

@@ -16,6 +16,8 @@ changelog tables whose micro-batch writes are idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,29 +150,27 @@ def recreate_click_table(spark: SparkSession, base: str, name: str | None = None
 # --------------------------------------------------------- text ingestion
 
 def run_all_events_ingestion(log: DataFrame, registry: Registry, table_path: str, checkpoint: str,
-                             *, mode: str = CONTINUOUS) -> StreamingQuery:
-    """Append every message, leniently decoded to text columns."""
-    return runner.append_to_path(text_events(log, registry), table_path, checkpoint, mode=mode)
-
-
-def print_batches(stream: DataFrame, checkpoint: str, *, mode: str = CONTINUOUS,
-                  record_to: str | None = None) -> StreamingQuery:
-    """Print every micro-batch in full on the driver's console, untruncated.
+                             *, table: str | None = None, mode: str = CONTINUOUS) -> StreamingQuery:
+    """Append every message, leniently decoded to text columns.
 
-    This is the console sink with no row limit. ``record_to`` also keeps the
-    printed rows, one ``batch_id`` partition per batch, for later inspection.
+    ``table`` names the catalog table over ``table_path``; it is created if missing.
     """
-    record = lake.ChangelogTable(stream.sparkSession, record_to) if record_to else None
+    events = text_events(log, registry)
+    if table:
+        if "." in table:
+            lake.ensure_database(log.sparkSession, table.split(".")[0])
+        lake.register_table(log.sparkSession, table, table_path, events.schema)
+    return runner.append_to_path(events, table_path, checkpoint, mode=mode)
 
-    def show(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.count()
-        print(f"-------------------------------------------\nBatch: {batch_id}\n"
-              f"-------------------------------------------")
-        batch.show(n=max(rows, 1), truncate=False)
-        if record is not None:
-            record.write_batch(batch, batch_id)
 
-    return runner.for_each_batch(stream, show, checkpoint, mode=mode)
+def print_batch(batch: DataFrame, batch_id: int) -> None:
+    """Print a micro-batch in full on the driver's console, values untruncated.
+
+    The console sink with no row limit; the stream bounds what a batch holds.
+    """
+    print(f"-------------------------------------------\nBatch: {batch_id}\n"
+          f"-------------------------------------------")
+    batch.show(n=max(batch.count(), 1), truncate=False)
 
 
 # ------------------------------------------------------------- archiving
@@ -347,16 +347,16 @@ def run_latest_scan(spark: SparkSession, log_path: str, out_path: str, checkpoin
 
 
 def run_console(spark: SparkSession, log_path: str, registry: Registry, scratch: str, *,
-                mode: str = CONTINUOUS, record_to: str | None = None,
-                glob: str | None = None) -> StreamingQuery:
+                mode: str = CONTINUOUS, glob: str | None = None, max_files_per_trigger: int = 16,
+                show: Callable[[DataFrame, int], None] = print_batch) -> StreamingQuery:
     """Print newly published messages, leniently decoded, in full.
 
     Every start takes a fresh checkpoint under ``scratch`` and begins at the
     log's newest offsets; nothing is written to a table.
     """
     checkpoint = lake.new_folder(scratch, "console-checkpoint-")
-    stream = latest_log_stream(spark, log_path, checkpoint, glob=glob)
-    return print_batches(text_events(stream, registry), checkpoint, mode=mode, record_to=record_to)
+    stream = latest_log_stream(spark, log_path, checkpoint, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    return runner.for_each_batch(text_events(stream, registry), show, checkpoint, mode=mode)
 
 
 # --------------------------------------------------------------- routing

@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tributary.operators.logops import broadcast_if_small
 
+from tributary.operators.logops import from_positions, log_end_offsets, publish_events
 from tributary.sources import lake
+from tributary.sources.registry import Registry
 from tributary.sources.tables import ENVELOPE_SCHEMA
 
 START_OFFSETS_SCHEMA = T.StructType([
@@ -76,11 +77,20 @@ def start_offsets(spark: SparkSession, path: str, record_at: str, glob: str | No
 
 
 def after_start(stream: DataFrame, starts: DataFrame) -> DataFrame:
-    """Keep stream rows past their partition's recorded start.
+    """Keep stream rows past their partition's recorded start."""
+    return from_positions(stream, starts.withColumn("start", F.col("start_after") + 1), others=True)
 
-    The start table has one row per topic partition; after its row count is
-    checked it is broadcast into the stream-static join.
+
+def append_events(events: DataFrame, registry: Registry, path: str, topic: str = "clickstream",
+                  partitions: int = 3) -> None:
+    """Publish events to the file-backed log at ``path``, after its last offset of each partition.
+
+    One publisher at a time: two that start together would number from the same end.
     """
-    return (stream.join(broadcast_if_small(starts), ["topic", "partition"], "left")
-            .where(F.col("start_after").isNull() | (F.col("offset") > F.col("start_after")))
-            .drop("start_after"))
+    spark = events.sparkSession
+    ends = {}
+    if lake.list_names(spark, path):
+        log = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).where(F.col("topic") == topic)
+        ends = {r["partition"]: r["log_end_offset"] for r in log_end_offsets(log).collect()}
+    messages = publish_events(events, registry, topic, partitions, ends=ends)
+    messages.withColumn("timestampType", F.lit(0)).write.mode("append").parquet(path)
