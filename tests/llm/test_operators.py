@@ -138,6 +138,31 @@ def test_neighbours_share_terms():
     assert [[p for p, _, _ in window] for window in found] == [[0, 2], [1, 3]]
 
 
+def test_neighbours_come_from_all_pieces(spark):
+    """The best by BM25 over all pieces, and every token placed once, with thousands of pieces and many copies."""
+    rng = np.random.default_rng(9)
+    rows = [rng.zipf(1.3, int(n)).clip(1, 1999).astype("<u4") for n in rng.integers(5, 60, 3000)]
+    rows[2000:] = [rows[2000]] * 1000
+    weights, length = rng.random(2000) * 5, 30.0
+    pieces = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(rows)], "piece long, ids binary").repartition(7)
+    hits = packing.neighbours(pieces.filter("piece % 100 = 0"), pieces.filter("piece % 100 != 0"), weights, length, 10).toPandas()
+    others = [i for i in range(3000) if i % 100]
+    terms = {i: Counter(rows[i].tolist()) for i in range(3000)}
+    right = 0
+    for seed, got in hits.groupby("seed"):
+        norm = {i: 1.2 * (0.25 + 0.75 * len(rows[i]) / length) for i in others}
+        score = {i: sum(weights[t] * terms[i][t] * 2.2 / (terms[i][t] + norm[i]) for t in terms[seed] if t in terms[i])
+                 for i in others}
+        least = sorted(score.values())[-10]
+        assert len(got) == 10
+        right += sum(score[i] >= least - 0.02 for i in got.piece)
+    assert hits.seed.nunique() == 30 and right == 300
+    places = packing._arranged(pieces, weights, length, 64).toPandas().sort_values(["piece", "skipped"])
+    assert (places.groupby("piece").length.sum() == [len(x) for x in rows]).all()
+    assert (places.skipped == places.groupby("piece").length.cumsum() - places.length).all()
+    assert (places.groupby("sequence_id").length.sum() != 64).sum() <= 1
+
+
 def test_shards_are_even_and_slots_gapless(spark, odd):
     rng = np.random.default_rng(1)
     texts = ["the same text for a third of all rows"] * 1000 + [" ".join(words(rng, int(n))) for n in rng.integers(1, 60, 2000)]

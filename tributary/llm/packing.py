@@ -1,14 +1,12 @@
 """Retrieval packing: fill each window with text that resembles its first document.
 
 Documents become token ids once. Full windows of a long document stand alone;
-its last piece, and every short document, goes into a sharded BM25 index whose
-terms are token ids. The oldest unused piece of a shard seeds a window; the
-index returns its unused neighbours, best first, and they fill the window. The
-last one is cut where the window ends, and its rest stays in the index.
-
-Shards are ranges of a lexical order: documents whose strongest term is the
-same lie together, so neighbours are found without asking every shard. Term
-counts come from all documents.
+its last piece, and every short document, is packed with others. Some of these
+pieces seed windows. Each seed is compared with every other unused piece by
+BM25, with token ids as terms; a piece goes to the seed that it resembles most,
+and a seed's pieces, best first, fill its window. The last one is cut where the
+window ends. Its rest, and the pieces of windows that stay short, wait for the
+next pass, which has other seeds. The last few pieces are packed one by one.
 """
 
 from __future__ import annotations
@@ -19,18 +17,27 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.llm.tokens import Encoder, read_tokenizer
+from tributary.llm.words import mix
 from tributary.llm.work import saved, table
 
 WINDOW = 1024
 END = 0
-SHARD_DOCUMENTS = 1000
 K1, B = 1.2, 0.75
 ENCODED_TEXTS = 64
+LAST_PIECES = 2000
+"""So many pieces are packed by a single task."""
+FOUND = 16
+"""Neighbours that a seed asks for, at least."""
+BLOCK_HITS = 1 << 18
+"""Neighbours that a task keeps at a time, for all seeds it looks up."""
+INDEXED_PIECES = 8192
+COMMON = 0.05
+"""Share of pieces from which a term has a full row of scores instead of a list."""
 
 
 def tokenized(docs: DataFrame, tokenizer: bytes) -> DataFrame:
@@ -74,31 +81,127 @@ def inverse_frequencies(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray,
     return np.maximum(np.log((documents - found + 0.5) / (found + 0.5)), 0), length / max(documents, 1)
 
 
+def _terms(ids: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids that say something about likeness, and how often each occurs."""
+    term, n = np.unique(ids, return_counts=True)
+    useful = weights[term] > 0
+    return term[useful], n[useful]
+
+
 class Index:
-    """Inverted BM25 index of the pieces of one shard."""
+    """Inverted BM25 index of some pieces."""
 
     def __init__(self, pieces: list[np.ndarray], weights: np.ndarray, length: float):
-        terms, owners, scores = [], [], []
+        self.of, owners, scores = [], [], []
         for owner, ids in enumerate(pieces):
-            term, n = np.unique(ids, return_counts=True)
-            useful = weights[term] > 0
-            term, n = term[useful], n[useful]
-            terms.append(term)
+            term, n = _terms(ids, weights)
+            self.of.append(term)
             owners.append(np.full(len(term), owner))
             scores.append(weights[term] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ids) / length)))
-        self.of = terms
-        order = np.argsort(np.concatenate(terms), kind="stable")
-        self.terms = np.concatenate(terms)[order]
-        self.owners = np.concatenate(owners)[order]
-        self.scores = np.concatenate(scores)[order]
+        terms = np.concatenate(self.of)
+        order = np.argsort(terms, kind="stable")
+        terms, self.owners, self.scores = terms[order], np.concatenate(owners)[order], np.concatenate(scores)[order]
         self.size = len(pieces)
+        self.counts = np.bincount(terms, minlength=len(weights))
+        self.first = np.cumsum(self.counts) - self.counts
+        common = np.flatnonzero(self.counts > COMMON * self.size)
+        self.row = np.full(len(weights), -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), self.size), np.float32)
+        row = self.row[terms]
+        self.common[row[row >= 0], self.owners[row >= 0]] = self.scores[row >= 0]
+
+    def like(self, queries: list[np.ndarray]) -> np.ndarray:
+        """Score of every piece for the terms of each query, to two decimals so that equal pieces tie."""
+        asked = np.zeros((len(queries), len(self.common)), np.float32)
+        for number, terms in enumerate(queries):
+            row = self.row[terms]
+            asked[number, row[row >= 0]] = 1
+        found = asked @ self.common
+        for number, terms in enumerate(queries):
+            rare = terms[self.row[terms] < 0]
+            n = self.counts[rare]
+            at = np.repeat(self.first[rare] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            found[number] += np.bincount(self.owners[at], self.scores[at], self.size)
+        return np.round(found, 2)
+
+
+def _best(scores: np.ndarray, pieces: np.ndarray, seed: int, found: int) -> np.ndarray:
+    """Places of the ``found`` highest scores; each seed has its own order for equal ones, so copies spread over seeds."""
+    if len(scores) <= found:
+        return np.arange(len(scores))
+    least = np.partition(scores, -found)[-found]
+    above, equal = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
+    order = mix(pieces[equal].astype(np.uint64) ^ mix(np.array([seed], np.uint64)))
+    return np.concatenate([above, equal[np.argsort(order)[:found - len(above)]]])
+
+
+def neighbours(seeds: DataFrame, pieces: DataFrame, weights: np.ndarray, length: float, found: int = FOUND) -> DataFrame:
+    """``seed, seed_size, piece, size, score``: the ``found`` of all ``pieces`` that are most like each seed.
+
+    Both have ``piece, ids``. Seeds are looked up in blocks of bounded size;
+    every task compares a block with its own share of the pieces.
+    """
+    context = seeds.sparkSession.sparkContext
+    known = context.broadcast((weights, length))
+    names = ["seed", "seed_size", "piece", "size", "score"]
+    kind = "seed long, seed_size long, piece long, size long, score float"
 
-    def like(self, piece: int) -> np.ndarray:
-        """Score of every piece for the terms of ``piece``."""
-        first = np.searchsorted(self.terms, self.of[piece], "left")
-        n = np.searchsorted(self.terms, self.of[piece], "right") - first
-        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.bincount(self.owners[at], self.scores[at], self.size)
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [_ids(value) for value in batch.column("ids")]
+            found = [_terms(x, known.value[0])[0].astype("<u4").tobytes() for x in ids]
+            yield pa.RecordBatch.from_arrays([batch.column("piece"), pa.array(map(len, ids), pa.int64()),
+                                              pa.array(found, pa.binary())], ["piece", "size", "terms"])
+
+    def look_up(block):
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, sizes = (block.value.column(c).to_numpy() for c in ("piece", "size"))
+            queries = [_ids(value) for value in block.value.column("terms")]
+            best = [(np.empty(0, np.float32), np.empty(0, np.int64), np.empty(0, np.int64))] * len(keys)
+            for numbers, ids in _indexed(batches):
+                index, lengths = Index(ids, *known.value), np.array([len(x) for x in ids])
+                for at in range(0, len(keys), 256):
+                    for seed, scores in enumerate(index.like(queries[at:at + 256]), at):
+                        old = best[seed]
+                        new = np.flatnonzero(scores >= old[0].min()) if len(old[0]) == found else np.arange(len(scores))
+                        both = [np.concatenate(x) for x in zip(old, (scores[new], numbers[new], lengths[new]))]
+                        top = _best(both[0], both[1], keys[seed], found)
+                        best[seed] = tuple(x[top] for x in both)
+            for at in range(0, len(keys), 1024):
+                part = best[at:at + 1024]
+                n = [len(x[0]) for x in part]
+                scores, numbers, lengths = map(np.concatenate, zip(*part))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    np.repeat(keys[at:at + 1024], n), np.repeat(sizes[at:at + 1024], n), numbers, lengths, scores)], names)
+
+        return search
+
+    blocks = max(1, -(-seeds.count() * found // BLOCK_HITS))
+    shares = pieces.select("piece", "ids").coalesce(context.defaultParallelism)
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), F.xxhash64("seed", "piece")))
+    out = None
+    for number in range(blocks):
+        mine = seeds.filter(F.pmod(F.xxhash64("piece", F.lit("block")), F.lit(blocks)) == number)
+        block = context.broadcast(mine.select("piece", "ids").mapInArrow(terms, "piece long, size long, terms binary").toArrow())
+        hits = saved(shares.mapInArrow(look_up(block), kind).withColumn("rank", rank).filter(F.col("rank") <= found).drop("rank"),
+                     "packing-neighbours")
+        block.destroy()
+        out = hits if out is None else out.unionAll(hits)
+    return out
+
+
+def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Numbers and ids of the pieces, about ``INDEXED_PIECES`` at a time."""
+    numbers, ids = [], []
+    for batch in batches:
+        numbers.extend(batch.column("piece").to_pylist())
+        ids.extend(_ids(value).copy() for value in batch.column("ids"))
+        if len(ids) >= INDEXED_PIECES:
+            yield np.array(numbers), ids
+            numbers, ids = [], []
+    if ids:
+        yield np.array(numbers), ids
 
 
 def fill_windows(pieces: list[np.ndarray], weights: np.ndarray, length: float, window: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -121,81 +224,112 @@ def fill_windows(pieces: list[np.ndarray], weights: np.ndarray, length: float, w
                 if not room or not free.any():
                     break
                 if scores is None:
-                    scores = index.like(seed)
+                    scores = index.like([index.of[seed]])[0]
                 # Without any likeness left, the next unused piece fills up.
                 chosen = int(np.argmax(np.where(free, scores, -1)))
             yield parts
 
 
+def _filled(hits: DataFrame, window: int) -> DataFrame:
+    """``piece, length, sequence_id, offset`` of the windows that ``hits`` can fill; each piece goes to its best seed."""
+    chosen = hits.groupBy("piece").agg(F.max(F.struct("score", F.xxhash64("seed", "piece"), "seed", "seed_size", "size")).alias("hit"))
+    group = Window.partitionBy("seed")
+    before = group.orderBy(F.desc("score"), "piece").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (chosen.select("piece", "hit.*").withColumn("total", F.col("seed_size") + F.sum("size").over(group))
+             .withColumn("offset", F.col("seed_size") + F.coalesce(F.sum("size").over(before), F.lit(0)))
+             .filter((F.col("total") >= window) & (F.col("offset") < window)))
+    first = F.struct(F.col("seed").alias("piece"), F.col("seed_size").alias("length"), F.lit(0).cast("long").alias("offset"))
+    other = F.struct("piece", F.least("size", window - F.col("offset")).alias("length"), "offset")
+    return (parts.select("seed", F.explode(F.when(F.col("offset") == F.col("seed_size"), F.array(first, other))
+                                           .otherwise(F.array(other))).alias("part"))
+            .select("part.piece", "part.length", F.col("seed").alias("sequence_id"), "part.offset"))
+
+
+def _arranged(pieces: DataFrame, weights: np.ndarray, length: float, window: int) -> DataFrame:
+    """``piece, skipped, length, sequence_id, offset``: where each part of each of ``pieces(piece, ids)`` goes.
+
+    A sequence has the number of the piece that it begins with.
+    """
+    free = pieces.select("piece", F.lit(0).cast("long").alias("skipped"), "ids")
+    size, found, turn, done = F.octet_length("ids").cast("long") / 4, FOUND, 0, []
+    while True:
+        n, total = free.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+        if n <= LAST_PIECES:
+            break
+        found = min(max(found, int(4 * window * n / total)), n)
+        # Seeds for half of all windows, so that most find enough pieces.
+        is_seed = F.pmod(F.xxhash64("piece", F.lit(turn)), F.lit(1 << 30)) < int((1 << 30) * total / (2 * window * n))
+        hits = neighbours(free.filter(is_seed), free.filter(~is_seed), weights, length, found)
+        placed = saved(free.select("piece", "skipped").join(_filled(hits, window), "piece"), "packing-places")
+        used = placed.select("piece", F.col("length").alias("used"))
+        rest = free.join(used, "piece", "left").withColumn("used", F.coalesce("used", F.lit(0))).filter(F.col("used") < size)
+        free = saved(rest.select("piece", (F.col("skipped") + F.col("used")).alias("skipped"),
+                                 F.expr("substring(ids, cast(4 * used + 1 as int))").alias("ids")), "packing-unused")
+        done.append(placed)
+        if placed.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0] < total / 10:
+            found *= 2
+        turn += 1
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, skipped, ids = [], [], []
+        for batch in batches:
+            numbers.extend(batch.column("piece").to_pylist())
+            skipped.extend(batch.column("skipped").to_pylist())
+            ids.extend(_ids(value).copy() for value in batch.column("ids"))
+        rows = []
+        for parts in fill_windows(ids, weights, length, window):
+            offset = 0
+            for piece, a, b in parts:
+                rows.append((numbers[piece], skipped[piece] + a, b - a, numbers[parts[0][0]], offset))
+                offset += b - a
+        columns = list(zip(*rows)) if rows else [()] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+                                         ["piece", "skipped", "length", "sequence_id", "offset"])
+
+    last = free.coalesce(1).mapInArrow(finish, "piece long, skipped long, length long, sequence_id long, offset long")
+    for placed in done:
+        last = last.unionByName(placed)
+    return last
+
+
 def pack(docs: DataFrame, tokenizer: bytes, window: int = WINDOW) -> DataFrame:
     """Pieces of all documents: where each lies in its document and in its sequence.
 
     Columns: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
     Every id of every document lies in one piece; a null text is an empty one
-    and still has its end id. Only the last sequence of a shard is short of
-    ``window`` ids. Rows that repeat a ``doc_id``, or have none, are packed
-    like any other; only ``doc_id`` and ``text`` are read.
+    and still has its end id. Only the last sequence is short of ``window``
+    ids. Rows that repeat a ``doc_id``, or have none, are packed like any
+    other; only ``doc_id`` and ``text`` are read.
     """
     tokens = saved(tokenized(docs.select("doc_id", "text"), tokenizer), "packing-tokens")
-    vocabulary = Encoder(tokenizer).size
-    weights, length = inverse_frequencies(tokens, vocabulary)
-    known = docs.sparkSession.sparkContext.broadcast((weights, length))
+    weights, length = inverse_frequencies(tokens, Encoder(tokenizer).size)
 
-    def topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, _ = known.value
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            topic = []
-            for value in batch.column("ids"):
-                term, n = np.unique(_ids(value)[-window:], return_counts=True)
-                topic.append(int(term[np.argmax(weights[term] * n / (n + K1))]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topic, pa.int64())], ["doc_id", "ids", "topic"])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, length = known.value
-        sequence = TaskContext.get().partitionId() << 32
-        ends, keys, sizes = [], [], []
-        names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-        kind = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-
-        def rows(ids: list, found: list[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*found)) if found else [()] * len(kind)
-            return pa.RecordBatch.from_arrays([pa.array(ids, id_type), *map(pa.array, columns, kind)], names)
-
-        id_type = None
-        for batch in batches:
-            id_type = batch.schema.field("doc_id").type
-            full, owners = [], []
-            for key, value in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+            rows, owners = [], []
+            for row, value in enumerate(batch.column("ids")):
                 ids = _ids(value)
-                for at in range(0, len(ids) - window + 1, window):
-                    full.append((at, window, ids[at:at + window].tobytes(), len(ids), sequence, 0))
-                    owners.append(key)
-                    sequence += 1
-                if len(ids) % window:
-                    ends.append(ids[len(ids) // window * window:].copy())
-                    keys.append(key)
-                    sizes.append(len(ids))
-            yield rows(owners, full)
-        found, owners = [], []
-        for parts in fill_windows(ends, weights, length, window):
-            offset = 0
-            for piece, a, b in parts:
-                before = sizes[piece] // window * window
-                found.append((before + a, b - a, ends[piece][a:b].tobytes(), sizes[piece], sequence, offset))
-                owners.append(keys[piece])
-                offset += b - a
-            sequence += 1
-        if found:
-            yield rows(owners, found)
-
-    key = docs.schema["doc_id"]
-    shards = max(1, -(-tokens.count() // SHARD_DOCUMENTS))
-    ordered = (tokens.mapInArrow(topics, T.StructType([key, T.StructField("ids", T.BinaryType()),
-                                                       T.StructField("topic", T.LongType())]))
-               .withColumn("mix", F.xxhash64("doc_id", "ids")).repartitionByRange(shards, "topic", "mix")
-               .sortWithinPartitions("topic", "mix").select("doc_id", "ids"))
-    return ordered.mapInArrow(place, T.StructType([key, *T._parse_datatype_string(
-        "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long").fields]))
+                for at in range(0, len(ids), window):
+                    rows.append((number, at, ids[at:at + window].tobytes(), len(ids)))
+                    owners.append(row)
+                    number += 1
+            columns = list(zip(*rows)) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owners, pa.int64())),
+                 *map(pa.array, columns, [pa.int64(), pa.int64(), pa.binary(), pa.int64()])],
+                ["doc_id", "piece", "at", "ids", "doc_tokens"])
+
+    pieces = saved(tokens.mapInArrow(cut, T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
+        "piece long, at long, ids binary, doc_tokens long").fields])), "packing-pieces")
+    full = F.octet_length("ids") == 4 * window
+    places = _arranged(pieces.filter(~full), weights, length, window)
+    return (pieces.filter(~full).join(places, "piece").select(
+        "doc_id", (F.col("at") + F.col("skipped")).alias("start"), "length",
+        F.expr("substring(ids, cast(4 * skipped + 1 as int), cast(4 * length as int))").alias("ids"),
+        "doc_tokens", "sequence_id", "offset").unionAll(pieces.filter(full).select(
+            "doc_id", F.col("at").alias("start"), F.lit(window).cast("long").alias("length"), "ids", "doc_tokens",
+            F.col("piece").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))))
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
