@@ -29,11 +29,11 @@ WINDOW = 1024
 END = 0
 K1, B = 1.2, 0.75
 ENCODED_TEXTS = 64
-LAST_PIECES = 2000
+LAST_PIECES = 20_000
 """So many pieces are packed by a single task."""
-FOUND = 16
+FOUND = 64
 """Neighbours that a seed asks for, at least."""
-BLOCK_HITS = 1 << 18
+BLOCK_HITS = 1 << 20
 """Neighbours that a task keeps at a time, for all seeds it looks up."""
 INDEXED_PIECES = 8192
 COMMON = 0.05
@@ -245,7 +245,7 @@ def _filled(hits: DataFrame, window: int) -> DataFrame:
             .select("part.piece", "part.length", F.col("seed").alias("sequence_id"), "part.offset"))
 
 
-def _arranged(pieces: DataFrame, weights: np.ndarray, length: float, window: int) -> DataFrame:
+def _arranged(pieces: DataFrame, weights: np.ndarray, length: float, window: int, last_pieces: int = LAST_PIECES) -> DataFrame:
     """``piece, skipped, length, sequence_id, offset``: where each part of each of ``pieces(piece, ids)`` goes.
 
     A sequence has the number of the piece that it begins with.
@@ -254,7 +254,7 @@ def _arranged(pieces: DataFrame, weights: np.ndarray, length: float, window: int
     size, found, turn, done = F.octet_length("ids").cast("long") / 4, FOUND, 0, []
     while True:
         n, total = free.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
-        if n <= LAST_PIECES:
+        if n <= last_pieces:
             break
         found = min(max(found, int(4 * window * n / total)), n)
         # Seeds for half of all windows, so that most find enough pieces.
