@@ -208,6 +208,14 @@ def test_outliers_leave_usual_texts(spark, odd):
     assert outliers.text_outliers(odd.limit(0)).count() == 0
 
 
+def test_copies_of_a_strange_text_stay_outliers(spark):
+    rng = np.random.default_rng(4)
+    usual = [" ".join(words(rng, int(n))).capitalize() + "." for n in rng.integers(40, 200, 400)]
+    copies = ["%%% ".join(words(rng, 60))] * 200
+    kept = {r.doc_id: r.kept for r in outliers.text_outliers(docs(spark, usual + copies)).collect()}
+    assert sum(kept[i] for i in range(400)) > 395 and not any(kept[400 + i] for i in range(200))
+
+
 def test_languages_are_told_apart(spark, odd):
     rng = np.random.default_rng(6)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ter"], "cc": ["é", "ou", "eau"]}

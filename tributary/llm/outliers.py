@@ -1,10 +1,11 @@
 """Multivariate outliers by the minimum covariance determinant.
 
 Each language and source has its own idea of a usual text. Within such a
-stratum the estimate is the mean and covariance of the three quarters of rows
-that lie closest to it: starting from medians, every step measures all rows
-with the last estimate and fits the next one to the closest, which never
-enlarges the determinant. Rows far from the final estimate, by Mahalanobis
+stratum the estimate is the mean and covariance of the half of its points that
+lie closest to it: starting from medians, every step measures all points with
+the last estimate and fits the next one to the closest, which never enlarges
+the determinant. Equal rows are one point, so a text copied many times does not
+become the usual one. Rows far from the final estimate, by Mahalanobis
 distance, are outliers. Sums and quantiles are Spark aggregates over all rows;
 only one small matrix for each stratum is inverted.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tributary.llm.statistics import with_counts
 from tributary.llm.work import saved, split_join, table
 
-SUPPORT = 0.75
+SUPPORT = 0.5
 STEPS = 4
 MIN_ROWS = 100
 FLOOR = 0.05
@@ -84,22 +85,23 @@ def mahalanobis(rows: DataFrame, vector: list[Column], by: list[str], min_rows:
 
     Strata are the values of ``by``, nulls counting as empty names; those with
     fewer than ``min_rows`` rows are fitted with their larger group. Distances
-    are scaled so that the median row of a stratum lies where that of a normal
+    are scaled so that the median point of a stratum lies where that of a normal
     distribution would, so they read as standard deviations.
     """
     p = len(vector)
     measured = saved(_strata(rows.withColumn("x", F.array(*(v.cast("double") for v in vector))), by, min_rows),
                      "outlier-vectors")
+    points = saved(measured.select("stratum", "x").distinct(), "outlier-points")
     median = [F.percentile_approx(F.get("x", F.lit(i)), 0.5, 1000).alias(f"m{i}") for i in range(p)]
-    centre = measured.groupBy("stratum").agg(*median).select("stratum", F.array(*(f"m{i}" for i in range(p))).alias("centre"))
-    spread = split_join(measured, centre, "stratum").groupBy("stratum", "centre").agg(
+    centre = points.groupBy("stratum").agg(*median).select("stratum", F.array(*(f"m{i}" for i in range(p))).alias("centre"))
+    spread = split_join(points, centre, "stratum").groupBy("stratum", "centre").agg(
         *(F.percentile_approx(F.abs(F.get("x", F.lit(i)) - F.get("centre", F.lit(i))), 0.5, 1000).alias(f"s{i}")
           for i in range(p)))
     scale = [1 / (F.pow(1.4826 * F.col(f"s{i}"), 2) + FLOOR ** 2) for i in range(p)]
     fitted = spread.select("stratum", "centre", F.array(
         *(scale[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p))).alias("inverse"))
     for _ in range(STEPS):
-        near = split_join(measured, saved(fitted, "outlier-estimates"), "stratum").withColumn("d", _distance(p))
+        near = split_join(points, saved(fitted, "outlier-estimates"), "stratum").withColumn("d", _distance(p))
         cut = near.groupBy("stratum").agg(F.percentile_approx("d", SUPPORT, 1000).alias("cut"))
         closest = split_join(near.select("stratum", "x", "d"), cut, "stratum").filter("d <= cut")
         moments = closest.groupBy("stratum").agg(
@@ -107,8 +109,9 @@ def mahalanobis(rows: DataFrame, vector: list[Column], by: list[str], min_rows:
             *(F.sum(F.get("x", F.lit(i)) * F.get("x", F.lit(j))).alias(f"p{i}_{j}") for i in range(p) for j in range(i, p)))
         fitted = _inverse(moments.select("stratum", "n", F.array(*(f"s{i}" for i in range(p))).alias("sums"),
                                          F.array(*(f"p{i}_{j}" for i in range(p) for j in range(i, p))).alias("products")), p)
-    final = split_join(measured, saved(fitted, "outlier-estimates"), "stratum").withColumn("d", _distance(p))
-    middle = final.groupBy("stratum").agg(F.percentile_approx("d", 0.5, 1000).alias("middle"))
+    fitted = saved(fitted, "outlier-estimates")
+    final = split_join(measured, fitted, "stratum").withColumn("d", _distance(p))
+    middle = split_join(points, fitted, "stratum").withColumn("d", _distance(p)).groupBy("stratum").agg(F.percentile_approx("d", 0.5, 1000).alias("middle"))
     usual = p * (1 - 2 / (9 * p)) ** 3
     return (split_join(final, middle, "stratum")
             .withColumn("distance", F.sqrt(F.col("d") * usual / F.greatest("middle", F.lit(usual * 0.05))))
