@@ -216,6 +216,16 @@ def test_copies_of_a_strange_text_stay_outliers(spark):
     assert sum(kept[i] for i in range(400)) > 395 and not any(kept[400 + i] for i in range(200))
 
 
+def test_small_groups_are_judged_by_all_rows(spark):
+    rng = np.random.default_rng(4)
+    usual = [" ".join(words(rng, int(n))).capitalize() + "." for n in rng.integers(40, 200, 401)]
+    rare = [(400, usual[400], None, "r", 1.0, "k"), (401, "%%% ".join(words(rng, 60)), None, "r", 1.0, "k"),
+            (402, "%%% ".join(words(rng, 60)), "en", "r", 1.0, "k")]
+    frame = docs(spark, usual[:400]).unionAll(spark.createDataFrame(rare, DOCS))
+    kept = {r.doc_id: r.kept for r in outliers.text_outliers(frame).collect()}
+    assert [kept[i] for i in (400, 401, 402)] == [True, False, False]
+
+
 def test_languages_are_told_apart(spark, odd):
     rng = np.random.default_rng(6)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ter"], "cc": ["é", "ou", "eau"]}

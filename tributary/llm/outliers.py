@@ -24,7 +24,7 @@ from tributary.llm.work import saved, split_join, table
 
 SUPPORT = 0.5
 STEPS = 4
-MIN_ROWS = 100
+MIN_POINTS = 100
 FLOOR = 0.05
 CUTOFF = 14.0
 """Mahalanobis distance, in deviations of a usual text, from which a text is rejected."""
@@ -42,17 +42,23 @@ def _name(*columns: str) -> Column:
     return F.concat_ws("\x1f", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns))
 
 
-def _strata(rows: DataFrame, by: list[str], min_rows: int) -> DataFrame:
-    """Add ``stratum``: all of ``by``, or fewer of them, from the last on, where a group is too small to fit."""
-    names = [_name(*by[:n]) if n else F.lit("") for n in range(len(by), -1, -1)]
+def _strata(rows: DataFrame, by: list[str], min_points: int) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with ``stratum``, and the distinct points ``stratum, x`` of every stratum in use.
+
+    A stratum is all of ``by``, or fewer of them, from the last on, where a
+    group has too few points to fit. The points of a larger group are those of
+    all its rows, also of rows with a stratum of their own.
+    """
+    labels = [F.concat(F.lit(f"{n}\x1f"), _name(*by[:n])) if n else F.lit("") for n in range(len(by), -1, -1)]
+    points = saved(rows.select(F.explode(F.array(*labels)).alias("stratum"), "x").distinct(), "outlier-points")
+    large = (points.groupBy(F.col("stratum").alias("_name")).count().filter(F.col("count") >= min_points)
+             .select("_name", F.col("_name").alias("_large")))
     out = rows.withColumn("stratum", F.lit(None).cast("string"))
-    for level, name in enumerate(names[:-1]):
-        label = F.concat(F.lit(f"{level}\x1f"), name)
-        large = (rows.groupBy(label.alias("_name")).count().filter(F.col("count") >= min_rows)
-                 .select("_name", F.col("_name").alias("_large")))
+    for label in labels[:-1]:
         out = (split_join(out.withColumn("_name", label), large, "_name", "left")
                .withColumn("stratum", F.coalesce("stratum", "_large")).drop("_name", "_large"))
-    return out.withColumn("stratum", F.coalesce("stratum", F.lit("")))
+    out = saved(out.withColumn("stratum", F.coalesce("stratum", F.lit(""))), "outlier-vectors")
+    return out, saved(split_join(points, out.select("stratum").distinct(), "stratum"), "outlier-points")
 
 
 def _inverse(moments: DataFrame, p: int) -> DataFrame:
@@ -80,18 +86,17 @@ def _distance(p: int) -> Column:
                 for i in range(p) for j in range(i, p)), F.lit(0.0))
 
 
-def mahalanobis(rows: DataFrame, vector: list[Column], by: list[str], min_rows: int = MIN_ROWS) -> DataFrame:
+def mahalanobis(rows: DataFrame, vector: list[Column], by: list[str], min_points: int = MIN_POINTS) -> DataFrame:
     """``rows`` plus ``distance``, from the robust centre of its stratum.
 
     Strata are the values of ``by``, nulls counting as empty names; those with
-    fewer than ``min_rows`` rows are fitted with their larger group. Distances
+    fewer than ``min_points`` distinct rows are measured by the estimate for all rows of
+    their larger group. Distances
     are scaled so that the median point of a stratum lies where that of a normal
     distribution would, so they read as standard deviations.
     """
     p = len(vector)
-    measured = saved(_strata(rows.withColumn("x", F.array(*(v.cast("double") for v in vector))), by, min_rows),
-                     "outlier-vectors")
-    points = saved(measured.select("stratum", "x").distinct(), "outlier-points")
+    measured, points = _strata(rows.withColumn("x", F.array(*(v.cast("double") for v in vector))), by, min_points)
     median = [F.percentile_approx(F.get("x", F.lit(i)), 0.5, 1000).alias(f"m{i}") for i in range(p)]
     centre = points.groupBy("stratum").agg(*median).select("stratum", F.array(*(f"m{i}" for i in range(p))).alias("centre"))
     spread = split_join(points, centre, "stratum").groupBy("stratum", "centre").agg(
