@@ -157,7 +157,7 @@ def test_neighbours_come_from_all_pieces(spark):
         assert len(got) == 10
         right += sum(score[i] >= least - 0.02 for i in got.piece)
     assert hits.seed.nunique() == 30 and right == 300
-    places = packing._arranged(pieces, weights, length, 64, last_pieces=1000).toPandas().sort_values(["piece", "skipped"])
+    places = packing._arranged(pieces, weights, length, 64, last_pieces=2000).toPandas().sort_values(["piece", "skipped"])
     assert (places.groupby("piece").length.sum() == [len(x) for x in rows]).all()
     assert (places.skipped == places.groupby("piece").length.cumsum() - places.length).all()
     assert (places.groupby("sequence_id").length.sum() != 64).sum() <= 1
