@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.functions.timefn import MICROS_PER_HOUR, floor_micros, millis_to_instant, utc_minute
+from tributary.functions.timefn import millis_to_instant, utc_minute
 from tributary.operators import decode as dec
 from tributary.operators.sequences import with_previous
 from tributary.operators.messages import encode_events
@@ -296,34 +296,6 @@ def key_partition(key_bytes: F.Column, partitions: int) -> F.Column:
     return F.pmod(F.crc32(key_bytes), F.lit(partitions)).cast("int")
 
 
-def dense_positions(df: DataFrame, group: str, order: list[str], out: str = "position",
-                    bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
-    """Number rows 0, 1, 2, ... within each ``group`` in ``order``.
-
-    ``order[0]`` must be a timestamp. Rows are cut into time buckets per
-    group; a window numbers rows inside each ``(group, bucket)``, and the
-    bucket's starting position is the count of the group's earlier buckets,
-    taken from a per-bucket summary. No task ever holds a whole group.
-    """
-    b = df.withColumn("_bucket", floor_micros(order[0], bucket_micros))
-    within = b.withColumn("_rn", F.row_number().over(
-        Window.partitionBy(group, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])))
-    counts = b.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    return (within.join(starts, [group, "_bucket"], "left")
-            .withColumn(out, (F.col("_start") + F.col("_rn") - 1).cast("bigint"))
-            .drop("_bucket", "_rn", "_start"))
-
-
-def partition_by_key(events: DataFrame, partitions: int = 3, key_col: str = "user") -> DataFrame:
-    """Rows spread over ``partitions`` by the CRC-32 of the key, numbered
-    within each partition by ``ingested_at``, ``event_id``, ``event_time``."""
-    parted = events.withColumn("partition", key_partition(F.encode(F.col(key_col), "UTF-8"), partitions))
-    numbered = dense_positions(parted, "partition", ["ingested_at", "event_id", "event_time"])
-    return numbered.select("partition", "position", "event_id", "user", "ingested_at")
-
-
 def publish_events(events: DataFrame, registry: Registry, topic: str = "clickstream",
                    partitions: int = 3, subject: str = DEFAULT_SUBJECT,
                    ends: dict[int, int] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.operators import logops
+from tributary.operators import logops, ranking
 from tributary.session import work_dir
 from tributary.sources import tables
 from tributary.sources.registry import load_registry
@@ -51,7 +51,7 @@ def compact_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_by_key(spark: SparkSession, root: str, partitions: int = 3) -> DataFrame:
-    return logops.partition_by_key(tables.click_history(spark, root), partitions)
+    return ranking.partition_by_key(tables.click_history(spark, root), partitions)
 
 
 def publish_events(spark: SparkSession, root: str) -> DataFrame:
