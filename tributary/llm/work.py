@@ -5,24 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.session import work_dir
+from tributary.session import saved
+
+__all__ = ["saved", "split_join", "table"]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
-
-    The result no longer depends on the stages that made it, so losing an
-    executor later costs a read, not a recomputation.
-    """
-    path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def split_join(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows of a key with the one row that ``groups``, an aggregate by ``key``, has for it.
 
