@@ -34,6 +34,8 @@ SMOOTHING = 5
 SHARES = 1_000_000_000
 """A share is a whole number of this many parts, so sums don't depend on their order."""
 SLICE_BYTES = 1 << 20
+RUN_BYTES = 8 << 20
+"""Texts are counted in runs of about this many bytes, which bounds memory."""
 BLOCK_SOURCES = 128
 BUCKET_TERMS = 2048
 """Distances are summed for the sources of two blocks over the terms of one bucket at a time."""
@@ -58,34 +60,54 @@ def _slice_counts(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray) ->
     return pairs // size, coded.dictionary.take(pa.array(pairs % size)), counts, texts
 
 
+def _combined(parts: list[pa.Table], batch: pa.RecordBatch, first: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each group and term of ``parts``; ``first`` is a row of the batch for each group."""
+    found = pa.concat_tables(parts).group_by(["group", "term"]).aggregate([("n", "sum"), ("docs", "sum")])
+    row = pa.array(first[found["group"].to_numpy()])
+    yield from pa.table({"lang": batch.column("lang").take(row), "source": batch.column("source").take(row),
+                         "term": found["term"].cast(pa.large_string()), "n": found["n_sum"],
+                         "docs": found["docs_sum"]}).to_batches(max_chunksize=1 << 16)
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, docs``: occurrences and documents of every term in every source.
+    """``lang, source, term, n, docs``: occurrences and documents of terms in runs of texts, to be summed.
 
     A term is a run of ASCII letters and non-ASCII characters; only A-Z are
-    lower-cased. Null texts, languages and sources are empty strings. Rows
-    that repeat count again.
+    lower-cased. Rows that repeat count again.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"])
-            keys = pc.binary_join_element_wise(pc.cast(pc.binary_length(names.field(0)), pa.string()), *names.flatten(), " ")
-            coded = keys.dictionary_encode()
+            lang, source = batch.column("lang"), batch.column("source")
+            coded = pc.binary_join_element_wise(pc.cast(pc.binary_length(lang), pa.string()), lang, source, " ").dictionary_encode()
             groups = coded.indices.to_numpy()
             first = np.unique(groups, return_index=True)[1]
-            parts = []
+            parts, size = [], 0
             for start, end, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 group, term, n, texts = _slice_counts(data, offsets, groups[start:end])
                 parts.append(pa.table({"group": group, "term": term, "n": n, "docs": texts}))
+                size += len(data)
+                if size >= RUN_BYTES:
+                    yield from _combined(parts, batch, first)
+                    parts, size = [], 0
             if parts:
-                found = pa.concat_tables(parts).group_by(["group", "term"]).aggregate([("n", "sum"), ("docs", "sum")])
-                row = pa.array(first[found["group"].to_numpy()])
-                yield from pa.table({"lang": batch.column("lang").take(row), "source": batch.column("source").take(row),
-                                     "term": found["term"].cast(pa.large_string()), "n": found["n_sum"],
-                                     "docs": found["docs_sum"]}).combine_chunks().to_batches()
+                yield from _combined(parts, batch, first)
+
+    return docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, docs long")
 
-    return (docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, n long, docs long")
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+
+def common_terms(docs: DataFrame, min_documents: int) -> DataFrame:
+    """``lang, source, term, n, lang_n, first`` for the terms in ``min_documents`` documents of their language.
+
+    ``lang_n`` counts the whole language; ``first`` marks one row for each of
+    its terms. All counts of a term meet in one exchange, where the rare ones end.
+    """
+    term = Window.partitionBy("lang", "term")
+    return (term_counts(docs).repartition("lang", "term").groupBy("lang", "source", "term")
+            .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+            .select("lang", "source", "term", "n", F.sum("n").over(term).alias("lang_n"),
+                    F.sum("docs").over(term).alias("lang_docs"), (F.min("source").over(term) == F.col("source")).alias("first"))
+            .filter(F.col("lang_docs") >= min_documents).drop("lang_docs"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -195,11 +217,8 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, liste
     start at 1; ties go by the item's UTF-8 bytes. No documents give no rows.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counts = saved(term_counts(docs), "divergence-counts")
-    kept = broadcast_if_small(counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
-                              .filter(F.col("docs") >= min_documents).drop("docs"))
-    rows = saved(counts.drop("docs").join(kept, ["lang", "term"]), "divergence-terms")
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    rows = saved(common_terms(docs, min_documents), "divergence-terms")
+    langs = rows.filter("first").groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     sizes = rows.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     in_lang = Window.partitionBy("lang")
     groups = broadcast_if_small(
