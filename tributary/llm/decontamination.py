@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,9 +169,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, stret
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that quote no item; columns as given."""
-    leaked = find_leaks(docs, items).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_leaked"]), "left_anti")
+    """The documents that quote no item; columns as given.
+
+    Texts are compared, not ids, so a clean text stays even if it shares its
+    id, or the lack of one, with a leaking one. Equal texts go together.
+    """
+    texts = docs.select(text_id("text").alias("doc_id"), "text")
+    leaked = find_leaks(texts, items).select(F.col("doc_id").alias("_leaked")).distinct()
+    return docs.join(leaked, text_id(docs["text"]) == leaked["_leaked"], "left_anti")
+
+
+def text_id(text: Column | str) -> Column:
+    """A key of a text, the same for equal texts; a null text has none."""
+    return F.sha2(text, 256)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import tiktoken
+from tokenizers import Tokenizer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How this kind of tokenizer cuts a text before merging bytes."""
 
+LONG_BLANKS = re.compile(r"\s{100000}")
+
 def _byte_of_letter() -> dict[str, int]:
     """Tokenizer files spell each byte as one letter: printable bytes as themselves, the others from U+0100 up."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -21,6 +25,7 @@ class Encoder:
     """Ids of texts, equal to those of the ``tokenizers`` library without special tokens added."""
 
     def __init__(self, spec: bytes):
+        self.spec, self.library = spec, None
         model = json.loads(spec)
         letters = _byte_of_letter()
         special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
@@ -31,7 +36,13 @@ class Encoder:
         self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> list[int]:
-        """The string of a special token in a text is that token, as in the library."""
+        """The string of a special token in a text is that token, as in the library.
+
+        The faster encoder fails on very long runs of blanks; the library takes those texts.
+        """
+        if LONG_BLANKS.search(text):
+            self.library = self.library or Tokenizer.from_str(self.spec.decode())
+            return self.library.encode(text, add_special_tokens=False).ids
         if any(s in text for s in self.special):
             return self.encoding.encode(text, allowed_special="all")
         return self.encoding.encode_ordinary(text)

@@ -92,29 +92,43 @@ def _complete(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]
 
     ``pieces`` are the parts of archives between record boundaries. A payload
     may hold the boundary's bytes itself; the content length tells, and the
-    next piece is then joined on again.
+    next piece is then joined on again. A boundary right after a line end can
+    be missed, so what follows a record in its piece is the next record.
     """
     boundary = (RECORD_END + VERSION).encode()
     for piece in pieces:
-        head, _, block = piece.removeprefix(VERSION.encode()).partition(b"\r\n\r\n")
-        fields = {k.strip().lower(): v.strip() for k, _, v in
-                  (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")) if k}
-        length, parts = int(fields["content-length"]), [block]
-        have = len(block)
-        while have < length:
-            more = next(pieces, None)
-            if more is None:
-                raise ValueError(f"archive ends inside record {fields.get('warc-record-id')}")
-            parts += [boundary, more]
-            have += len(boundary) + len(more)
-        yield fields, b"".join(parts)[:length]
+        rest = piece.removeprefix(VERSION.encode())
+        while rest:
+            head, _, block = rest.partition(b"\r\n\r\n")
+            fields = {k.strip().lower(): v.strip() for k, _, v in
+                      (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")) if k}
+            if "content-length" not in fields:
+                raise ValueError("archive holds bytes that are no record")
+            length, parts = int(fields["content-length"]), [block]
+            have = len(block)
+            while have < length:
+                more = next(pieces, None)
+                if more is None:
+                    raise ValueError(f"archive ends inside record {fields.get('warc-record-id')}")
+                parts += [boundary, more]
+                have += len(boundary) + len(more)
+            block = b"".join(parts)
+            yield fields, block[:length]
+            rest = block[length:]
+            if rest and rest != RECORD_END.encode():
+                if not rest.startswith(boundary):
+                    raise ValueError(f"archive holds bytes that are no record after record {fields.get('warc-record-id')}")
+                rest = rest[len(boundary):]
+            else:
+                rest = b""
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the archives below ``path``, one row each.
 
     ``payload_bytes`` is that of the full payload, ``payload`` is null for a
-    revisit. A response whose payload does not match its digest is an error.
+    revisit. A response whose payload does not match its digest is an error,
+    and so are bytes that belong to no record. Empty archives give no rows.
     """
     pieces = (spark.read.option("lineSep", RECORD_END + VERSION).text(path)
               .select(F.col("value").cast("binary").alias("value")))
