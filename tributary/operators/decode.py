@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,6 +132,77 @@ def _resolution(writer: RecordSchema, reader: RecordSchema):
     return plan
 
 
+class Resolver:
+    """Reads framed values of any known writer schema as columns of one reader schema."""
+
+    def __init__(self, registry: Registry, reader: RecordSchema, subject: str, only_schema_id: int | None = None):
+        self.types = [_ARROW_TYPES[f.kind] for f in reader.fields]
+        self.names = reader.names
+        self.writers = {sid: (writer, _resolution(writer, reader) if writer else None)
+                        for sid, writer in registry.writers(subject).items() if only_schema_id in (None, sid)}
+
+    def read(self, values: pa.Array) -> tuple[pa.Array, list[pa.Array], np.ndarray]:
+        """Header ids, the reader's columns, and for each value 0 or the number of its reason in ``REASONS``."""
+        n = len(values)
+        frames = Frames(values)
+        framed = frames.present & (frames.lengths >= HEADER_BYTES)
+        ids = frames.header_ids()
+        magic = frames.byte_at(frames.starts)
+        code = np.zeros(n, dtype=np.int8)
+        code[~frames.present] = 1
+        code[frames.present & ~framed] = 2
+        code[framed & (magic != 0)] = 3
+        candidates = framed & (magic == 0)
+        known = np.isin(ids, np.array(sorted(self.writers), dtype=np.int64))
+        code[candidates & ~known] = 4
+        pieces = []
+        for sid in np.unique(ids[candidates & known]):
+            rows = np.nonzero(candidates & (ids == sid))[0]
+            writer, plan = self.writers[int(sid)]
+            if writer is None:
+                code[rows] = 5
+                continue
+            columns, ok = read_records(frames, writer, rows, HEADER_BYTES)
+            resolved = []
+            for (src, default), target in zip(plan, self.types):
+                if src == "missing":
+                    ok = np.zeros(len(rows), dtype=bool)
+                    resolved.append(pa.nulls(len(rows), type=target))
+                elif src is None:
+                    resolved.append(pa.array([default] * len(rows), type=target))
+                else:
+                    resolved.append(columns[src].cast(target))
+            code[rows[~ok]] = 5
+            keep_rows = pa.array(ok)
+            pieces.append((rows, [pc.if_else(keep_rows, c, pa.scalar(None, c.type)) for c in resolved]))
+        placed = np.concatenate([r for r, _ in pieces]) if pieces else np.zeros(0, dtype=np.int64)
+        rest = np.setdiff1d(np.arange(n), placed, assume_unique=True)
+        inverse = np.empty(n, dtype=np.int64)
+        inverse[np.concatenate([placed, rest]).astype(np.int64)] = np.arange(n)
+        columns = [pa.concat_arrays([cols[j] for _, cols in pieces] + [pa.nulls(len(rest), type=target)]).take(pa.array(inverse))
+                   for j, target in enumerate(self.types)]
+        return pa.array(ids, type=pa.int64(), mask=~framed), columns, code
+
+
+def register_decoder(spark: SparkSession, registry: Registry, name: str = "decode_event",
+                     subject: str = DEFAULT_SUBJECT) -> None:
+    """Make ``name(value)`` callable in SQL: the value's record, typed, with the latest version's fields.
+
+    A value that does not decode gives NULL, never an error. Spark is told
+    that calls may differ, as it would otherwise move a filter on a decoded
+    column below the subquery that decodes, and so decode twice.
+    """
+    reader = registry.record_schema(None, subject)
+    resolver = Resolver(registry, reader, subject)
+
+    @F.arrow_udf(reader_struct(reader))
+    def decode(value: pa.Array) -> pa.Array:
+        _, columns, code = resolver.read(value)
+        return pa.StructArray.from_arrays(columns, resolver.names, mask=pa.array(code > 0))
+
+    spark.udf.register(name, decode.asNondeterministic())
+
+
 def decode_resolved(messages: DataFrame, registry: Registry, *,
                     reader_version: int | None = None,
                     subject: str = DEFAULT_SUBJECT,
@@ -156,76 +227,26 @@ def decode_resolved(messages: DataFrame, registry: Registry, *,
     if on_error not in ("fail", "mark"):
         raise ValueError("on_error must be 'fail' or 'mark'")
     reader = registry.record_schema(reader_version, subject)
-    writers: dict[int, tuple] = {}
-    for sid, writer in registry.writers(subject).items():
-        if only_schema_id is not None and sid != only_schema_id:
-            continue
-        writers[sid] = (writer, _resolution(writer, reader) if writer else None)
+    resolver = Resolver(registry, reader, subject, only_schema_id)
     keep = list(keep) if keep is not None else [c for c in messages.columns if c != value_col]
     _check_no_clash(keep, ["schema_id", "reason"] + reader.names)
     source = messages.select(*keep, value_col)
-    fields = reader.fields
     out_fields = ([source.schema[c] for c in keep]
                   + [T.StructField("schema_id", T.LongType())]
                   + list(reader_struct(reader).fields)
                   + [T.StructField("reason", T.StringType())])
     out_schema = T.StructType(out_fields)
-    arrow_types = [_ARROW_TYPES[f.kind] for f in fields]
     fail = on_error == "fail"
-    known_ids = np.array(sorted(writers), dtype=np.int64)
     n_keep = len(keep)
-    reason_names = np.array([None, NULL_VALUE, SHORT_FRAME, BAD_MAGIC, UNKNOWN_SCHEMA, BAD_BODY], dtype=object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.num_rows
-            frames = Frames(batch.column(n_keep))
-            framed = frames.present & (frames.lengths >= HEADER_BYTES)
-            ids = frames.header_ids()
-            magic = frames.byte_at(frames.starts)
-            code = np.zeros(n, dtype=np.int8)
-            code[~frames.present] = 1
-            code[frames.present & ~framed] = 2
-            code[framed & (magic != 0)] = 3
-            candidates = framed & (magic == 0)
-            known = np.isin(ids, known_ids)
-            code[candidates & ~known] = 4
-            pieces = []
-            for sid in np.unique(ids[candidates & known]):
-                rows = np.nonzero(candidates & (ids == sid))[0]
-                writer, plan = writers[int(sid)]
-                if writer is None:
-                    code[rows] = 5
-                    continue
-                columns, ok = read_records(frames, writer, rows, HEADER_BYTES)
-                resolved = []
-                for (src, default), target in zip(plan, arrow_types):
-                    if src == "missing":
-                        ok = np.zeros(len(rows), dtype=bool)
-                        resolved.append(pa.nulls(len(rows), type=target))
-                    elif src is None:
-                        resolved.append(pa.array([default] * len(rows), type=target))
-                    else:
-                        resolved.append(columns[src].cast(target))
-                code[rows[~ok]] = 5
-                keep_rows = pa.array(ok)
-                resolved = [pc.if_else(keep_rows, c, pa.scalar(None, c.type)) for c in resolved]
-                pieces.append((rows, resolved))
-            if fail and np.isin(code, (2, 3, 4, 5)).any():
-                raise ValueError(f"undecodable message ({reason_names[code[np.isin(code, (2, 3, 4, 5))][0]]}); "
+            ids, columns, code = resolver.read(batch.column(n_keep))
+            if fail and (code > 1).any():
+                raise ValueError(f"undecodable message ({REASONS[code[code > 1][0] - 1]}); "
                                  "decode with on_error='mark' to set such values aside")
-            placed = np.concatenate([r for r, _ in pieces]) if pieces else np.zeros(0, dtype=np.int64)
-            rest = np.setdiff1d(np.arange(n), placed, assume_unique=True)
-            order = np.concatenate([placed, rest]).astype(np.int64)
-            inverse = np.empty(n, dtype=np.int64)
-            inverse[order] = np.arange(n)
-            take = pa.array(inverse)
             arrays = [batch.column(i) for i in range(n_keep)]
-            arrays.append(pa.array(ids, type=pa.int64(), mask=~framed))
-            for j, target in enumerate(arrow_types):
-                parts = [cols[j] for _, cols in pieces] + [pa.nulls(len(rest), type=target)]
-                arrays.append(pa.concat_arrays(parts).take(take))
-            arrays.append(pa.array(reason_names[code], type=pa.string()))
+            arrays += [ids, *columns, pa.array(np.array([None, *REASONS], dtype=object)[code], type=pa.string())]
             yield pa.RecordBatch.from_arrays(arrays, names=out_names)
 
     out_names = [f.name for f in out_fields]

@@ -10,19 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import analytics, generate, maintenance
+from tributary.operators.decode import register_decoder
 from tributary.session import work_dir
 from tributary.sources import lake, tables
+from tributary.sources.registry import load_registry
 from tributary.sources.tables import HISTORY_SCHEMA
 
 # Default bookmark of the incremental reader.
 DEFAULT_BOOKMARK = "2026-03-10 00:00:00+00:00"
 
-# The example question asked of the ingested tables: clicks per page.
-DEFAULT_ADHOC_SQL = """
-SELECT page, COUNT(*) AS views
-FROM click_history
-WHERE action = 'click'
-GROUP BY page
+# How far ingestion has come: for each day, messages in the log and events in each table.
+INGESTION_PROGRESS_SQL = """
+SELECT day, sum(messages) AS messages, sum(typed_events) AS typed_events, sum(text_events) AS text_events
+FROM (
+  SELECT date_from_unix_date(int(floor(unix_micros(timestamp) / 86400000000))) AS day,
+         1 AS messages, 0 AS typed_events, 0 AS text_events
+  FROM click_log
+  UNION ALL
+  SELECT date_from_unix_date(int(floor(unix_micros(event_time) / 86400000000))), 0, 1, 0 FROM click_history
+  UNION ALL
+  SELECT date_from_unix_date(int(floor(try_cast(timestamp AS bigint) / 86400000))), 0, 0, 1
+  FROM click_events_text WHERE event_id IS NOT NULL
+)
+GROUP BY day
+"""
+
+# Clicks per page before anything is ingested. The subquery decodes each message once.
+RAW_PAGE_VIEWS_SQL = """
+SELECT event.page, count(*) AS views
+FROM (SELECT decode_event(value) AS event FROM click_log)
+WHERE event.action = 'click'
+GROUP BY event.page
 """
 
 
@@ -82,9 +100,16 @@ def generate_events(spark: SparkSession, root: str, n: int | None = None, seed:
     return generate.generate_events(spark, rows, lists, seed)
 
 
-def adhoc_sql(spark: SparkSession, root: str, sql: str = DEFAULT_ADHOC_SQL,
+def adhoc_sql(spark: SparkSession, root: str, sql: str = INGESTION_PROGRESS_SQL,
               args: dict | None = None) -> DataFrame:
-    """Run a user's SQL over the ingested tables, exposed as temporary views."""
+    """Run a user's SQL over the ingested tables and the log, exposed as temporary views."""
     for name in ("click_history", "click_events_text", "click_log"):
         tables.read_table(spark, root, name).createOrReplaceTempView(name)
     return spark.sql(sql, args=args)
+
+
+def sql_on_raw_log(spark: SparkSession, root: str, sql: str = RAW_PAGE_VIEWS_SQL, args: dict | None = None) -> DataFrame:
+    """Run a user's SQL on the message log, with ``decode_event(value)`` giving a message's typed fields."""
+    register_decoder(spark, load_registry(tables.schema_versions(spark, root)))
+    tables.click_log(spark, root).createOrReplaceTempView("click_log")
+    return spark.sql(sql, args=args)
