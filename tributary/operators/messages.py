@@ -266,6 +266,11 @@ def typed_rows(routed: DataFrame, field_names: list[str]) -> DataFrame:
     return routed.where(F.col("reason").isNull()).select("topic", "partition", "offset", *field_names)
 
 
+def typed_schema(registry: Registry, subject: str = DEFAULT_SUBJECT) -> T.StructType:
+    """The columns of :func:`typed_rows`."""
+    return T.StructType([*QUARANTINE_SCHEMA.fields[:3], *dec.reader_struct(registry.record_schema(None, subject)).fields])
+
+
 # ------------------------------------------------------------- encoding
 
 def encode_events(events: DataFrame, registry: Registry, version: int | None = None,

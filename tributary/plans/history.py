@@ -45,6 +45,12 @@ def validate_text_events(spark: SparkSession, root: str) -> DataFrame:
     return quality.valid_text_events(classified)
 
 
+def text_event_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the text table that can't be typed, with the first column that fails."""
+    classified = quality.classify_text_events(tables.click_events_text(spark, root))
+    return quality.rejected_text_events(classified).withColumnRenamed("reject_column", "failing_column")
+
+
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_event_report(_history(spark, root))
 

@@ -100,16 +100,26 @@ def decode_error_report(spark: SparkSession, root: str) -> DataFrame:
     return msg.decode_error_report(log, registry)
 
 
-def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the log through the router: typed rows go to the events table,
-    undecodable messages to the quarantine table, which is returned."""
+def _route(spark: SparkSession, root: str, job: str) -> tuple[lake.ChangelogTable, lake.ChangelogTable, Registry]:
+    """Stream the log through the router into an events and a quarantine table."""
     registry = load_registry(tables.schema_versions(spark, root))
-    run = work_dir(spark, "quarantine_bad_messages")
+    run = work_dir(spark, job)
     typed = lake.ChangelogTable(spark, f"{run}/events")
     quarantine = lake.ChangelogTable(spark, f"{run}/quarantine")
     runner.finish(jobs.run_router(log_stream(spark, root), registry, typed, quarantine,
                                   f"{run}/checkpoint", mode=CATCH_UP))
-    return quarantine.read(msg.QUARANTINE_SCHEMA).drop("batch_id")
+    return typed, quarantine, registry
+
+
+def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The messages that the router set aside as undecodable, with the reason."""
+    return _route(spark, root, "quarantine_bad_messages")[1].read(msg.QUARANTINE_SCHEMA).drop("batch_id")
+
+
+def quarantine_typed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The messages that the router let through, as typed rows with their message id."""
+    typed, _, registry = _route(spark, root, "quarantine_typed_rows")
+    return typed.read(msg.typed_schema(registry)).drop("batch_id")
 
 
 def encode_messages(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:

@@ -82,3 +82,15 @@ def streaming_approx_users(spark: SparkSession, root: str) -> DataFrame:
     runner.finish(jobs.run_daily_user_sketches(log_stream(spark, root), registry, table,
                                                f"{run}/checkpoint", mode=CATCH_UP))
     return jobs.read_daily_user_estimates(table)
+
+
+def recover_failed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every message as text, then report those that failed and add
+    the ones that only used another schema version to the ingested table."""
+    run = work_dir(spark, "recover_failed_messages")
+    registry = load_registry(tables.schema_versions(spark, root))
+    text, report = lake.ChangelogTable(spark, f"{run}/clickstream_events"), lake.ChangelogTable(spark, f"{run}/failures")
+    runner.finish(jobs.run_text_ingestion(log_stream(spark, root), registry, text, f"{run}/ingestion", mode=CATCH_UP))
+    runner.finish(jobs.run_failure_report(log_stream(spark, root), registry, report, f"{run}/recovery",
+                                          recover_into=text, mode=CATCH_UP))
+    return report.read(jobs.failure_schema(registry)).drop("batch_id")

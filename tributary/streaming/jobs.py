@@ -166,11 +166,98 @@ def run_all_events_ingestion(log: DataFrame, registry: Registry, table_path: str
 def print_batch(batch: DataFrame, batch_id: int) -> None:
     """Print a micro-batch in full on the driver's console, values untruncated.
 
-    The console sink with no row limit; the stream bounds what a batch holds.
+    Rows come over partition by partition, so the driver never holds the batch.
     """
     print(f"-------------------------------------------\nBatch: {batch_id}\n"
           f"-------------------------------------------")
-    batch.show(n=max(batch.count(), 1), truncate=False)
+    print(" | ".join(batch.columns))
+    for row in batch.toLocalIterator():
+        print(" | ".join("NULL" if value is None else str(value) for value in row))
+
+
+# ------------------------------------------------------- failed messages
+
+OTHER_SCHEMA = "other_schema"
+
+
+def failed_messages(log: DataFrame, registry: Registry, subject: str = DEFAULT_SUBJECT) -> DataFrame:
+    """Every message that the lenient decoder can't read, with the reason.
+
+    ``reason`` is the first failure of the message read with its own writer
+    schema, or ``other_schema`` if it reads well that way; its fields then
+    follow as text, and are NULL in all other rows. Deletions are no failures.
+    """
+    schema = registry.record_schema(None, subject)
+    identity = ["topic", "partition", "offset"]
+    lenient = dec.decode_lenient_columns(log.select(*identity, F.col("value").alias("raw"), "value"), schema,
+                                         keep=[*identity, "raw"])
+    failed = lenient.where(F.col("decode_error") == dec.DECODE_FAILED).select(*identity, "raw")
+    own = dec.decode_resolved(failed, registry, subject=subject, value_col="raw", keep=identity, on_error="mark")
+    return own.select(*identity, F.coalesce("reason", F.lit(OTHER_SCHEMA)).alias("reason"),
+                      *[F.col(n).cast("string").alias(n) for n in schema.names])
+
+
+def failure_schema(registry: Registry, subject: str = DEFAULT_SUBJECT) -> T.StructType:
+    """The columns of :func:`failed_messages`."""
+    fields = [T.StructField(n, T.StringType()) for n in ["reason", *registry.record_schema(None, subject).names]]
+    return T.StructType([f for f in ENVELOPE_SCHEMA.fields if f.name in ("topic", "partition", "offset")] + fields)
+
+
+def run_text_ingestion(log: DataFrame, registry: Registry, text: lake.ChangelogTable, checkpoint: str, *,
+                       mode: str = CONTINUOUS) -> StreamingQuery:
+    """Append every message, leniently decoded, to a table that :func:`run_failure_report` can add to."""
+    return runner.for_each_batch(text_events(log, registry), text.write_batch, checkpoint, mode=mode)
+
+
+def run_failure_report(log: DataFrame, registry: Registry, report: lake.ChangelogTable, checkpoint: str, *,
+                       recover_into: lake.ChangelogTable | None = None, mode: str = CONTINUOUS) -> StreamingQuery:
+    """Report each message that lenient ingestion could not decode, once.
+
+    ``recover_into``, the table of :func:`run_text_ingestion`, also gets the
+    messages that only used another schema version. They go into batches
+    numbered below zero, so they never meet those of the ingestion, and a
+    replayed batch replaces itself.
+    """
+    names = registry.record_schema().names
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            report.write_batch(batch, batch_id)
+            if recover_into:
+                recover_into.write_batch(batch.where(F.col("reason") == OTHER_SCHEMA).select(*names), -1 - batch_id)
+        finally:
+            batch.unpersist()
+
+    return runner.for_each_batch(failed_messages(log, registry), write, checkpoint, mode=mode)
+
+
+# ------------------------------------------------------------- mirroring
+
+def newest_events(log: DataFrame, registry: Registry, subject: str = DEFAULT_SUBJECT) -> DataFrame:
+    """Per topic partition and key, the message with the highest offset that
+    decodes or deletes, kept as streaming aggregate state.
+
+    ``event`` is NULL after a deletion. Damaged messages and those without a
+    key are ignored, so an earlier event stands.
+    """
+    keep = ["topic", "partition", "offset", "key"]
+    decoded = dec.decode_resolved(log.where(F.col("key").isNotNull()).select(*keep, "value"), registry, subject=subject,
+                                  keep=keep, on_error="mark")
+    names = registry.record_schema(None, subject).names
+    event = F.when(F.col("reason").isNull(), F.struct(*names))
+    return (decoded.where(F.col("reason").isNull() | (F.col("reason") == dec.NULL_VALUE))
+            .groupBy("topic", "partition", "key").agg(F.max_by(F.struct("offset", event.alias("event")), "offset").alias("_m"))
+            .select("topic", "partition", "key", "_m.offset", "_m.event"))
+
+
+def read_mirror(table: lake.ChangelogTable, registry: Registry, subject: str = DEFAULT_SUBJECT) -> DataFrame:
+    """The mirrored table: one typed row for each key that is not deleted."""
+    schema = registry.record_schema(None, subject)
+    keys = [f for f in ENVELOPE_SCHEMA.fields if f.name in ("topic", "partition", "key")]
+    full = T.StructType([*keys, T.StructField("offset", T.LongType()), T.StructField("event", dec.reader_struct(schema))])
+    return (table.latest_per_key(full, ["topic", "partition", "key"]).where(F.col("event").isNotNull())
+            .select("topic", "partition", "key", "offset", "event.*"))
 
 
 # ------------------------------------------------------------- archiving
@@ -323,7 +410,7 @@ def read_daily_user_estimates(table: lake.ChangelogTable) -> DataFrame:
 
 def start_record(checkpoint: str) -> str:
     """Where a ``latest`` stream keeps the offsets it started after."""
-    return f"{checkpoint.rstrip('/')}-start-offsets"
+    return f"{checkpoint.rstrip('/')}-start-offsets.json"
 
 
 def latest_log_stream(spark: SparkSession, log_path: str, checkpoint: str, *, glob: str | None = None,

@@ -14,6 +14,8 @@ checkpoint and filtering the stream to later offsets, on every restart.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,22 +60,22 @@ def start_offsets(spark: SparkSession, path: str, record_at: str, glob: str | No
     """The offsets a ``latest`` stream starts after, fixed at its first start.
 
     At first start the newest offset per topic partition currently in the log
-    is written to ``record_at``; later calls read that record back and never
-    look at the log's current end again. A partition with no messages at
-    first start has no row, so it is read from its earliest offset.
+    is recorded in the file ``record_at``; later calls read that record back
+    and never look at the log's current end again. The file appears whole or
+    not at all, so a start that dies before is simply the first one again. A
+    partition with no messages at first start has no row, so it is read from
+    its earliest offset.
     """
-    if lake.path_exists(spark, f"{record_at}/_SUCCESS"):
-        return spark.read.schema(START_OFFSETS_SCHEMA).parquet(record_at)
-    reader = spark.read.schema(ENVELOPE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if lake.list_names(spark, path):
-        current = (reader.parquet(path).groupBy("topic", "partition")
-                   .agg(F.max("offset").alias("start_after")))
-    else:
-        current = spark.createDataFrame([], START_OFFSETS_SCHEMA)
-    current.coalesce(1).write.parquet(record_at)
-    return spark.read.schema(START_OFFSETS_SCHEMA).parquet(record_at)
+    if not lake.path_exists(spark, record_at):
+        current = []
+        if lake.list_names(spark, path):
+            reader = spark.read.schema(ENVELOPE_SCHEMA)
+            if glob:
+                reader = reader.option("pathGlobFilter", glob)
+            # One row for each topic partition, as a consumer group's positions are.
+            current = [list(r) for r in reader.parquet(path).groupBy("topic", "partition").agg(F.max("offset")).collect()]
+        lake.create_text(spark, record_at, json.dumps(current))
+    return spark.createDataFrame([tuple(r) for r in json.loads(lake.read_text(spark, record_at))], START_OFFSETS_SCHEMA)
 
 
 def after_start(stream: DataFrame, starts: DataFrame) -> DataFrame:
