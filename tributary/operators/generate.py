@@ -61,7 +61,12 @@ def generate_events(spark: SparkSession, n: int, lists: dict[str, DataFrame], se
                     t0_millis: int = DEFAULT_T0_MILLIS) -> DataFrame:
     """``n`` events; ``lists`` maps ``user``, ``action``, ``company`` to
     indexed value lists (``idx, value``) from ``indexed_values``."""
-    rows = spark.range(0, n).withColumnRenamed("id", "i")
+    return numbered_events(spark.range(0, n).withColumnRenamed("id", "i"), lists, seed, t0_millis)
+
+
+def numbered_events(rows: DataFrame, lists: dict[str, DataFrame], seed: int = 42,
+                    t0_millis: int = DEFAULT_T0_MILLIS) -> DataFrame:
+    """The events of the row numbers ``i`` in ``rows``, whatever other rows there are."""
     sized = {}
     for name, lst in lists.items():
         size = lst.count()

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from tributary.functions.timefn import millis_to_instant, utc_minute
 from tributary.operators import decode as dec
 from tributary.operators.sequences import with_previous
-from tributary.operators.messages import encode_events
 from tributary.sources.registry import DEFAULT_SUBJECT, Registry
 
 ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -294,23 +293,3 @@ def delete_tombstoned_in_place(table, log: DataFrame) -> int:
 def key_partition(key_bytes: F.Column, partitions: int) -> F.Column:
     """The producer's default partition of a key: CRC-32 of its bytes mod N."""
     return F.pmod(F.crc32(key_bytes), F.lit(partitions)).cast("int")
-
-
-def publish_events(events: DataFrame, registry: Registry, topic: str = "clickstream",
-                   partitions: int = 3, subject: str = DEFAULT_SUBJECT,
-                   ends: dict[int, int] | None = None) -> DataFrame:
-    """Envelope rows for publishing events: key = UTF-8 event id, value framed
-    under the latest version, partition by key hash.
-
-    Offsets are ``monotonically_increasing_id()`` past ``ends``, the log's end
-    offset by partition: unique, and increasing in the order each task writes
-    its rows, with no shuffle to number them.
-    """
-    first = F.array(*[F.lit((ends or {}).get(p, 0)).cast("bigint") for p in range(partitions)])
-    encoded = encode_events(events, registry, None, subject)
-    key = F.encode(F.col("event_id"), "UTF-8")
-    return encoded.select(
-        key.alias("key"), "value", F.lit(topic).alias("topic"),
-        key_partition(key, partitions).alias("partition"),
-        (first[key_partition(key, partitions)] + F.monotonically_increasing_id()).alias("offset"),
-        F.current_timestamp().alias("timestamp"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tributary.plans.tables import value_lists
 from tributary.session import work_dir
 from tributary.sources import lake, tables
 from tributary.sources.registry import load_registry
@@ -94,3 +95,17 @@ def recover_failed_messages(spark: SparkSession, root: str) -> DataFrame:
     runner.finish(jobs.run_failure_report(log_stream(spark, root), registry, report, f"{run}/recovery",
                                           recover_into=text, mode=CATCH_UP))
     return report.read(jobs.failure_schema(registry)).drop("batch_id")
+
+
+def produce_clickstream(spark: SparkSession, root: str, n: int | None = None, seed: int = 42, runs: int = 3) -> DataFrame:
+    """Publish ``n`` generated events (as many as the events table has by
+    default) to a new log, as a stream that stops and resumes between runs."""
+    run = work_dir(spark, "produce_clickstream")
+    history = tables.click_history(spark, root)
+    registry, lists = load_registry(tables.schema_versions(spark, root)), value_lists(history)
+    n = history.count() if n is None else n
+    log = lake.ChangelogTable(spark, f"{run}/log")
+    for _ in range(runs):
+        runner.finish(jobs.run_producer(spark, n, lists, registry, log, f"{run}/checkpoint", version=2, seed=seed,
+                                        rows_per_batch=max(1, -(-n // runs)), mode=CATCH_UP))
+    return log.read(ENVELOPE_SCHEMA).drop("batch_id", "timestampType")

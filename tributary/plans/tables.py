@@ -92,10 +92,15 @@ def sliding_window_clicks(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sliding_window_clicks(tables.click_history(spark, root))
 
 
+def value_lists(history: DataFrame) -> dict[str, DataFrame]:
+    """The values that synthetic events draw from."""
+    return {c: generate.indexed_values(history, c) for c in ("user", "action", "company")}
+
+
 def generate_events(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
     """Synthetic events drawn from the values seen in the events table."""
     history = tables.click_history(spark, root)
-    lists = {c: generate.indexed_values(history, c) for c in ("user", "action", "company")}
+    lists = value_lists(history)
     rows = history.count() if n is None else n
     return generate.generate_events(spark, rows, lists, seed)
 

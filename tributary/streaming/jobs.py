@@ -26,8 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.functions.timefn import millis_to_instant, utc_day
 from tributary.operators import decode as dec
 from tributary.operators import messages as msg
-from tributary.operators import sketches
+from tributary.operators import generate, sketches
 from tributary.operators.analytics import CLICK, is_action
+from tributary.operators.publish import event_messages, numbered_messages
 from tributary.sources import lake
 from tributary.sources.registry import DEFAULT_SUBJECT, Registry
 from tributary.sources.tables import CLICK_TABLE_SCHEMA, ENVELOPE_SCHEMA
@@ -232,6 +233,30 @@ def run_failure_report(log: DataFrame, registry: Registry, report: lake.Changelo
     return runner.for_each_batch(failed_messages(log, registry), write, checkpoint, mode=mode)
 
 
+# ------------------------------------------------------------- producing
+
+def run_producer(spark: SparkSession, events: int, lists: dict[str, DataFrame], registry: Registry, log: lake.ChangelogTable,
+                 checkpoint: str, *, rows_per_batch: int, version: int | None = None, seed: int = 42,
+                 t0_millis: int = generate.DEFAULT_T0_MILLIS, mode: str = CONTINUOUS) -> StreamingQuery:
+    """Generate events 0 to ``events`` - 1 as a stream and publish each to ``log``.
+
+    The events are those of ``generate_events`` for the same seed. A
+    catch-up run publishes one batch. A replayed batch replaces itself, with
+    the same events and offsets.
+    """
+    rows = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+            .select(F.col("value").alias("i")).where(F.col("i") < events))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        before = log.read(ENVELOPE_SCHEMA).where(F.col("batch_id") < batch_id)
+        ends = {r["partition"]: r["end"] for r in
+                before.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()}
+        made = generate.numbered_events(batch, lists, seed, t0_millis)
+        log.write_batch(numbered_messages(event_messages(made, registry, version), ends=ends), batch_id)
+
+    return runner.for_each_batch(rows, publish, checkpoint, mode=mode)
+
+
 # ------------------------------------------------------------- mirroring
 
 def newest_events(log: DataFrame, registry: Registry, subject: str = DEFAULT_SUBJECT) -> DataFrame:

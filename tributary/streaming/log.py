@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.operators.logops import from_positions, log_end_offsets, publish_events
+from tributary.operators.logops import from_positions, log_end_offsets
+from tributary.operators.publish import event_messages, numbered_messages
 from tributary.sources import lake
 from tributary.sources.registry import Registry
 from tributary.sources.tables import ENVELOPE_SCHEMA
@@ -94,5 +95,10 @@ def append_events(events: DataFrame, registry: Registry, path: str, topic: str =
     if lake.list_names(spark, path):
         log = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).where(F.col("topic") == topic)
         ends = {r["partition"]: r["log_end_offset"] for r in log_end_offsets(log).collect()}
-    messages = publish_events(events, registry, topic, partitions, ends=ends)
-    messages.withColumn("timestampType", F.lit(0)).write.mode("append").parquet(path)
+    numbered_messages(event_messages(events, registry), topic, partitions, ends).write.mode("append").parquet(path)
+
+
+def append_to_topic(events: DataFrame, registry: Registry, bootstrap: str, topic: str = "clickstream") -> None:
+    """Publish events to a Kafka topic, which numbers and partitions them (requires the Spark Kafka connector)."""
+    (event_messages(events, registry).select("key", "value", F.lit(topic).alias("topic"))
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap).save())
