@@ -201,6 +201,7 @@ def page_rank(spark: SparkSession, transitions: DataFrame, damping: float = 0.85
     global sum inside an iteration, and a page nobody moves to keeps the
     constant teleport value, so only pages with incoming moves are stored.
 
+    Pages are numbered first, so the iterations move numbers, not page text.
     Each iteration joins the edges with the current values (broadcast when
     their size in bytes, which is measured first, is small enough) and sums by
     target page: one shuffle. ``block`` iterations run as one chained plan,
@@ -209,17 +210,16 @@ def page_rank(spark: SparkSession, transitions: DataFrame, damping: float = 0.85
     stops once it is below ``tolerance``.
     """
     ensure_checkpoint_dir(spark)
+    named = (transitions.select(F.explode(F.array("from_page", "to_page")).alias("name")).distinct()
+             .withColumn("page", F.monotonically_increasing_id()).checkpoint())
+    n = named.count()
+    size, nodes = 32 * n, named.select("page")
+    source, target = (named.select(F.col("name").alias(c), F.col("page").alias(i)) for c, i in (("from_page", "src"), ("to_page", "dst")))
     out_w = transitions.groupBy("from_page").agg(F.sum("moves").alias("_out"))
-    edges = (transitions.join(out_w, "from_page")
-             .select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"),
-                     (F.col("moves") / F.col("_out")).alias("w"))
-             .checkpoint())
-    nodes = (edges.select(F.col("src").alias("page"))
-             .union(edges.select(F.col("dst").alias("page"))).distinct()
-             .checkpoint())
-    n, size = nodes.agg(F.count("*"), F.sum(F.octet_length("page") + 32)).first()
+    edges = (transitions.join(out_w, "from_page").join(source, "from_page").join(target, "to_page")
+             .select("src", "dst", (F.col("moves") / F.col("_out")).alias("w")).checkpoint())
     if n == 0:
-        return nodes.select("page", F.lit(0.0).alias("rank"))
+        return named.select(F.col("name").alias("page"), F.lit(0.0).alias("rank"))
     teleport = (1.0 - damping) / n
     share = F.broadcast if size <= MAX_BROADCAST_BYTES else (lambda df: df)
 
@@ -247,8 +247,8 @@ def page_rank(spark: SparkSession, transitions: DataFrame, damping: float = 0.85
         x = pair.select("page", "x")
         if delta < tolerance:
             break
-    ranked = nodes.join(x, "page", "left")
-    return ranked.select("page", (F.coalesce("x", F.lit(teleport)) / F.lit(s_cur)).alias("rank"))
+    ranked = named.join(x, "page", "left")
+    return ranked.select(F.col("name").alias("page"), (F.coalesce("x", F.lit(teleport)) / F.lit(s_cur)).alias("rank"))
 
 
 # --------------------------------------------------------------- segments

@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.logops import broadcast_if_small
-from tributary.session import ensure_checkpoint_dir
+from tributary.session import broadcast_if_small, ensure_checkpoint_dir
 
 # Epoch milliseconds of 2026-03-01 00:00:00 UTC, the default first timestamp.
 DEFAULT_T0_MILLIS = 1_772_323_200_000

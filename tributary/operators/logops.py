@@ -13,7 +13,6 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,28 +20,12 @@ from pyspark.sql import types as T
 from tributary.functions.timefn import millis_to_instant, utc_minute
 from tributary.operators import decode as dec
 from tributary.operators.sequences import with_previous
+from tributary.session import broadcast_if_small
 from tributary.sources.registry import DEFAULT_SUBJECT, Registry
 
 ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 TOPIC_PARTITION = ["topic", "partition"]
 
-# A per-partition summary beyond this many bytes is not broadcast; the join
-# then falls back to a shuffle join, which AQE may still convert or split.
-MAX_BROADCAST_BYTES = 32 << 20
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when its rows, as text, take at most ``max_bytes``.
-
-    The frame is persisted first, so measuring it does not compute it twice.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
-    if size <= max_bytes:
-        return F.broadcast(df)
-    return df
-
-
 # --------------------------------------------------------------- reports
 
 OFFSET_GAP_CHECK_SQL = """

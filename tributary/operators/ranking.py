@@ -15,8 +15,8 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.logops import broadcast_if_small, key_partition
-from tributary.session import saved
+from tributary.operators.logops import key_partition
+from tributary.session import broadcast_if_small, saved
 
 TASK_BITS = 33
 """``monotonically_increasing_id`` keeps the task above and the row below this bit."""

@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tributary.operators.logops import broadcast_if_small
-from tributary.session import work_dir
+from tributary.session import broadcast_if_small, work_dir
 
 # ----------------------------------------------------------- distinct counts
 

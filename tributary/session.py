@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job in this library expects. AQE re-plans joins and coalesces
 # small shuffle partitions at run time and splits skewed join partitions.
@@ -79,6 +81,23 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# A table beyond this many bytes is not broadcast; the join then falls back to
+# a shuffle join, which AQE may still convert or split.
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its rows, as text, take at most ``max_bytes``.
+
+    The frame is persisted first, so measuring it does not compute it twice.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    if size <= max_bytes:
+        return F.broadcast(df)
+    return df
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.setCheckpointDir`` at the configured root.
 
