@@ -78,7 +78,20 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    written._written_to = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables from :func:`saved` that nothing will read again.
+
+    Only such tables, made in this session, can be given.
+    """
+    for df in tables:
+        context = df.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(df._written_to)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 # A table beyond this many bytes is not broadcast; the join then falls back to
