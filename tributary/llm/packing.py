@@ -6,7 +6,7 @@ pieces seed windows. Each seed is compared with every other unused piece by
 BM25, with token ids as terms; a piece goes to the seed that it resembles most,
 and a seed's pieces, best first, fill its window. The last one is cut where the
 window ends. Its rest, and the pieces of windows that stay short, wait for the
-next pass, which has other seeds. The last few pieces are packed one by one.
+next pass, which has other seeds. What one index can hold in the end is packed piece by piece.
 """
 
 from __future__ import annotations
@@ -24,18 +24,18 @@ from pyspark.sql import types as T
 from tributary.llm.tokens import Encoder, read_tokenizer
 from tributary.llm.words import mix
 from tributary.llm.work import saved, table
+from tributary.session import discard
 
 WINDOW = 1024
 END = 0
 K1, B = 1.2, 0.75
 ENCODED_TEXTS = 64
-LAST_PIECES = 20_000
-"""So many pieces are packed by a single task."""
 FOUND = 64
 """Neighbours that a seed asks for, at least."""
 BLOCK_HITS = 1 << 20
 """Neighbours that a task keeps at a time, for all seeds it looks up."""
-INDEXED_PIECES = 8192
+INDEXED_PIECES = 4096
+"""Pieces in one index. Passes go on until a single index holds all that are left."""
 COMMON = 0.05
 """Share of pieces from which a term has a full row of scores instead of a list."""
 
@@ -136,11 +136,13 @@ def _best(scores: np.ndarray, pieces: np.ndarray, seed: int, found: int) -> np.n
     return np.concatenate([above, equal[np.argsort(order)[:found - len(above)]]])
 
 
-def neighbours(seeds: DataFrame, pieces: DataFrame, weights: np.ndarray, length: float, found: int = FOUND) -> DataFrame:
+def neighbours(seeds: DataFrame, pieces: DataFrame, weights: np.ndarray, length: float, found: int = FOUND,
+               made: list[DataFrame] | None = None) -> DataFrame:
     """``seed, seed_size, piece, size, score``: the ``found`` of all ``pieces`` that are most like each seed.
 
     Both have ``piece, ids``. Seeds are looked up in blocks of bounded size;
-    every task compares a block with its own share of the pieces.
+    every task compares a block with its own share of the pieces. ``made``
+    collects the tables behind the result, for the caller to discard.
     """
     context = seeds.sparkSession.sparkContext
     known = context.broadcast((weights, length))
@@ -187,6 +189,8 @@ def neighbours(seeds: DataFrame, pieces: DataFrame, weights: np.ndarray, length:
         hits = saved(shares.mapInArrow(look_up(block), kind).withColumn("rank", rank).filter(F.col("rank") <= found).drop("rank"),
                      "packing-neighbours")
         block.destroy()
+        if made is not None:
+            made.append(hits)
         out = hits if out is None else out.unionAll(hits)
     return out
 
@@ -245,7 +249,7 @@ def _filled(hits: DataFrame, window: int) -> DataFrame:
             .select("part.piece", "part.length", F.col("seed").alias("sequence_id"), "part.offset"))
 
 
-def _arranged(pieces: DataFrame, weights: np.ndarray, length: float, window: int, last_pieces: int = LAST_PIECES) -> DataFrame:
+def _arranged(pieces: DataFrame, weights: np.ndarray, length: float, window: int, last_pieces: int = INDEXED_PIECES) -> DataFrame:
     """``piece, skipped, length, sequence_id, offset``: where each part of each of ``pieces(piece, ids)`` goes.
 
     A sequence has the number of the piece that it begins with.
@@ -259,12 +263,14 @@ def _arranged(pieces: DataFrame, weights: np.ndarray, length: float, window: int
         found = min(max(found, int(4 * window * n / total)), n)
         # Seeds for half of all windows, so that most find enough pieces.
         is_seed = F.pmod(F.xxhash64("piece", F.lit(turn)), F.lit(1 << 30)) < int((1 << 30) * total / (2 * window * n))
-        hits = neighbours(free.filter(is_seed), free.filter(~is_seed), weights, length, found)
+        made: list[DataFrame] = []
+        hits = neighbours(free.filter(is_seed), free.filter(~is_seed), weights, length, found, made)
         placed = saved(free.select("piece", "skipped").join(_filled(hits, window), "piece"), "packing-places")
         used = placed.select("piece", F.col("length").alias("used"))
         rest = free.join(used, "piece", "left").withColumn("used", F.coalesce("used", F.lit(0))).filter(F.col("used") < size)
-        free = saved(rest.select("piece", (F.col("skipped") + F.col("used")).alias("skipped"),
+        before, free = free, saved(rest.select("piece", (F.col("skipped") + F.col("used")).alias("skipped"),
                                  F.expr("substring(ids, cast(4 * used + 1 as int))").alias("ids")), "packing-unused")
+        discard(*made, *[before] * bool(turn))
         done.append(placed)
         if placed.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0] < total / 10:
             found *= 2
@@ -322,6 +328,7 @@ def pack(docs: DataFrame, tokenizer: bytes, window: int = WINDOW) -> DataFrame:
 
     pieces = saved(tokens.mapInArrow(cut, T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
         "piece long, at long, ids binary, doc_tokens long").fields])), "packing-pieces")
+    discard(tokens)
     full = F.octet_length("ids") == 4 * window
     places = _arranged(pieces.filter(~full), weights, length, window)
     return (pieces.filter(~full).join(places, "piece").select(
