@@ -6,13 +6,16 @@ pieces seed windows. Each seed is compared with every other unused piece by
 BM25, with token ids as terms; a piece goes to the seed that it resembles most,
 and a seed's pieces, best first, fill its window. The last one is cut where the
 window ends. Its rest, and the pieces of windows that stay short, wait for the
-next pass, which has other seeds. What one index can hold in the end is packed piece by piece.
+next pass, which has other seeds. Once passes place
+little, what is left is dealt into shares that one index holds, each packed
+piece by piece; the last window of every share stays open and is dealt again.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +33,15 @@ WINDOW = 1024
 END = 0
 K1, B = 1.2, 0.75
 ENCODED_TEXTS = 64
+PLACE = ["piece", "skipped", "length", "sequence_id", "offset"]
 FOUND = 64
 """Neighbours that a seed asks for, at least."""
 BLOCK_HITS = 1 << 20
 """Neighbours that a task keeps at a time, for all seeds it looks up."""
 INDEXED_PIECES = 4096
-"""Pieces in one index. Passes go on until a single index holds all that are left."""
+"""About the most pieces in one index."""
+LEAST_PLACED = 0.2
+"""Passes over all pieces go on while they place this share of what is left."""
 COMMON = 0.05
 """Share of pieces from which a term has a full row of scores instead of a list."""
 
@@ -272,30 +278,40 @@ def _arranged(pieces: DataFrame, weights: np.ndarray, length: float, window: int
                                  F.expr("substring(ids, cast(4 * used + 1 as int))").alias("ids")), "packing-unused")
         discard(*made, *[before] * bool(turn))
         done.append(placed)
-        if placed.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0] < total / 10:
-            found *= 2
+        if placed.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0] < LEAST_PLACED * total:
+            break
         turn += 1
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, skipped, ids = [], [], []
-        for batch in batches:
-            numbers.extend(batch.column("piece").to_pylist())
-            skipped.extend(batch.column("skipped").to_pylist())
-            ids.extend(_ids(value).copy() for value in batch.column("ids"))
+    return reduce(DataFrame.unionByName, [*done, *_packed_in_shares(free, weights, length, window, last_pieces)])
+
+
+def _packed_in_shares(free: DataFrame, weights: np.ndarray, length: float, window: int, most: int) -> list[DataFrame]:
+    """Places of all of ``free(piece, skipped, ids)``; each share keeps its full windows, the last one all."""
+
+    def fill(share: pa.Table) -> pa.Table:
+        numbers, skipped = (share[c].to_numpy() for c in ("piece", "skipped"))
         rows = []
-        for parts in fill_windows(ids, weights, length, window):
-            offset = 0
+        for parts in fill_windows([_ids(value) for value in share["ids"]], weights, length, window):
+            offset, whole = 0, sum(b - a for _, a, b in parts) == window
             for piece, a, b in parts:
-                rows.append((numbers[piece], skipped[piece] + a, b - a, numbers[parts[0][0]], offset))
+                rows.append((numbers[piece], skipped[piece] + a, b - a, numbers[parts[0][0]], offset, whole))
                 offset += b - a
-        columns = list(zip(*rows)) if rows else [()] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                         ["piece", "skipped", "length", "sequence_id", "offset"])
-
-    last = free.coalesce(1).mapInArrow(finish, "piece long, skipped long, length long, sequence_id long, offset long")
-    for placed in done:
-        last = last.unionByName(placed)
-    return last
+        columns = list(zip(*rows))
+        kinds = [pa.int64()] * 5 + [pa.bool_()]
+        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*PLACE, "whole"])
+
+    done: list[DataFrame] = []
+    while True:
+        shares = 1 + (free.count() - 1) // most
+        share = F.pmod(F.xxhash64("piece", F.lit(len(done))), F.lit(max(shares, 1)))
+        placed = saved(free.groupBy(share.alias("share")).applyInArrow(
+            fill, ", ".join(f"{c} long" for c in PLACE) + ", whole boolean"), "packing-shares")
+        if shares <= 1:
+            return [*done, placed.select(*PLACE)]
+        done.append(placed.filter("whole").select(*PLACE))
+        is_open = placed.filter("not whole").select("piece", F.col("skipped").alias("at"), "length")
+        free = saved(free.join(is_open, "piece").select("piece", F.col("at").alias("skipped"), F.expr(
+            "substring(ids, cast(4 * (at - skipped) + 1 as int), cast(4 * length as int))").alias("ids")), "packing-unused")
 
 
 def pack(docs: DataFrame, tokenizer: bytes, window: int = WINDOW) -> DataFrame:
