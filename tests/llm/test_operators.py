@@ -61,11 +61,12 @@ def test_revisits_name_the_first_equal_payload(spark):
 def test_shared_lines_stay_in_the_largest_document_only(spark, odd):
     line = "This line is long enough to count."
     texts = [f"{line}\none", f"  {line.upper()} \ntwo\n{line}", f"three\n{line}", f"{line}\nfour\n{line}", "short\n", "short\n", "short\n"]
-    got = {r.doc_id: (r.text, r._n_lines, r._n_dropped) for r in line_dedup.drop_shared_lines(docs(spark, texts)).collect()}
+    got = {r.doc_id: (r.text, r.n_lines, r.n_dropped)
+           for r in line_dedup.drop_shared_lines(docs(spark, texts), counts=("n_lines", "n_dropped")).collect()}
     assert got == {0: ("one", 2, 1), 1: ("two", 3, 2), 2: ("three", 2, 1), 3: (texts[3], 3, 0),
                    4: ("short\n", 2, 0), 5: ("short\n", 2, 0), 6: ("short\n", 2, 0)}
     kept = line_dedup.drop_shared_lines(odd)
-    assert kept.count() == odd.count() and kept.columns[:len(odd.columns)] == odd.columns
+    assert kept.count() == odd.count() and kept.columns == odd.columns
 
 
 def test_near_duplicates_match_brute_force(spark, odd):
@@ -117,6 +118,17 @@ def test_leaks_with_replaced_words_are_found(spark, odd):
     assert decontamination.find_leaks(odd, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_with_any_word_replaced(spark):
+    texts, items = {}, []
+    for n in range(5, 13):
+        item = [f"n{n}w{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        for changed in combinations(range(n), n // 5):
+            texts[len(texts)] = (n, " ".join(["before", *("other" if i in changed else w for i, w in enumerate(item)), "after"]))
+    found = decontamination.find_leaks(docs(spark, [t for _, t in texts.values()]), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.start) for r in found.collect()} == {(i, n, 1) for i, (n, _) in texts.items()}
+
+
 def test_packing_places_every_token_once(spark, odd):
     tokenizer = read_tokenizer(os.environ["TOKENIZER_DIR"])
     encoder = Encoder(tokenizer)

@@ -1,7 +1,8 @@
 """Benchmark decontamination with spaced seeds.
 
-A seed hashes five words of a short span and skips the others, by a fixed
-mask, so a replaced word spoils only the seeds that look at it. Seeds of the
+A seed hashes five words of a short span, or four for a short item, and skips
+the others, by a fixed mask, so a replaced word spoils only the seeds that look
+at it. Seeds of the
 documents that may be seeds of the benchmark (a filter of fixed size tells)
 are joined with those of the benchmark; a hit fixes how the two texts align,
 and the words around it are then compared one by one.
@@ -18,22 +19,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.llm.words import Words, find_words, mix, text_slices
-from tributary.llm.work import saved, table
+from tributary.llm.work import free_name, saved, table
 
 MASKS = ("11111", "1101101", "10110011")
 """1: a word that is hashed, 0: one that may be any."""
+SHORT_MASKS = ("1111", "10111", "11011", "11101")
+SHORT = 12
+"""Items of fewer words have these masks instead: they find every place of one or two replaced words."""
 STRETCH = 20
 FILTER_BITS = 23
 
 
-def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(words: Words, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Seed and first word of every mask at every place that its row has room for."""
     hashes = words.hashes()
     left = np.repeat(words.bounds[1:], words.counts) - np.arange(len(hashes))
     seeds, places = [], []
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         at = np.flatnonzero(left >= len(mask))
-        total = np.full(len(at), number, np.uint64)
+        total = np.full(len(at), int(mask, 2), np.uint64)
         for k, used in enumerate(mask):
             if used == "1":
                 total = total * np.uint64(0x100000001B3) + hashes[at + k]
@@ -49,12 +53,15 @@ def _benchmark_seeds(items: DataFrame) -> DataFrame:
         for batch in batches:
             for first, _, data, offsets in text_slices(batch.column("text")):
                 words = find_words(data, offsets, fold=True)
-                seeds, at = _seeds(words)
-                rows = words.rows[at]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("item_id").take(pa.array(first + rows)), pa.array(seeds.view(np.int64)),
-                     pa.array(at - words.bounds[rows]), pa.array(words.counts[rows])],
-                    ["item_id", "seed", "place", "n_words"])
+                for masks, is_short in ((MASKS, False), (SHORT_MASKS, True)):
+                    seeds, at = _seeds(words, masks)
+                    mine = (words.counts[words.rows[at]] < SHORT) == is_short
+                    seeds, at = seeds[mine], at[mine]
+                    rows = words.rows[at]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("item_id").take(pa.array(first + rows)), pa.array(seeds.view(np.int64)),
+                         pa.array(at - words.bounds[rows]), pa.array(words.counts[rows])],
+                        ["item_id", "seed", "place", "n_words"])
 
     kind = items.schema["item_id"]
     return items.mapInArrow(find, T.StructType([kind, *T._parse_datatype_string(
@@ -78,12 +85,13 @@ def _seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     packed[marked["at"]] = marked["bits"].to_numpy(np.int64).astype(np.uint32)
     cells = np.unpackbits(packed.view(np.uint8), bitorder="little").astype(bool)
     known = docs.sparkSession.sparkContext.broadcast(cells)
+    masks = MASKS if seeds.filter(F.col("n_words") < SHORT).isEmpty() else MASKS + SHORT_MASKS
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_slices(batch.column("text")):
                 words = find_words(data, offsets, fold=True)
-                found, at = _seeds(words)
+                found, at = _seeds(words, masks)
                 one, two = _possible(found)
                 maybe = np.flatnonzero(known.value[one])
                 maybe = maybe[known.value[two[maybe]]]
@@ -175,8 +183,9 @@ def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     id, or the lack of one, with a leaking one. Equal texts go together.
     """
     texts = docs.select(text_id("text").alias("doc_id"), "text")
-    leaked = find_leaks(texts, items).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, text_id(docs["text"]) == leaked["_leaked"], "left_anti")
+    name = free_name("leaked", docs)
+    leaked = find_leaks(texts, items).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(leaked, text_id("text") == F.col(name), "left_anti")
 
 
 def text_id(text: Column | str) -> Column:

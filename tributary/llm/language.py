@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tributary.llm.toxicity import fold
 from tributary.llm.words import text_slices
-from tributary.llm.work import table
+from tributary.llm.work import free_name, table
 
 LENGTHS = (1, 2, 3, 4)
 BUCKET_BITS = 16
@@ -136,10 +136,11 @@ def identify(docs: DataFrame, model: KernelClassifier | None) -> DataFrame:
     """
     keep = [f for f in docs.schema.fields if f.name not in ("text", "lang_pred", "score")]
     names = [f.name for f in keep]
+    letters = free_name("lettered", docs)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lettered = batch.column("_lettered").to_numpy(zero_copy_only=False)
+            lettered = batch.column(letters).to_numpy(zero_copy_only=False)
             found, scores, sets = [], [], []
 
             def flush() -> None:
@@ -162,7 +163,7 @@ def identify(docs: DataFrame, model: KernelClassifier | None) -> DataFrame:
                 [*names, "lang_pred", "score"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(*names, "text", lettered.alias("_lettered")).mapInArrow(predict, T.StructType(
+    return docs.select(*names, "text", lettered.alias(letters)).mapInArrow(predict, T.StructType(
         [*keep, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
 
 

@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tributary.llm.work import saved, table
+from tributary.llm.work import free_name, saved, table
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 PROBES = 32
 TOLERANCE = 0.0005
 RANGE_BYTES = 32 << 20
+RANGES = 1 << 14
+"""Most ranges, as the driver holds a few numbers for each; beyond it ranges grow with the input."""
 
 
 def content_key(text: str = "text", row_id: str = "doc_id") -> Column:
@@ -52,7 +54,8 @@ class Boundaries:
 
 def find_boundaries(sizes: DataFrame, shards: int, tolerance: float = TOLERANCE,
                     range_bytes: int = RANGE_BYTES) -> Boundaries:
-    """Boundaries of ``shards`` shards, each cut into ranges of about ``range_bytes``.
+    """Boundaries of ``shards`` shards, each cut into ranges of about ``range_bytes``, or more where
+    that makes over ``RANGES`` of them.
 
     ``sizes`` has ``key`` and ``size``. A shard boundary is exact to
     ``tolerance`` of a shard, or to one key. The driver sees counts only: a
@@ -61,7 +64,7 @@ def find_boundaries(sizes: DataFrame, shards: int, tolerance: float = TOLERANCE,
     below = {LOWEST: (0, 0)}
     total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     below[HIGHEST] = (total[0], total[1])
-    pieces = max(1, -(-total[0] // (shards * range_bytes)))
+    pieces = max(1, min(-(-total[0] // (shards * range_bytes)), RANGES // shards))
     targets = [(total[0] * i / (shards * pieces), i % pieces == 0) for i in range(1, shards * pieces)]
     found: list[int] = []
     while True:
@@ -97,7 +100,8 @@ def shard_by_bytes(rows: DataFrame, key: Column, size: Column, shards: int) -> D
 
     Shards hold near-equal sums of ``size``, and follow each other in the
     order of ``key``; rows of equal keys stay together. Fewer rows than shards
-    leave shards empty. All columns of ``rows`` are kept.
+    leave shards empty. All columns of ``rows`` are kept, but for any that are
+    called ``shard`` or ``slot`` already. An empty table stays one.
     """
     sizes = saved(rows.select(key.alias("key"), size.cast("long").alias("size")), "sharding-sizes")
     found = find_boundaries(sizes, shards)
@@ -110,10 +114,12 @@ def shard_by_bytes(rows: DataFrame, key: Column, size: Column, shards: int) -> D
     for shard, start in zip(found.shard, starts):
         first.setdefault(shard, start)
     offsets = [start - first[shard] for shard, start in zip(found.shard, starts)]
-    placed = rows.withColumn("_key", key).withColumn("_range", range_of(F.col("_key"), found.keys))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy("_key")) - 1
-    return (placed.withColumn("slot", F.get(literal(offsets), F.col("_range")) + place)
-            .withColumn("shard", F.get(literal(found.shard), F.col("_range")).cast("int")).drop("_key", "_range"))
+    at, part = free_name("key", rows), free_name("range", rows)
+    placed = rows.withColumn(at, key).withColumn(part, range_of(F.col(at), found.keys))
+    place = F.row_number().over(Window.partitionBy(part).orderBy(at)) - 1
+    slot = (F.get(literal(offsets), F.col(part)) + place).alias("slot")
+    shard = F.get(literal(found.shard), F.col(part)).cast("int").alias("shard")
+    return placed.select(*(F.col(f"`{c}`") for c in rows.columns if c not in ("slot", "shard")), slot, shard)
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:

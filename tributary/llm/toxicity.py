@@ -7,8 +7,9 @@ pair. So an insult together with the name of a group can count for more than
 the two do apart, which additive weights cannot say.
 
 Fitting takes at most ``max_rows`` labelled documents, chosen by a hash of
-their id. Terms are kept as full 64-bit hashes. Counts over the sample find the terms
-worth a weight; only those reach the driver, where numpy fits the model.
+their id. Terms are kept as full 64-bit hashes. Those that toxic texts hold
+clearly more or less often than others get a weight, however many they are;
+only they reach the driver, where numpy fits the model.
 Scoring reads every whole text once, without a shuffle.
 """
 
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.llm.words import NOT_LETTERS, find_words, mix, text_slices
-from tributary.llm.work import saved, table
+from tributary.llm.work import free_name, saved, table
 
 PREFIXES = (4, 5, 6, 7)
 MAX_ROWS = 20_000
-CANDIDATES = 60_000
-TERMS = 4_096
+LEAST_GAIN = 6.63
+"""Chi-square that one term in a hundred reaches by chance."""
 FACTORS = 8
 HELD_OUT_FOLDS, HELD_OUT = 5, 0
 
@@ -104,11 +105,10 @@ def fit_machine(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, n_terms
         order = random.permutation(len(labels))
         for at in range(0, len(order), size):
             batch = order[at:at + size]
-            x = np.zeros((len(batch), n_terms), np.float32)
-            for i, row in enumerate(batch):
-                x[i, terms[bounds[row]:bounds[row + 1]]] = 1
-            used = np.flatnonzero(x.any(0))
-            x = x[:, used]
+            found = [terms[bounds[row]:bounds[row + 1]] for row in batch]
+            used, place = np.unique(np.concatenate(found), return_inverse=True)
+            x = np.zeros((len(batch), len(used)), np.float32)
+            x[np.repeat(np.arange(len(batch)), [len(f) for f in found]), place] = 1
             xv = x @ v[used]
             raw = bias + x @ w[used] + (xv ** 2 - x @ v[used] ** 2).sum(1) / 2
             error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[batch]) / len(batch)
@@ -122,27 +122,32 @@ def fit_machine(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, n_terms
     return FactorizationMachine(float(bias), w, v)
 
 
-def _common_terms(sample: DataFrame, least: int) -> np.ndarray:
-    """The terms found in most documents labelled 1, counted once a document."""
+def _telling_terms(sample: DataFrame, least_gain: float) -> np.ndarray:
+    """The terms whose share among toxic texts differs from that among all by a chi-square of ``least_gain`` or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for _, _, data, offsets in text_slices(batch.column("text")):
+            labels = batch.column("label").to_numpy()
+            for first, end, data, offsets in text_slices(batch.column("text")):
                 rows, hashes = _terms(data, offsets)
                 _, once = np.unique(hashes ^ mix(rows + 1), return_index=True)
-                found.append(hashes[once])
-            terms, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
+                terms, place = np.unique(hashes[once], return_inverse=True)
+                toxic = np.bincount(place, labels[first:end][rows[once]], len(terms)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(terms.view(np.int64)), pa.array(np.bincount(place, minlength=len(terms))), pa.array(toxic)],
+                    ["term", "seen", "toxic"])
 
-    counts = (sample.filter("label = 1").select("text").mapInArrow(count, "term long, n long")
-              .groupBy("term").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
-    top = counts.orderBy(F.desc("n"), "term").limit(CANDIDATES).toPandas()
-    return top["term"].to_numpy(np.int64).view(np.uint64)
+    n, toxic = (max(int(x or 0), 1) for x in sample.agg(F.count("*"), F.sum("label")).first())
+    counts = (sample.select("label", "text").mapInArrow(count, "term long, seen long, toxic long")
+              .groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic")))
+    expected = F.col("seen") * toxic / n
+    gain = F.pow(F.col("toxic") - expected, 2) / F.greatest(expected * (1 - F.col("seen") / (n + 1)), F.lit(0.5))
+    found = counts.filter(gain >= least_gain).select("term").toPandas()
+    return np.sort(found["term"].to_numpy(np.int64)).view(np.uint64)
 
 
-def _with_terms(sample: DataFrame, index: TermIndex) -> DataFrame:
-    """``key, label, terms``: positions of each text's known terms, as 16-bit integers."""
+def _pairs(sample: DataFrame, index: TermIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (row, term position) pairs of the indexed terms, and the labels of all rows."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,72 +155,32 @@ def _with_terms(sample: DataFrame, index: TermIndex) -> DataFrame:
             for first, end, data, offsets in text_slices(batch.column("text")):
                 rows, terms = index.pairs(data, offsets)
                 cuts = np.searchsorted(rows, np.arange(end - first + 1))
-                out += [terms[a:b].astype(np.uint16).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+                out += [terms[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), pa.array(out, pa.binary())],
                                              ["key", "label", "terms"])
 
-    return sample.select("key", "label", "text").mapInArrow(find, "key long, label int, terms binary")
-
-
-def _term_counts(sample: DataFrame, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """In how many texts each term occurs, and in how many labelled 1."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, n_terms), np.int64)
-        for batch in batches:
-            for label, terms in zip(batch.column("label").to_pylist(), batch.column("terms")):
-                seen[label, np.frombuffer(terms.as_buffer(), np.uint16)] += 1
-        at = np.flatnonzero(seen.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(x[at]) for x in seen)], ["term", "clean", "toxic"])
-
-    sums = (sample.select("label", "terms").mapInArrow(count, "term long, clean long, toxic long")
-            .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
-    seen, hits = np.zeros(n_terms), np.zeros(n_terms)
-    hits[sums["term"]] = sums["toxic"]
-    seen[sums["term"]] = sums["toxic"] + sums["clean"]
-    return seen, hits
-
-
-def _chosen_pairs(sample: DataFrame, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (row, term) pairs of the terms with a ``place``, and the labels of all rows."""
-
-    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for terms in batch.column("terms"):
-                found = place[np.frombuffer(terms.as_buffer(), np.uint16)]
-                out.append(found[found >= 0].astype(np.uint16).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), pa.array(out, pa.binary())],
-                                             ["key", "label", "terms"])
-
-    found = (sample.mapInArrow(narrow, "key long, label int, terms binary").toPandas()
+    found = (sample.select("key", "label", "text").mapInArrow(find, "key long, label int, terms binary").toPandas()
              .sort_values(["key", "terms"], kind="stable"))
-    lists = [np.frombuffer(t, np.uint16) for t in found["terms"]]
+    lists = [np.frombuffer(t, np.uint32) for t in found["terms"]]
     rows = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists]) if lists else np.zeros(0, np.int32)
-    return rows, np.concatenate([np.zeros(0, np.uint16), *lists]), found["label"].to_numpy(np.float32)
+    return rows, np.concatenate([np.zeros(0, np.uint32), *lists]), found["label"].to_numpy(np.float32)
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> tuple[TermIndex, FactorizationMachine]:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS,
+        least_gain: float = LEAST_GAIN) -> tuple[TermIndex, FactorizationMachine]:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, label)``.
 
     Rows without an id or a label are left out; an id labelled twice counts as
-    1 if one of its labels is. At most ``max_rows`` labelled ids are used.
+    1 if one of its labels is. At most ``max_rows`` labelled ids are used,
+    and every term of theirs that reaches ``least_gain``.
     Without any toxic example every score is the low prior.
     """
     chosen = (labels.filter("doc_id is not null and label is not null")
               .groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
               .withColumn("key", F.xxhash64("doc_id")).orderBy("key").limit(max_rows))
     sample = saved(docs.select("doc_id", "text").join(chosen, "doc_id"), "toxicity-sample")
-    candidates = _common_terms(sample, least=2)
-    sample = saved(_with_terms(sample, TermIndex(candidates)), "toxicity-terms")
-    n, toxic = (max(int(x or 0), 1) for x in sample.agg(F.count("*"), F.sum("label")).first())
-    seen, hits = _term_counts(sample, len(candidates))
-    expected = seen * toxic / n
-    gain = (hits - expected) ** 2 / np.maximum(expected * (1 - seen / (n + 1)), 0.5)
-    best = np.argsort(-gain, kind="stable")[:TERMS]
-    place = np.full(len(candidates), -1, np.int32)
-    place[best] = np.arange(len(best))
-    return TermIndex(candidates[best]), fit_machine(*_chosen_pairs(sample, place), len(best))
+    index = TermIndex(_telling_terms(sample, least_gain))
+    return index, fit_machine(*_pairs(sample, index), len(index.terms))
 
 
 def score(docs: DataFrame, index: TermIndex, model: FactorizationMachine, column: str = "score") -> DataFrame:
@@ -255,4 +220,5 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents scored below ``threshold`` by a model fitted on ``labels``; columns as given."""
-    return score(docs, *fit(docs, labels), column="_toxicity").filter(F.col("_toxicity") < threshold).drop("_toxicity")
+    column = free_name("toxicity", docs)
+    return score(docs, *fit(docs, labels), column=column).filter(F.col(column) < threshold).drop(column)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.work import table
+from tributary.llm.work import free_name, table
 from tributary.session import work_dir
 
 RECORD_END = "\r\n\r\n"
@@ -45,13 +45,15 @@ def resolve_revisits(records: DataFrame, min_bytes: int = MIN_PAYLOAD_BYTES) ->
                   F.count("*").alias("copies")).filter("copies > 1 and refers_to is not null"))
     # Joined on the size too, so that both sides are exchanged and the headers
     # of a payload with very many copies can be split over tasks.
+    link = free_name("link", full)
     revisits = (headers.join(first, ["payload_digest", "payload_bytes"])
                 .filter(~F.col("record_id").eqNullSafe(F.col("refers_to")))
-                .select(F.col("record_id").alias("_id"), F.col("payload_digest").alias("_digest"), "refers_to")
-                .distinct())
+                .select("record_id", "payload_digest", "refers_to").distinct()
+                .select(F.struct("record_id", "payload_digest", "refers_to").alias(link)))
     # Payloads move once, by record, which spreads the copies of a hot payload.
-    return (full.drop("refers_to").join(revisits, F.col("record_id").eqNullSafe(F.col("_id"))
-                      & (F.col("payload_digest") == F.col("_digest")), "left").drop("_id", "_digest")
+    return (full.join(revisits, F.col("record_id").eqNullSafe(F.col(f"{link}.record_id"))
+                      & (F.col("payload_digest") == F.col(f"{link}.payload_digest")), "left")
+            .withColumn("refers_to", F.col(f"{link}.refers_to")).drop(link)
             .withColumn("record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")))
 
 

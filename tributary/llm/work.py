@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from tributary.session import saved
 
-__all__ = ["saved", "split_join", "table"]
+__all__ = ["free_name", "saved", "split_join", "table"]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def free_name(name: str, frame: DataFrame) -> str:
+    """``name``, with underscores in front until no column of ``frame`` is called so."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def split_join(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows of a key with the one row that ``groups``, an aggregate by ``key``, has for it.
 
