@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return drop_shared_lines(docs).drop("_n_lines", "_n_dropped")
+    return drop_shared_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
