@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.timefn import parse_epoch_millis_text
 from tributary.operators.analytics import page_path
-from tributary.operators.sequences import running_max
+from tributary.operators.behaviour import sessionize_users
 from tributary.session import work_dir
 from tributary.sources import tables
 from tributary.sources.lake import SnapshotTable
@@ -24,11 +24,15 @@ def test_text_patterns_end_at_the_end_of_the_text(spark):
     assert (row.t, row.page) == (None, "/a/\n")
 
 
-def test_running_max_counts_tied_rows(spark):
-    rows = spark.createDataFrame([("u", i % 2, i) for i in range(6)], "k string, s int, v int")
-    rows = rows.withColumn("at", F.timestamp_seconds("s"))
-    got = {(r.s, r.m) for r in running_max(rows, "k", ["at"], "v", "m").collect()}
-    assert got == {(0, 4), (1, 5)}
+def test_sessions_with_ties_pauses_and_nulls(spark):
+    gap = 1800
+    times = {"u": [0, 0, gap, gap, 2 * gap + 1, 2 * gap + 1, 3 * gap], None: [gap - 1, gap + 5, 9 * gap], "n": [None, None, 7]}
+    rows = [(user, t, "click", f"p{t}") for user, at in times.items() for t in at]
+    events = spark.createDataFrame(rows, "user string, s long, action string, page string").withColumn("event_time", F.timestamp_seconds("s"))
+    got = {(r.user, r.a, r.b, r.events, r.clicks, r.pages) for r in sessionize_users(events).withColumns(
+        {"a": F.unix_seconds("session_start"), "b": F.unix_seconds("session_end")}).collect()}
+    assert got == {("u", 0, gap, 4, 4, 2), ("u", 2 * gap + 1, 3 * gap, 3, 3, 2), (None, gap - 1, gap + 5, 2, 2, 2),
+                   (None, 9 * gap, 9 * gap, 1, 1, 1), ("n", None, None, 2, 2, 1), ("n", 7, 7, 1, 1, 1)}
 
 
 def test_restart_after_data_was_written_but_not_committed(spark):

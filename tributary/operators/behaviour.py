@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.timefn import MICROS_PER_MINUTE, utc_day, utc_hour, utc_minute
+from tributary.functions.timefn import MICROS_PER_MINUTE, floor_micros, utc_day, utc_hour, utc_minute
 from tributary.operators.analytics import CLICK, is_action
-from tributary.operators.sequences import running_max, with_previous
+from tributary.operators.sequences import with_previous
 from tributary.session import ensure_checkpoint_dir
 
 TRANSITION_ORDER = ["event_time", "ingested_at", "event_id", "page"]
@@ -36,25 +36,30 @@ FROM s GROUP BY "user", sid
 
 def sessionize_users(events: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """Sessions per user: a new one starts at a user's first row and wherever
-    more than ``gap_minutes`` passed since the previous row."""
-    gap_micros = int(gap_minutes * MICROS_PER_MINUTE)
-    rows = events.select("user", "event_time", "action", "page")
-    prev = with_previous(rows, "user", ["event_time"], ["event_time"])
-    starts = prev.withColumn(
-        "_start", F.when(F.col("prev_event_time").isNull()
-                         | ((F.unix_micros("event_time") - F.unix_micros("prev_event_time")) > gap_micros),
-                         F.col("event_time")))
-    tagged = running_max(starts, "user", ["event_time"], "_start", "session_start")
-    per_page = (tagged.groupBy("user", "session_start", "page")
-                .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
-                     F.count(F.lit(1)).alias("_events"),
-                     F.count(F.when(is_action(CLICK), F.lit(1))).alias("_clicks")))
+    more than ``gap_minutes`` passed since the previous row.
+
+    Rows of one user that fall into the same stretch of ``gap_minutes`` are
+    always in one session. So they are aggregated first, and only stretches are
+    put in order: a user with very many rows costs no more than one who is
+    always active. Rows without a user count as one user's, those without a
+    time are a session of their own.
+    """
+    gap = int(gap_minutes * MICROS_PER_MINUTE)
+    visits = (events.groupBy("user", floor_micros("event_time", max(gap, 1)).alias("_from"), "page")
+              .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+                   F.count(F.lit(1)).alias("_events"), F.count(F.when(is_action(CLICK), F.lit(1))).alias("_clicks")))
+    in_order = Window.partitionBy("user").orderBy("_from")
+    spans = visits.groupBy("user", "_from").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
+    starts = spans.withColumn("_start", F.when(pause.isNull() | (pause > gap), F.col("_first")))
+    known = starts.select(F.struct("user", "_from").alias("_of"),
+                          F.last("_start", ignorenulls=True).over(in_order).alias("session_start"))
+    per_page = (visits.join(known, F.col("user").eqNullSafe(F.col("_of.user")) & F.col("_from").eqNullSafe(F.col("_of._from")))
+                .groupBy("user", "session_start", "page")
+                .agg(F.max("_last").alias("_last"), F.sum("_events").alias("_events"), F.sum("_clicks").alias("_clicks")))
     return (per_page.groupBy("user", "session_start")
-            .agg(F.max("_last").alias("session_end"),
-                 F.sum("_events").cast("bigint").alias("events"),
-                 F.sum("_clicks").cast("bigint").alias("clicks"),
-                 F.count("page").alias("pages"))
-            .select("user", "session_start", "session_end", "events", "clicks", "pages"))
+            .agg(F.max("_last").alias("session_end"), F.sum("_events").alias("events"), F.sum("_clicks").alias("clicks"),
+                 F.count("page").alias("pages")))
 
 
 # ----------------------------------------------------------------- funnel

@@ -65,22 +65,3 @@ def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str],
                              .otherwise(F.col(f"_in_{c}")))
     drop = ["_first", "_prev_last"] + [f"_in_{c}" for c in carry]
     return out.drop(*drop)
-
-
-def running_max(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
-    """Add ``out``: the greatest non-NULL ``value`` over the key's rows up to
-    this one in ``order``, itself and rows tied with it included. ``df`` may already carry the
-    bucket column from ``with_previous``."""
-    time_col = order[0]
-    b = df if BUCKET in df.columns else in_buckets(df, key, time_col, bucket_micros)
-    w = (Window.partitionBy(key, BUCKET).orderBy(*_order_exprs(order))
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    within = b.withColumn("_in_max", F.max(value).over(w))
-    per_bucket = b.groupBy(key, BUCKET).agg(F.max(value).alias("_bucket_max"))
-    before = (Window.partitionBy(key).orderBy(BUCKET)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    prior = per_bucket.select(key, BUCKET, F.max("_bucket_max").over(before).alias("_prior_max"))
-    joined = within.join(prior, [key, BUCKET], "left")
-    return (joined.withColumn(out, F.greatest("_in_max", "_prior_max"))
-            .drop("_in_max", "_prior_max"))
