@@ -6,10 +6,10 @@ Delta) is installed:
 * **Append tables** - a folder written by a streaming file sink. Its
   ``_spark_metadata`` log lists the committed files, so batch reads by path
   never see a half-written micro-batch.
-* **Snapshot tables** (``SnapshotTable``) - catalog tables of which each commit
-  writes a complete new folder and then points the table there with
-  ``ALTER TABLE ... SET LOCATION``. Readers see the old rows or the new ones,
-  never a mix. Merges, compaction and profile upserts commit this way.
+* **Snapshot tables** (``SnapshotTable``) - catalog views over complete
+  folders. A commit writes a new folder, then replaces the view. Readers see
+  the old rows or the new ones, never a mix. Compaction and deletions write all
+  rows anew; merges and profile upserts write a batch and fold it in on reading.
 * **Changelog tables** (``ChangelogTable``) - each streaming micro-batch
   writes its rows into its own ``batch_id=<n>`` partition with dynamic
   partition overwrite, so replaying a batch replaces exactly what the first
@@ -121,13 +121,15 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
 # ------------------------------------------------------- snapshot tables
 
 class SnapshotTable:
-    """A catalog table whose every commit switches it to one complete new folder.
-
-    What a commit says about itself, such as the batches merged so far, is a
-    table property under the folder's name. It is set before the switch, so
-    both take effect in the same step. A writer is refused if the table has
-    moved since it read it; writers that may switch at the very same moment
-    need a table format with ``MERGE INTO``.
+    """A catalog view over complete folders, which every commit replaces in one step.
+
+    ``commit`` writes the whole table anew. ``merge`` writes only the rows that
+    are new and leaves the older folders as they are; the view then folds the
+    rows of all folders, so that work and storage follow the change, not the
+    table. What a commit says about itself, such as the batches merged so far,
+    is a property of the view. A writer is refused if the table has moved since
+    it read it; writers that may switch at the very same moment need a table
+    format with ``MERGE INTO``.
     """
 
     def __init__(self, spark: SparkSession, base: str, schema: T.StructType, name: str | None = None):
@@ -138,12 +140,10 @@ class SnapshotTable:
         self._based_on: int | None = None
 
     def current(self) -> tuple[int, dict] | None:
-        """The version number and details of the last commit."""
+        """The version number and details of the last commit; ``data`` is the folder that it wrote."""
         if not self.spark.catalog.tableExists(self.name):
             return None
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").first()
-        folder = details["data_type"].rstrip("/").rsplit("/", 1)[-1]
-        entry = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where(F.col("key") == folder).first()
+        entry = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where("key = 'snapshot'").first()
         meta = json.loads(bytes.fromhex(entry["value"]))
         return meta["version"], meta
 
@@ -152,7 +152,9 @@ class SnapshotTable:
         self._based_on = -1 if head is None else head[0]
         if head is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(head[1]["data"])
+        rows = self.spark.read.schema(self.schema).parquet(*head[1]["folders"])
+        fold = head[1]["fold"]
+        return self.spark.sql(fold, rows=rows).select(*self.schema.names) if fold else rows
 
     def _check_unmoved(self) -> int:
         head = self.current()
@@ -163,23 +165,33 @@ class SnapshotTable:
 
     def commit(self, df: DataFrame, meta: dict | None = None, files: int | None = None) -> int:
         """Write ``df`` as the next version and switch to it. Returns its number."""
+        return self._switch(df, meta, files, [], None)
+
+    def merge(self, df: DataFrame, fold: str, meta: dict | None = None) -> int:
+        """Add the rows of ``df``; ``fold`` is SQL that gives the table's rows from all rows written, called ``{rows}``.
+
+        It must give the same for rows folded before as for all at once.
+        """
+        head = self.current()
+        self._based_on = -1 if head is None else head[0]
+        return self._switch(df, meta, None, head[1]["folders"] if head else [], fold)
+
+    def _switch(self, df: DataFrame, meta: dict | None, files: int | None, older: list[str], fold: str | None) -> int:
         last = self._check_unmoved()
         folder = new_folder(self.base, "data-")
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if files is not None:
             out = out.repartition(files)
         out.write.parquet(folder)
-        # In hexadecimal digits, which need no quoting in SQL.
-        entry = json.dumps({**(meta or {}), "version": last + 1, "data": folder}).encode().hex()
-        details = f"('{folder.rsplit('/', 1)[-1]}' = '{entry}')"
+        folders = [*older, folder]
+        details = {**(meta or {}), "version": last + 1, "data": folder, "folders": folders, "fold": fold}
         if self._check_unmoved() != last:
             raise RuntimeError(f"{self.name} was changed by another writer")
-        if last < 0:
-            self.spark.sql(f"CREATE TABLE {self.name} ({_ddl(self.schema)}) USING parquet LOCATION '{folder}' "
-                           f"TBLPROPERTIES {details}")
-        else:
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {details}")
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
+        names = ", ".join(f"`{n}`" for n in self.schema.names)
+        rows = " UNION ALL ".join(f"SELECT {names} FROM parquet.`{f}`" for f in folders)
+        # The details are in hexadecimal digits, which need no quoting in SQL.
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} TBLPROPERTIES ('snapshot' = '{json.dumps(details).encode().hex()}') "
+                       f"AS {fold.replace('{rows}', f'({rows})') if fold else rows}")
         self._based_on = last + 1
         return last + 1
 
