@@ -16,8 +16,11 @@ changelog tables whose micro-batch writes are idempotent.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,16 +167,36 @@ def run_all_events_ingestion(log: DataFrame, registry: Registry, table_path: str
     return runner.append_to_path(events, table_path, checkpoint, mode=mode)
 
 
+def packed_rows(batch: DataFrame) -> DataFrame:
+    """``rows``: the batch as text, in compressed Parquet blocks of some thousand rows each."""
+    names = [f"c{i}" for i in range(len(batch.columns))]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            # Few values go as a dictionary; of many, such as times, each goes as its difference from the one before.
+            few = [c for c in names if 4 * pc.count_distinct(rows[c]).as_py() < len(rows)]
+            block = pa.BufferOutputStream()
+            pq.write_table(pa.Table.from_batches([rows]), block, compression="zstd", compression_level=9, use_dictionary=few,
+                           column_encoding={c: "DELTA_BYTE_ARRAY" for c in names if c not in few})
+            yield pa.RecordBatch.from_arrays([pa.array([block.getvalue().to_pybytes()], pa.binary())], ["rows"])
+
+    texts = batch.toDF(*names)
+    return texts.select(*[F.col(c).cast("string") for c in names]).mapInArrow(pack, "rows binary")
+
+
 def print_batch(batch: DataFrame, batch_id: int) -> None:
     """Print a micro-batch in full on the driver's console, values untruncated.
 
-    Rows come over partition by partition, so the driver never holds the batch.
+    Rows come over compressed and partition by partition, so the driver never
+    holds the batch and the network carries a fraction of what is printed.
     """
     print(f"-------------------------------------------\nBatch: {batch_id}\n"
           f"-------------------------------------------")
     print(" | ".join(batch.columns))
-    for row in batch.toLocalIterator():
-        print(" | ".join("NULL" if value is None else str(value) for value in row))
+    for block in packed_rows(batch).toLocalIterator():
+        columns = pq.read_table(pa.BufferReader(block["rows"])).columns
+        for row in zip(*(column.to_pylist() for column in columns)):
+            print(" | ".join("NULL" if value is None else value for value in row))
 
 
 # ------------------------------------------------------- failed messages
