@@ -175,6 +175,19 @@ def test_neighbours_come_from_all_pieces(spark):
     assert (places.groupby("sequence_id").length.sum() != 64).sum() <= 1
 
 
+def test_pieces_join_the_seed_they_resemble(spark):
+    """One row for each piece, however many there are; a group of copies too large for one task is split."""
+    rng = np.random.default_rng(3)
+    topics = [int(t) for t in rng.integers(0, 8, 2000)]
+    rows = [(i, (100 * t + rng.integers(0, 100, 40)).astype("<u4").tobytes()) for i, t in enumerate(topics)]
+    rows += [(i, np.full(40, 900, "<u4").tobytes()) for i in range(2001, 2050)]
+    groups = packing._groups(spark.createDataFrame(rows, "piece long, ids binary"), np.ones(1000), 40.0, 20).toPandas()
+    assert sorted(groups.piece) == [i for i, _ in rows]
+    assert all(g % packing.SEED_EVERY == 0 for g in groups.group)
+    assert all(topics[g] == topics[i] for i, g in zip(groups.piece, groups.group) if i < 2000)
+    assert groups.groupby(["group", "share"]).size().max() < 40
+
+
 def test_shards_are_even_and_slots_gapless(spark, odd):
     rng = np.random.default_rng(1)
     texts = ["the same text for a third of all rows"] * 1000 + [" ".join(words(rng, int(n))) for n in rng.integers(1, 60, 2000)]

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from tributary.llm.components import components
 from tributary.llm.words import find_words, mix, text_slices, windows
 from tributary.llm.work import saved, split_join, table
+from tributary.session import discard
 
 REGISTER_BITS, MANTISSA_BITS = 7, 10
 REGISTERS = 1 << REGISTER_BITS
@@ -129,6 +130,9 @@ def _likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame
 def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
     """The links ``(u, v)`` among the pairs: Jaccard similarity of the full sets."""
     percent = round(100 * threshold)
+    pairs = saved(pairs, "near-dedup-pairs")
+    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-dedup-ids")
+    texts = texts.join(ids, "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,26 +195,29 @@ def _rare_shingles(texts: DataFrame, shingle: int, threshold: float) -> DataFram
         rarest, "id long, part long, rare long, place long, n long")
 
 
-def _apart(shared: DataFrame, parts: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """Candidate pairs between the components that still share a band."""
+def _apart(shared: DataFrame, parts: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> tuple[DataFrame, list[DataFrame]]:
+    """Candidate pairs between the components that still share a band, and the tables to discard after their use."""
     members = (shared.select("band", "id").join(parts.withColumnRenamed("node", "id"), "id", "left")
                .select("band", "id", F.coalesce("component", "id").alias("part")))
     several = (members.groupBy("band").agg(F.min("part").alias("one"), F.max("part").alias("other"))
                .filter("one < other"))
-    open_ids = split_join(members, several, "band").select("id", "part").distinct()
-    rare = saved(_rare_shingles(saved(texts.join(open_ids, "id"), "near-dedup-open"), shingle, threshold),
-                 "near-dedup-rare")
-    main = (rare.groupBy("rare", "part").count().groupBy("rare")
+    open_ids = saved(split_join(members, several, "band").select("id", "part").distinct(), "near-dedup-ids")
+    open_texts = saved(texts.join(open_ids, "id"), "near-dedup-open")
+    every = saved(_rare_shingles(open_texts, shingle, threshold), "near-dedup-rare")
+    discard(open_texts)
+    main = (every.groupBy("rare", "part").count().groupBy("rare")
             .agg(F.max(F.struct("count", "part")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
             .select("rare", F.col("main.part").alias("main")))
     # A component's own members need no comparison; the largest one meets only what lies outside it.
-    rare = saved(split_join(rare, main, "rare"), "near-dedup-rare")
+    rare = saved(split_join(every, main, "rare"), "near-dedup-rare")
+    discard(every)
     one = rare.filter("part <> main").select("rare", *(F.col(c).alias(f"{c}_a") for c in ("id", "part", "place", "n")))
     # What two texts can share from their first common shingle on must reach the overlap that the threshold asks for.
-    return (one.join(rare, "rare").filter("part_a <> part")
+    pairs = (one.join(rare, "rare").filter("part_a <> part")
             .filter(F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place"))
                     >= threshold / (1 + threshold) * (F.col("n_a") + F.col("n")) - 1e-6)
             .select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct())
+    return pairs, [rare]
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -229,7 +236,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     classes = saved(sets.filter("doc_id is not null").groupBy(*same).agg(
         F.min(F.struct(F.col("doc_id").alias("id"), "registers")).alias("first"))
         .select("first.id", "n_shingles", "set1", "set2", "first.registers"), "near-dedup-classes")
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(classes.select("id").distinct(), "id", "left_semi")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     bands = classes.select("id", F.posexplode(F.expr(
         f"transform(sequence(0, {REGISTERS // BAND - 1}), b -> substring(registers, b * {2 * BAND} + 1, {2 * BAND}))")))
@@ -241,8 +248,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     links = saved(_verified(_likely(first, classes, threshold), texts, shingle, threshold), "near-dedup-links")
 
     parts = components(links, "near-dedup-components")
-    rest = _apart(shared, parts, texts, shingle, threshold)
+    rest, used = _apart(shared, parts, texts, shingle, threshold)
     more = saved(_verified(_likely(rest, classes, threshold), texts, shingle, threshold), "near-dedup-links")
+    discard(shared, *used)
 
     ends = components(parts.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more),
                       "near-dedup-components")
@@ -268,9 +276,9 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float
     rows without words, are all kept, as nothing can be said to copy them.
     """
     found = saved(near_duplicates(docs, shingle, threshold), "near-dedup-result").filter("doc_id is not null")
-    away = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).filter("not kept").select("doc_id")
+    away = saved(found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).filter("not kept").select("doc_id"), "near-dedup-away")
     kept = docs.join(away, "doc_id", "left_anti")
-    again = found.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    again = saved(found.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "near-dedup-again")
     single = kept.join(again, "doc_id", "left_anti")
     repeated = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return single.unionByName(repeated).select(*docs.columns)

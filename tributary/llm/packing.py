@@ -1,14 +1,13 @@
-"""Retrieval packing: fill each window with text that resembles its first document.
+"""Retrieval packing: fill each window with texts that resemble each other.
 
 Documents become token ids once. Full windows of a long document stand alone;
-its last piece, and every short document, is packed with others. Some of these
-pieces seed windows. Each seed is compared with every other unused piece by
-BM25, with token ids as terms; a piece goes to the seed that it resembles most,
-and a seed's pieces, best first, fill its window. The last one is cut where the
-window ends. Its rest, and the pieces of windows that stay short, wait for the
-next pass, which has other seeds. Once passes place
-little, what is left is dealt into shares that one index holds, each packed
-piece by piece; the last window of every share stays open and is dealt again.
+its last piece, and every short document, is packed with others. Every 50th of
+these pieces is a seed. All pieces are compared with all seeds by BM25, with
+token ids as terms, and each joins the seed that it resembles most. Within such
+a group a window begins with the next unused piece and goes on with those that
+resemble it most; the last one is cut where the window ends, and its rest is
+used later. The last window of every group stays open: what lies in it is dealt
+into larger groups and packed again, until one group holds the rest.
 """
 
 from __future__ import annotations
@@ -27,22 +26,18 @@ from pyspark.sql import types as T
 from tributary.llm.tokens import Encoder, read_tokenizer
 from tributary.llm.words import mix
 from tributary.llm.work import saved, table
-from tributary.session import discard
 
 WINDOW = 1024
 END = 0
 K1, B = 1.2, 0.75
 ENCODED_TEXTS = 64
-PLACE = ["piece", "skipped", "length", "sequence_id", "offset"]
-FOUND = 64
-"""Neighbours that a seed asks for, at least."""
-BLOCK_HITS = 1 << 20
-"""Neighbours that a task keeps at a time, for all seeds it looks up."""
+SEED_EVERY = 50
+"""Pieces whose number is divisible by this are seeds."""
 INDEXED_PIECES = 4096
-"""About the most pieces in one index."""
-LEAST_PLACED = 0.2
-"""Passes over all pieces go on while they place this share of what is left."""
-COMMON = 0.05
+"""Most pieces in one index, and about the most in one group."""
+ASKED = 256
+"""Pieces that are looked up in an index at a time."""
+COMMON = 0.1
 """Share of pieces from which a term has a full row of scores instead of a list."""
 
 
@@ -67,7 +62,7 @@ def _ids(value: pa.Scalar) -> np.ndarray:
 
 
 def inverse_frequencies(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray, float]:
-    """BM25 weight of every id, and the mean length, over all documents."""
+    """BM25 weight of every id, and the mean length, over all rows of ``tokens``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary + 2, np.int64)
@@ -83,7 +78,7 @@ def inverse_frequencies(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray,
     total = np.zeros(vocabulary + 2)
     total[counts["term"]] = counts["n"]
     found, documents, length = total[:-2], total[-2], total[-1]
-    # Terms of more than half of all documents say nothing about likeness.
+    # Terms of more than half of all rows say nothing about likeness.
     return np.maximum(np.log((documents - found + 0.5) / (found + 0.5)), 0), length / max(documents, 1)
 
 
@@ -102,8 +97,8 @@ class Index:
         for owner, ids in enumerate(pieces):
             term, n = _terms(ids, weights)
             self.of.append(term)
-            owners.append(np.full(len(term), owner))
-            scores.append(weights[term] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ids) / length)))
+            owners.append(np.full(len(term), owner, np.int32))
+            scores.append((weights[term] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ids) / length))).astype(np.float32))
         terms = np.concatenate(self.of)
         order = np.argsort(terms, kind="stable")
         terms, self.owners, self.scores = terms[order], np.concatenate(owners)[order], np.concatenate(scores)[order]
@@ -119,17 +114,20 @@ class Index:
 
     def like(self, queries: list[np.ndarray]) -> np.ndarray:
         """Score of every piece for the terms of each query, to two decimals so that equal pieces tie."""
+        terms, query = np.concatenate(queries), np.repeat(np.arange(len(queries)), [len(q) for q in queries])
+        row = self.row[terms]
         asked = np.zeros((len(queries), len(self.common)), np.float32)
-        for number, terms in enumerate(queries):
-            row = self.row[terms]
-            asked[number, row[row >= 0]] = 1
+        asked[query[row >= 0], row[row >= 0]] = 1
         found = asked @ self.common
-        for number, terms in enumerate(queries):
-            rare = terms[self.row[terms] < 0]
-            n = self.counts[rare]
-            at = np.repeat(self.first[rare] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            found[number] += np.bincount(self.owners[at], self.scores[at], self.size)
-        return np.round(found, 2)
+        rare, query = terms[row < 0], query[row < 0]
+        bounds = np.searchsorted(query, np.arange(0, len(queries) + 16, 16))
+        for block, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            part = found[16 * block:16 * block + 16]
+            n = self.counts[rare[a:b]]
+            at = np.repeat(self.first[rare[a:b]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            cell = np.repeat((query[a:b] - 16 * block) * self.size, n) + self.owners[at]
+            part += np.bincount(cell, self.scores[at], part.size).reshape(part.shape)
+        return np.round(found, 2, out=found)
 
 
 def _best(scores: np.ndarray, pieces: np.ndarray, seed: int, found: int) -> np.ndarray:
@@ -142,76 +140,44 @@ def _best(scores: np.ndarray, pieces: np.ndarray, seed: int, found: int) -> np.n
     return np.concatenate([above, equal[np.argsort(order)[:found - len(above)]]])
 
 
-def neighbours(seeds: DataFrame, pieces: DataFrame, weights: np.ndarray, length: float, found: int = FOUND,
-               made: list[DataFrame] | None = None) -> DataFrame:
-    """``seed, seed_size, piece, size, score``: the ``found`` of all ``pieces`` that are most like each seed.
+def neighbours(seeds: DataFrame, pieces: DataFrame, weights: np.ndarray, length: float, found: int = 1) -> DataFrame:
+    """``seed, piece, score``: the ``found`` of all ``pieces`` that are most like each seed.
 
-    Both have ``piece, ids``. Seeds are looked up in blocks of bounded size;
-    every task compares a block with its own share of the pieces. ``made``
-    collects the tables behind the result, for the caller to discard.
+    Both have ``piece, ids``. The pieces are indexed in blocks of bounded size,
+    and every task looks up its own share of the seeds in a block.
     """
     context = seeds.sparkSession.sparkContext
     known = context.broadcast((weights, length))
-    names = ["seed", "seed_size", "piece", "size", "score"]
-    kind = "seed long, seed_size long, piece long, size long, score float"
-
-    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [_ids(value) for value in batch.column("ids")]
-            found = [_terms(x, known.value[0])[0].astype("<u4").tobytes() for x in ids]
-            yield pa.RecordBatch.from_arrays([batch.column("piece"), pa.array(map(len, ids), pa.int64()),
-                                              pa.array(found, pa.binary())], ["piece", "size", "terms"])
+    kind = "seed long, piece long, score float"
 
     def look_up(block):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, sizes = (block.value.column(c).to_numpy() for c in ("piece", "size"))
-            queries = [_ids(value) for value in block.value.column("terms")]
-            best = [(np.empty(0, np.float32), np.empty(0, np.int64), np.empty(0, np.int64))] * len(keys)
-            for numbers, ids in _indexed(batches):
-                index, lengths = Index(ids, *known.value), np.array([len(x) for x in ids])
-                for at in range(0, len(keys), 256):
-                    for seed, scores in enumerate(index.like(queries[at:at + 256]), at):
-                        old = best[seed]
-                        new = np.flatnonzero(scores >= old[0].min()) if len(old[0]) == found else np.arange(len(scores))
-                        both = [np.concatenate(x) for x in zip(old, (scores[new], numbers[new], lengths[new]))]
-                        top = _best(both[0], both[1], keys[seed], found)
-                        best[seed] = tuple(x[top] for x in both)
-            for at in range(0, len(keys), 1024):
-                part = best[at:at + 1024]
-                n = [len(x[0]) for x in part]
-                scores, numbers, lengths = map(np.concatenate, zip(*part))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    np.repeat(keys[at:at + 1024], n), np.repeat(sizes[at:at + 1024], n), numbers, lengths, scores)], names)
+            numbers = block.value.column("piece").to_numpy()
+            index = Index([_ids(value) for value in block.value.column("ids")], *known.value) if len(numbers) else None
+            for batch in batches:
+                for at in range(0, len(batch) if index else 0, ASKED):
+                    part = batch.slice(at, ASKED)
+                    keys = part.column("piece").to_numpy()
+                    scores = index.like([_terms(_ids(value), known.value[0])[0] for value in part.column("ids")])
+                    best = [_best(row, numbers, key, found) for row, key in zip(scores, keys)]
+                    n, top = [len(x) for x in best], np.concatenate(best)
+                    row = np.repeat(np.arange(len(keys)), n)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[row], numbers[top], scores[row, top])],
+                                                     ["seed", "piece", "score"])
 
         return search
 
-    blocks = max(1, -(-seeds.count() * found // BLOCK_HITS))
-    shares = pieces.select("piece", "ids").coalesce(context.defaultParallelism)
-    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), F.xxhash64("seed", "piece")))
-    out = None
+    blocks = max(1, -(-pieces.count() // INDEXED_PIECES))
+    hits = []
     for number in range(blocks):
-        mine = seeds.filter(F.pmod(F.xxhash64("piece", F.lit("block")), F.lit(blocks)) == number)
-        block = context.broadcast(mine.select("piece", "ids").mapInArrow(terms, "piece long, size long, terms binary").toArrow())
-        hits = saved(shares.mapInArrow(look_up(block), kind).withColumn("rank", rank).filter(F.col("rank") <= found).drop("rank"),
-                     "packing-neighbours")
+        mine = pieces.filter(F.pmod(F.xxhash64("piece", F.lit("block")), F.lit(blocks)) == number)
+        block = context.broadcast(mine.select("piece", "ids").toArrow())
+        hits.append(saved(seeds.select("piece", "ids").mapInArrow(look_up(block), kind), "packing-neighbours"))
         block.destroy()
-        if made is not None:
-            made.append(hits)
-        out = hits if out is None else out.unionAll(hits)
-    return out
-
-
-def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Numbers and ids of the pieces, about ``INDEXED_PIECES`` at a time."""
-    numbers, ids = [], []
-    for batch in batches:
-        numbers.extend(batch.column("piece").to_pylist())
-        ids.extend(_ids(value).copy() for value in batch.column("ids"))
-        if len(ids) >= INDEXED_PIECES:
-            yield np.array(numbers), ids
-            numbers, ids = [], []
-    if ids:
-        yield np.array(numbers), ids
+    if blocks == 1:
+        return hits[0]
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), F.xxhash64("seed", "piece")))
+    return reduce(DataFrame.unionAll, hits).withColumn("rank", rank).filter(F.col("rank") <= found).drop("rank")
 
 
 def fill_windows(pieces: list[np.ndarray], weights: np.ndarray, length: float, window: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -240,78 +206,57 @@ def fill_windows(pieces: list[np.ndarray], weights: np.ndarray, length: float, w
             yield parts
 
 
-def _filled(hits: DataFrame, window: int) -> DataFrame:
-    """``piece, length, sequence_id, offset`` of the windows that ``hits`` can fill; each piece goes to its best seed."""
-    chosen = hits.groupBy("piece").agg(F.max(F.struct("score", F.xxhash64("seed", "piece"), "seed", "seed_size", "size")).alias("hit"))
-    group = Window.partitionBy("seed")
-    before = group.orderBy(F.desc("score"), "piece").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (chosen.select("piece", "hit.*").withColumn("total", F.col("seed_size") + F.sum("size").over(group))
-             .withColumn("offset", F.col("seed_size") + F.coalesce(F.sum("size").over(before), F.lit(0)))
-             .filter((F.col("total") >= window) & (F.col("offset") < window)))
-    first = F.struct(F.col("seed").alias("piece"), F.col("seed_size").alias("length"), F.lit(0).cast("long").alias("offset"))
-    other = F.struct("piece", F.least("size", window - F.col("offset")).alias("length"), "offset")
-    return (parts.select("seed", F.explode(F.when(F.col("offset") == F.col("seed_size"), F.array(first, other))
-                                           .otherwise(F.array(other))).alias("part"))
-            .select("part.piece", "part.length", F.col("seed").alias("sequence_id"), "part.offset"))
+def _groups(pieces: DataFrame, weights: np.ndarray, length: float, most: int) -> DataFrame:
+    """``piece, group, share``: the seed that each piece is most like; a group beyond ``most`` pieces has several shares."""
+    near = saved(neighbours(pieces, pieces.filter(F.col("piece") % SEED_EVERY == 0), weights, length)
+                 .select(F.col("seed").alias("piece"), F.col("piece").alias("group")), "packing-groups")
+    large = near.groupBy("group").agg(F.ceil(F.count("*") / most).alias("shares")).filter("shares > 1")
+    share = F.pmod(F.xxhash64("piece"), F.coalesce("shares", F.lit(1)))
+    return near.join(large, "group", "left").select("piece", "group", share.alias("share"))
 
 
 def _arranged(pieces: DataFrame, weights: np.ndarray, length: float, window: int, last_pieces: int = INDEXED_PIECES) -> DataFrame:
-    """``piece, skipped, length, sequence_id, offset``: where each part of each of ``pieces(piece, ids)`` goes.
+    """Each part of each of ``pieces(piece, ids)`` with its ``skipped, length, sequence_id, offset``.
 
-    A sequence has the number of the piece that it begins with.
+    ``skipped`` ids of the piece lie before the part. Other columns are kept. A
+    sequence has the number of the piece that it begins with.
     """
-    free = pieces.select("piece", F.lit(0).cast("long").alias("skipped"), "ids")
-    size, found, turn, done = F.octet_length("ids").cast("long") / 4, FOUND, 0, []
-    while True:
-        n, total = free.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
-        if n <= last_pieces:
-            break
-        found = min(max(found, int(4 * window * n / total)), n)
-        # Seeds for half of all windows, so that most find enough pieces.
-        is_seed = F.pmod(F.xxhash64("piece", F.lit(turn)), F.lit(1 << 30)) < int((1 << 30) * total / (2 * window * n))
-        made: list[DataFrame] = []
-        hits = neighbours(free.filter(is_seed), free.filter(~is_seed), weights, length, found, made)
-        placed = saved(free.select("piece", "skipped").join(_filled(hits, window), "piece"), "packing-places")
-        used = placed.select("piece", F.col("length").alias("used"))
-        rest = free.join(used, "piece", "left").withColumn("used", F.coalesce("used", F.lit(0))).filter(F.col("used") < size)
-        before, free = free, saved(rest.select("piece", (F.col("skipped") + F.col("used")).alias("skipped"),
-                                 F.expr("substring(ids, cast(4 * used + 1 as int))").alias("ids")), "packing-unused")
-        discard(*made, *[before] * bool(turn))
-        done.append(placed)
-        if placed.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0] < LEAST_PLACED * total:
-            break
-        turn += 1
-
-    return reduce(DataFrame.unionByName, [*done, *_packed_in_shares(free, weights, length, window, last_pieces)])
-
-
-def _packed_in_shares(free: DataFrame, weights: np.ndarray, length: float, window: int, most: int) -> list[DataFrame]:
-    """Places of all of ``free(piece, skipped, ids)``; each share keeps its full windows, the last one all."""
+    added = T._parse_datatype_string("skipped long, length long, sequence_id long, offset long, whole boolean")
+    kept = pieces.columns
+    schema = T.StructType([*pieces.schema.fields, *added.fields])
 
     def fill(share: pa.Table) -> pa.Table:
-        numbers, skipped = (share[c].to_numpy() for c in ("piece", "skipped"))
-        rows = []
-        for parts in fill_windows([_ids(value) for value in share["ids"]], weights, length, window):
+        share = share.combine_chunks()
+        ids, numbers, skipped = [_ids(v) for v in share["ids"]], share["piece"].to_numpy(), share["skipped"].to_numpy()
+        rows, cut = [], []
+        for parts in fill_windows(ids, weights, length, window):
             offset, whole = 0, sum(b - a for _, a, b in parts) == window
             for piece, a, b in parts:
-                rows.append((numbers[piece], skipped[piece] + a, b - a, numbers[parts[0][0]], offset, whole))
+                rows.append((piece, skipped[piece] + a, b - a, numbers[parts[0][0]], offset, whole))
+                cut.append(ids[piece][a:b].tobytes())
                 offset += b - a
-        columns = list(zip(*rows))
-        kinds = [pa.int64()] * 5 + [pa.bool_()]
-        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*PLACE, "whole"])
-
-    done: list[DataFrame] = []
+        piece, *places = zip(*rows)
+        own = share.select(kept).take(pa.array(piece))
+        own = own.set_column(kept.index("ids"), "ids", pa.array(cut, own["ids"].type))
+        return pa.Table.from_arrays([*own.columns, *(pa.array(c, pa.int64()) for c in places[:-1]), pa.array(places[-1])], schema.names)
+
+    # A group of this many pieces fills some windows, however short the pieces are.
+    most = max(last_pieces, 4 * window)
+    free, done = pieces.withColumn("skipped", F.lit(0).cast("long")), []
     while True:
-        shares = 1 + (free.count() - 1) // most
-        share = F.pmod(F.xxhash64("piece", F.lit(len(done))), F.lit(max(shares, 1)))
-        placed = saved(free.groupBy(share.alias("share")).applyInArrow(
-            fill, ", ".join(f"{c} long" for c in PLACE) + ", whole boolean"), "packing-shares")
-        if shares <= 1:
-            return [*done, placed.select(*PLACE)]
-        done.append(placed.filter("whole").select(*PLACE))
-        is_open = placed.filter("not whole").select("piece", F.col("skipped").alias("at"), "length")
-        free = saved(free.join(is_open, "piece").select("piece", F.col("at").alias("skipped"), F.expr(
-            "substring(ids, cast(4 * (at - skipped) + 1 as int), cast(4 * length as int))").alias("ids")), "packing-unused")
+        shares = max(1, -(-free.count() // most))
+        if shares > 1 and not done:
+            # Without any seed, pieces have no group and are dealt out.
+            group = F.coalesce("group", F.pmod(F.xxhash64("piece"), F.lit(shares)))
+            grouped = (free.join(_groups(pieces, weights, length, most), "piece", "left").withColumn("group", group)
+                       .groupBy("group", "share"))
+        else:
+            grouped = free.groupBy(F.pmod(F.xxhash64("piece", F.lit(len(done))), F.lit(shares)).alias("share"))
+        placed = saved(grouped.applyInArrow(fill, schema), "packing-places")
+        if shares == 1:
+            return reduce(DataFrame.unionAll, [*done, placed]).drop("whole")
+        done.append(placed.filter("whole"))
+        free = placed.filter("not whole").select(*kept, "skipped")
 
 
 def pack(docs: DataFrame, tokenizer: bytes, window: int = WINDOW) -> DataFrame:
@@ -323,8 +268,6 @@ def pack(docs: DataFrame, tokenizer: bytes, window: int = WINDOW) -> DataFrame:
     ids. Rows that repeat a ``doc_id``, or have none, are packed like any
     other; only ``doc_id`` and ``text`` are read.
     """
-    tokens = saved(tokenized(docs.select("doc_id", "text"), tokenizer), "packing-tokens")
-    weights, length = inverse_frequencies(tokens, Encoder(tokenizer).size)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -342,17 +285,15 @@ def pack(docs: DataFrame, tokenizer: bytes, window: int = WINDOW) -> DataFrame:
                  *map(pa.array, columns, [pa.int64(), pa.int64(), pa.binary(), pa.int64()])],
                 ["doc_id", "piece", "at", "ids", "doc_tokens"])
 
-    pieces = saved(tokens.mapInArrow(cut, T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
-        "piece long, at long, ids binary, doc_tokens long").fields])), "packing-pieces")
-    discard(tokens)
+    pieces = saved(tokenized(docs.select("doc_id", "text"), tokenizer).mapInArrow(cut, T.StructType(
+        [docs.schema["doc_id"], *T._parse_datatype_string("piece long, at long, ids binary, doc_tokens long").fields])), "packing-pieces")
     full = F.octet_length("ids") == 4 * window
+    weights, length = inverse_frequencies(pieces.filter(~full), Encoder(tokenizer).size)
     places = _arranged(pieces.filter(~full), weights, length, window)
-    return (pieces.filter(~full).join(places, "piece").select(
-        "doc_id", (F.col("at") + F.col("skipped")).alias("start"), "length",
-        F.expr("substring(ids, cast(4 * skipped + 1 as int), cast(4 * length as int))").alias("ids"),
-        "doc_tokens", "sequence_id", "offset").unionAll(pieces.filter(full).select(
-            "doc_id", F.col("at").alias("start"), F.lit(window).cast("long").alias("length"), "ids", "doc_tokens",
-            F.col("piece").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))))
+    return (places.select("doc_id", (F.col("at") + F.col("skipped")).alias("start"), "length", "ids", "doc_tokens", "sequence_id", "offset")
+            .unionAll(pieces.filter(full).select(
+                "doc_id", F.col("at").alias("start"), F.lit(window).cast("long").alias("length"), "ids", "doc_tokens",
+                F.col("piece").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))))
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

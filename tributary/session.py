@@ -74,10 +74,12 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
 
     The result no longer depends on the stages that made it, so losing an
-    executor later costs a read, not a recomputation.
+    executor later costs a read, not a recomputation. Its size is also known
+    when a join with it is planned, so a small one is broadcast before the
+    other side is shuffled.
     """
     path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     written = df.sparkSession.read.schema(df.schema).parquet(path)
     written._written_to = path
     return written
