@@ -134,7 +134,7 @@ def _best(scores: np.ndarray, pieces: np.ndarray, seed: int, found: int) -> np.n
     """Places of the ``found`` highest scores; each seed has its own order for equal ones, so copies spread over seeds."""
     if len(scores) <= found:
         return np.arange(len(scores))
-    least = np.partition(scores, -found)[-found]
+    least = scores.max() if found == 1 else np.partition(scores, -found)[-found]
     above, equal = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
     order = mix(pieces[equal].astype(np.uint64) ^ mix(np.array([seed], np.uint64)))
     return np.concatenate([above, equal[np.argsort(order)[:found - len(above)]]])
