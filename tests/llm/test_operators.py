@@ -188,6 +188,16 @@ def test_pieces_join_the_seed_they_resemble(spark):
     assert groups.groupby(["group", "share"]).size().max() < 40
 
 
+def test_seeds_of_many_pieces_fit_one_index(spark, monkeypatch):
+    monkeypatch.setattr(packing, "INDEXED_PIECES", 10)
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.integers(0, 300, 30).astype("<u4").tobytes(), f"d{i}") for i in range(3000)]
+    pieces = spark.createDataFrame(rows, "piece long, ids binary, doc_id string")
+    groups = packing._groups(pieces, np.ones(1000), 30.0, 4000).toPandas()
+    assert 1 < groups.group.nunique() <= 10
+    assert sorted(zip(groups.piece, groups.ids.map(bytes), groups.doc_id)) == rows
+
+
 def test_shards_are_even_and_slots_gapless(spark, odd):
     rng = np.random.default_rng(1)
     texts = ["the same text for a third of all rows"] * 1000 + [" ".join(words(rng, int(n))) for n in rng.integers(1, 60, 2000)]

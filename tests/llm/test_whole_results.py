@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -49,3 +51,12 @@ def test_ids_equal_the_tokenizers_library_also_for_long_blanks():
     encoder = Encoder(spec)
     for text in ("", "a  b\n\n c é 日本 don't <|endoftext|> 12", "x" + " " * 1_000_000 + "y", " \t\n" * 50_000):
         assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_ids_of_many_texts_equal_the_tokenizers_library():
+    spec = read_tokenizer(os.environ["TOKENIZER_DIR"])
+    library, rng = Tokenizer.from_str(spec.decode()), random.Random(5)
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u3000", "  ", "a", "Bc", "'s", "12", "é", "日本", "...", "<|endoftext|>", " x"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(5000)]
+    got = Encoder(spec).ids_of_all(pa.array([*texts, None]))
+    assert [ids.tolist() for ids in got] == [*(library.encode(t, add_special_tokens=False).ids for t in texts), []]

@@ -2,8 +2,9 @@
 
 Documents become token ids once. Full windows of a long document stand alone;
 its last piece, and every short document, is packed with others. Every 50th of
-these pieces is a seed. All pieces are compared with all seeds by BM25, with
-token ids as terms, and each joins the seed that it resembles most. Within such
+these pieces is a seed, or fewer of many pieces, so that one index holds all
+seeds. All pieces are compared with all seeds by BM25, with token ids as terms,
+and each joins the seed that it resembles most. Within such
 a group a window begins with the next unused piece and goes on with those that
 resemble it most; the last one is cut where the window ends, and its rest is
 used later. The last window of every group stays open: what lies in it is dealt
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tributary.llm.tokens import Encoder, read_tokenizer
+from tributary.llm.tokens import encoder_of, read_tokenizer
 from tributary.llm.words import mix
 from tributary.llm.work import saved, table
 
@@ -32,35 +33,55 @@ END = 0
 K1, B = 1.2, 0.75
 ENCODED_TEXTS = 64
 SEED_EVERY = 50
-"""Pieces whose number is divisible by this are seeds."""
+"""Pieces whose number is divisible by this, or by a multiple of it, are seeds."""
 INDEXED_PIECES = 4096
-"""Most pieces in one index, and about the most in one group."""
+"""About the most pieces in one index, and in one group."""
 ASKED = 256
 """Pieces that are looked up in an index at a time."""
 COMMON = 0.1
 """Share of pieces from which a term has a full row of scores instead of a list."""
 
 
-def tokenized(docs: DataFrame, tokenizer: bytes) -> DataFrame:
-    """``docs`` with ``ids`` (little-endian unsigned 32-bit, the end id last) in place of ``text``."""
-    keep = [f for f in docs.schema.fields if f.name not in ("text", "ids")]
-    names = [f.name for f in keep]
+def numbered_pieces(docs: DataFrame, tokenizer: bytes, window: int) -> DataFrame:
+    """Texts as token ids, cut every ``window`` ids: ``doc_id, piece, at, ids, doc_tokens``.
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
-        for batch in batches:
-            for at in range(0, len(batch), ENCODED_TEXTS):
-                part = batch.slice(at, ENCODED_TEXTS)
-                ids = [np.array([*encoder.encode(t or ""), END], "<u4").tobytes() for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*map(part.column, names), pa.array(ids, pa.binary())], [*names, "ids"])
+    ``ids`` are little-endian unsigned 32-bit, with the end id after each text;
+    ``at`` of the document's ids lie before the piece.
+    """
 
-    return docs.select(*names, "text").mapInArrow(encode, T.StructType([*keep, T.StructField("ids", T.BinaryType())]))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, number = encoder_of(tokenizer), TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for first in range(0, len(batch), ENCODED_TEXTS):
+                part, rows, owners = batch.slice(first, ENCODED_TEXTS), [], []
+                for row, ids in enumerate(encoder.ids_of_all(part.column("text"))):
+                    ids = np.append(ids, np.uint32(END)).astype("<u4", copy=False)
+                    for at in range(0, len(ids), window):
+                        rows.append((number, at, ids[at:at + window].tobytes(), len(ids)))
+                        owners.append(row)
+                        number += 1
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(owners)),
+                     *map(pa.array, zip(*rows), [pa.int64(), pa.int64(), pa.binary(), pa.int64()])],
+                    ["doc_id", "piece", "at", "ids", "doc_tokens"])
+
+    return docs.select("doc_id", "text").mapInArrow(cut, T.StructType(
+        [docs.schema["doc_id"], *T._parse_datatype_string("piece long, at long, ids binary, doc_tokens long").fields]))
 
 
 def _ids(value: pa.Scalar) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), "<u4")
 
 
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``np.unique`` with counts, without its overhead for short arrays."""
+    ids = np.sort(ids)
+    first = np.ones(len(ids) + 1, bool)
+    np.not_equal(ids[1:], ids[:-1], out=first[1:-1])
+    first = first.nonzero()[0]
+    return ids[first[:-1]], first[1:] - first[:-1]
+
+
 def inverse_frequencies(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray, float]:
     """BM25 weight of every id, and the mean length, over all rows of ``tokens``."""
 
@@ -69,7 +90,7 @@ def inverse_frequencies(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray,
         for batch in batches:
             for value in batch.column("ids"):
                 ids = _ids(value)
-                total[np.unique(ids)] += 1
+                total[_distinct(ids)[0]] += 1
                 total[-2:] += 1, len(ids)
         cell = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["term", "n"])
@@ -84,7 +105,7 @@ def inverse_frequencies(tokens: DataFrame, vocabulary: int) -> tuple[np.ndarray,
 
 def _terms(ids: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids that say something about likeness, and how often each occurs."""
-    term, n = np.unique(ids, return_counts=True)
+    term, n = _distinct(ids)
     useful = weights[term] > 0
     return term[useful], n[useful]
 
@@ -135,7 +156,10 @@ def _best(scores: np.ndarray, pieces: np.ndarray, seed: int, found: int) -> np.n
     if len(scores) <= found:
         return np.arange(len(scores))
     least = scores.max() if found == 1 else np.partition(scores, -found)[-found]
-    above, equal = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
+    best = np.flatnonzero(scores >= least)
+    if len(best) == found:
+        return best
+    above, equal = best[scores[best] > least], best[scores[best] == least]
     order = mix(pieces[equal].astype(np.uint64) ^ mix(np.array([seed], np.uint64)))
     return np.concatenate([above, equal[np.argsort(order)[:found - len(above)]]])
 
@@ -143,12 +167,14 @@ def _best(scores: np.ndarray, pieces: np.ndarray, seed: int, found: int) -> np.n
 def neighbours(seeds: DataFrame, pieces: DataFrame, weights: np.ndarray, length: float, found: int = 1) -> DataFrame:
     """``seed, piece, score``: the ``found`` of all ``pieces`` that are most like each seed.
 
-    Both have ``piece, ids``. The pieces are indexed in blocks of bounded size,
-    and every task looks up its own share of the seeds in a block.
+    Both have ``piece, ids``; other columns of the seeds, and their ids, are
+    kept. The pieces are indexed in blocks of bounded size, and every task looks
+    up its own share of the seeds in a block.
     """
     context = seeds.sparkSession.sparkContext
     known = context.broadcast((weights, length))
-    kind = "seed long, piece long, score float"
+    kept = [c for c in seeds.columns if c != "piece"]
+    kind = T.StructType([*T._parse_datatype_string("seed long, piece long, score float").fields, *(seeds.schema[c] for c in kept)])
 
     def look_up(block):
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,17 +188,17 @@ def neighbours(seeds: DataFrame, pieces: DataFrame, weights: np.ndarray, length:
                     best = [_best(row, numbers, key, found) for row, key in zip(scores, keys)]
                     n, top = [len(x) for x in best], np.concatenate(best)
                     row = np.repeat(np.arange(len(keys)), n)
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[row], numbers[top], scores[row, top])],
-                                                     ["seed", "piece", "score"])
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, (keys[row], numbers[top], scores[row, top])),
+                                                      *(part.column(c).take(pa.array(row)) for c in kept)], kind.names)
 
         return search
 
-    blocks = max(1, -(-pieces.count() // INDEXED_PIECES))
+    blocks = max(1, round(pieces.count() / INDEXED_PIECES))
     hits = []
     for number in range(blocks):
         mine = pieces.filter(F.pmod(F.xxhash64("piece", F.lit("block")), F.lit(blocks)) == number)
         block = context.broadcast(mine.select("piece", "ids").toArrow())
-        hits.append(saved(seeds.select("piece", "ids").mapInArrow(look_up(block), kind), "packing-neighbours"))
+        hits.append(saved(seeds.mapInArrow(look_up(block), kind), "packing-neighbours"))
         block.destroy()
     if blocks == 1:
         return hits[0]
@@ -207,12 +233,18 @@ def fill_windows(pieces: list[np.ndarray], weights: np.ndarray, length: float, w
 
 
 def _groups(pieces: DataFrame, weights: np.ndarray, length: float, most: int) -> DataFrame:
-    """``piece, group, share``: the seed that each piece is most like; a group beyond ``most`` pieces has several shares."""
-    near = saved(neighbours(pieces, pieces.filter(F.col("piece") % SEED_EVERY == 0), weights, length)
-                 .select(F.col("seed").alias("piece"), F.col("piece").alias("group")), "packing-groups")
+    """``pieces`` with the seed that each is most like as ``group``, and ``share``: a group beyond ``most`` pieces has several.
+
+    One index holds all seeds, so a piece takes as long to place among many pieces as among few.
+    """
+    count, first = pieces.agg(F.count("*"), F.min("piece")).first()
+    every = SEED_EVERY * max(1, -(-count // (SEED_EVERY * INDEXED_PIECES)))
+    seeds = pieces.filter((F.col("piece") % every == 0) | (F.col("piece") == first))
+    near = neighbours(pieces, seeds, weights, length).drop("score").withColumnsRenamed({"piece": "group", "seed": "piece"})
     large = near.groupBy("group").agg(F.ceil(F.count("*") / most).alias("shares")).filter("shares > 1")
     share = F.pmod(F.xxhash64("piece"), F.coalesce("shares", F.lit(1)))
-    return near.join(large, "group", "left").select("piece", "group", share.alias("share"))
+    # There are no more groups than seeds, so the pieces need not be shuffled to learn their shares.
+    return near.join(F.broadcast(large), "group", "left").withColumn("share", share).drop("shares")
 
 
 def _arranged(pieces: DataFrame, weights: np.ndarray, length: float, window: int, last_pieces: int = INDEXED_PIECES) -> DataFrame:
@@ -246,10 +278,7 @@ def _arranged(pieces: DataFrame, weights: np.ndarray, length: float, window: int
     while True:
         shares = max(1, -(-free.count() // most))
         if shares > 1 and not done:
-            # Without any seed, pieces have no group and are dealt out.
-            group = F.coalesce("group", F.pmod(F.xxhash64("piece"), F.lit(shares)))
-            grouped = (free.join(_groups(pieces, weights, length, most), "piece", "left").withColumn("group", group)
-                       .groupBy("group", "share"))
+            grouped = _groups(free, weights, length, most).groupBy("group", "share")
         else:
             grouped = free.groupBy(F.pmod(F.xxhash64("piece", F.lit(len(done))), F.lit(shares)).alias("share"))
         placed = saved(grouped.applyInArrow(fill, schema), "packing-places")
@@ -268,27 +297,9 @@ def pack(docs: DataFrame, tokenizer: bytes, window: int = WINDOW) -> DataFrame:
     ids. Rows that repeat a ``doc_id``, or have none, are packed like any
     other; only ``doc_id`` and ``text`` are read.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            rows, owners = [], []
-            for row, value in enumerate(batch.column("ids")):
-                ids = _ids(value)
-                for at in range(0, len(ids), window):
-                    rows.append((number, at, ids[at:at + window].tobytes(), len(ids)))
-                    owners.append(row)
-                    number += 1
-            columns = list(zip(*rows)) if rows else [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owners, pa.int64())),
-                 *map(pa.array, columns, [pa.int64(), pa.int64(), pa.binary(), pa.int64()])],
-                ["doc_id", "piece", "at", "ids", "doc_tokens"])
-
-    pieces = saved(tokenized(docs.select("doc_id", "text"), tokenizer).mapInArrow(cut, T.StructType(
-        [docs.schema["doc_id"], *T._parse_datatype_string("piece long, at long, ids binary, doc_tokens long").fields])), "packing-pieces")
+    pieces = saved(numbered_pieces(docs, tokenizer, window), "packing-pieces")
     full = F.octet_length("ids") == 4 * window
-    weights, length = inverse_frequencies(pieces.filter(~full), Encoder(tokenizer).size)
+    weights, length = inverse_frequencies(pieces.filter(~full), encoder_of(tokenizer).size)
     places = _arranged(pieces.filter(~full), weights, length, window)
     return (places.select("doc_id", (F.col("at") + F.col("skipped")).alias("start"), "length", "ids", "doc_tokens", "sequence_id", "offset")
             .unionAll(pieces.filter(full).select(
